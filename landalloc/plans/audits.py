@@ -15,6 +15,7 @@ from landalloc.plans.inputs import (
     allocation_inputs,
     table_path,
 )
+from landalloc.plans.sql_fragments import surviving_rows_ctes
 from landalloc.sources import tables
 
 QUALITY_COLUMNS = (S.REGION_ID, S.BASIN_ID_FIELD, S.AEZ_ID, *S.OBSERVED_CLASSES)
@@ -60,3 +61,100 @@ def observed_cover_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null, NaN and negative counts per id and class column of the observed cover."""
     observed = tables.read_observed(spark, table_path(data_dir, OBSERVED_COVER))
     return reports.observed_cover_quality(observed, QUALITY_COLUMNS)
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) for the jobs above.
+DECODE_LABELS_SQL = """
+WITH labels AS (
+    SELECT land_allocation AS label, count(*) AS row_count, string_split(land_allocation, '_') AS t
+    FROM land_alloc WHERE land_allocation IS NOT NULL GROUP BY land_allocation
+),
+flags AS (
+    SELECT *, coalesce(t[2] IN ('Tuber', 'grass', 'tree'), false) AS compound FROM labels
+),
+decoded AS (
+    SELECT label, row_count, t, compound, len(t) >= 2 AND (NOT compound OR len(t) >= 3) AS decodable FROM flags
+),
+parts AS (
+    SELECT label, decodable, row_count,
+           CASE WHEN NOT decodable THEN NULL WHEN compound THEN t[1] || '_' || t[2] ELSE t[1] END AS base_class,
+           CASE WHEN NOT decodable THEN NULL WHEN compound THEN t[3] ELSE t[2] END AS basin,
+           CASE WHEN NOT decodable THEN NULL WHEN list_contains(t, 'IRR') THEN '_IRR'
+                WHEN list_contains(t, 'RFD') THEN '_RFD' ELSE '' END AS use_suffix
+    FROM decoded
+)
+SELECT label, decodable, base_class, basin, use_suffix, base_class || use_suffix AS landclass, row_count FROM parts"""
+
+UNMAPPED_ALLOCATION_SQL = surviving_rows_ctes().replace(
+    "alloc_rows AS (", "unused AS ("
+) + """,
+mapped AS (
+    SELECT p.region, p.basin, p.value, r.region_id, b.metric_id
+    FROM parts p
+    LEFT JOIN region_ids r ON p.region = r.gcam_region_name
+    LEFT JOIN basin_ids b ON p.basin = b.glu_name
+)
+SELECT region, basin, bool_or(region_id IS NOT NULL) AS region_mapped, bool_or(metric_id IS NOT NULL) AS basin_mapped,
+       count(*) AS row_count, coalesce(sum(value), 0.0) AS area
+FROM mapped WHERE region_id IS NULL OR metric_id IS NULL
+GROUP BY region, basin"""
+
+SCENARIO_SUMMARY_SQL = """
+WITH copies AS (
+    SELECT units, scenario, region, land_allocation, year, value, count(*) AS n
+    FROM land_alloc GROUP BY units, scenario, region, land_allocation, year, value
+)
+SELECT scenario, sum(n)::BIGINT AS row_count, (sum(n) - count(*))::BIGINT AS repeated_rows,
+       coalesce(sum(n) FILTER (WHERE value IS NULL OR isnan(value)), 0)::BIGINT AS missing_values,
+       min(year) AS first_year, max(year) AS last_year
+FROM copies GROUP BY scenario"""
+
+RESOLVE_REGION_LOOKUP_SQL = """
+SELECT gcam_region_name, gcam_region_id FROM (
+    SELECT gcam_region_name, gcam_region_id,
+           row_number() OVER (PARTITION BY gcam_region_name ORDER BY line_no DESC) AS rn
+    FROM region_ref WHERE gcam_region_name IS NOT NULL
+) WHERE rn = 1"""
+
+RESOLVE_BASIN_LOOKUP_SQL = """
+SELECT glu_name, basin_id FROM (
+    SELECT glu_name, basin_id, row_number() OVER (PARTITION BY glu_name ORDER BY line_no DESC) AS rn
+    FROM basin_ref WHERE glu_name IS NOT NULL
+) WHERE rn = 1"""
+
+LOOKUP_CONFLICTS_SQL = """
+WITH r AS (
+    SELECT gcam_region_name AS name, gcam_region_id AS id, line_no,
+           row_number() OVER (PARTITION BY gcam_region_name ORDER BY line_no DESC) AS rn,
+           count(*) OVER (PARTITION BY gcam_region_name) AS line_count
+    FROM region_ref WHERE gcam_region_name IS NOT NULL
+),
+b AS (
+    SELECT glu_name AS name, basin_id AS id, line_no,
+           row_number() OVER (PARTITION BY glu_name ORDER BY line_no DESC) AS rn,
+           count(*) OVER (PARTITION BY glu_name) AS line_count
+    FROM basin_ref WHERE glu_name IS NOT NULL
+)
+SELECT 'region' AS lookup, name, max(line_count) AS line_count, count(DISTINCT id) AS distinct_ids,
+       max(id) FILTER (WHERE rn = 1) AS chosen_id
+FROM r GROUP BY name HAVING max(line_count) >= 2
+UNION ALL
+SELECT 'basin' AS lookup, name, max(line_count) AS line_count, count(DISTINCT id) AS distinct_ids,
+       max(id) FILTER (WHERE rn = 1) AS chosen_id
+FROM b GROUP BY name HAVING max(line_count) >= 2"""
+
+
+def _quality_sql(columns) -> str:
+    parts = []
+    for c in columns:
+        is_id = c in (S.REGION_ID, S.BASIN_ID_FIELD, S.AEZ_ID)
+        nan = "0" if is_id else f"count(*) FILTER (WHERE isnan({c}))"
+        neg = f"count(*) FILTER (WHERE {c} < 0)" if is_id else f"count(*) FILTER (WHERE {c} < 0 AND NOT isnan({c}))"
+        parts.append(
+            f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS null_count, "
+            f"{nan}::BIGINT AS nan_count, {neg} AS negative_count FROM observed_cover"
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+OBSERVED_COVER_QUALITY_SQL = _quality_sql(QUALITY_COLUMNS)

@@ -21,6 +21,7 @@ from landalloc.operators.allocation import (
 )
 from landalloc.operators.ordering import with_position
 from landalloc.plans.inputs import allocation_inputs, output_path
+from landalloc.plans.sql_fragments import matrix_cte, surviving_rows_ctes
 from landalloc.sources.csv_files import check_output_path, read_csv_back, write_csv
 
 
@@ -130,3 +131,65 @@ def matrix_years(matrix: DataFrame) -> list[int]:
     return [int(c[len(S.YEAR_PREFIX):]) for c in matrix.columns
             if c.startswith(S.YEAR_PREFIX) and c[len(S.YEAR_PREFIX):].isdigit()]
 
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) for the jobs above.
+ALLOCATION_MATRIX_SQL = surviving_rows_ctes() + matrix_cte() + "\nSELECT * FROM matrix"
+
+ALLOCATION_MATRIX_BY_SCENARIO_SQL = surviving_rows_ctes() + matrix_cte(by_scenario=True) + "\nSELECT * FROM matrix"
+
+ALLOCATION_MATRIX_ORDERED_SQL = surviving_rows_ctes() + matrix_cte() + """
+SELECT *, row_number() OVER (ORDER BY gcam_region_name, glu_name, region_id, metric_id, landclass) AS position
+FROM matrix"""
+
+ALLOCATION_LONG_SQL = surviving_rows_ctes() + """
+SELECT gcam_region_name, glu_name, region_id, metric_id, landclass, year, coalesce(sum(value), 0.0) AS area
+FROM alloc_rows
+GROUP BY gcam_region_name, glu_name, region_id, metric_id, landclass, year"""
+
+ALLOCATION_LONG_BY_SCENARIO_SQL = surviving_rows_ctes() + """
+SELECT scenario, gcam_region_name, glu_name, region_id, metric_id, landclass, year,
+       coalesce(sum(value), 0.0) AS area
+FROM alloc_rows
+GROUP BY scenario, gcam_region_name, glu_name, region_id, metric_id, landclass, year"""
+
+SCENARIO_CLASS_TOTALS_SQL = surviving_rows_ctes() + """
+SELECT scenario, landclass, year, coalesce(sum(value), 0.0) AS area
+FROM alloc_rows GROUP BY scenario, landclass, year"""
+
+REGION_CLASS_AREA_SQL = surviving_rows_ctes() + """
+SELECT gcam_region_name, region_id, landclass, year, coalesce(sum(value), 0.0) AS area
+FROM alloc_rows GROUP BY gcam_region_name, region_id, landclass, year"""
+
+REGION_LAND_TOTAL_SQL = surviving_rows_ctes() + """,
+totals AS (
+    SELECT scenario, gcam_region_name, region_id, year, coalesce(sum(value), 0.0) AS area
+    FROM alloc_rows GROUP BY scenario, gcam_region_name, region_id, year
+)
+SELECT t.*, t.area - b.area AS change_vs_2010
+FROM totals t
+LEFT JOIN totals b
+  ON b.year = 2010 AND b.gcam_region_name = t.gcam_region_name AND b.region_id = t.region_id
+ AND b.scenario IS NOT DISTINCT FROM t.scenario"""
+
+IRRIGATED_SHARE_SQL = surviving_rows_ctes() + """,
+sums AS (
+    SELECT gcam_region_name, glu_name, region_id, metric_id, base_class, year,
+           coalesce(sum(value) FILTER (WHERE use_suffix = '_IRR'), 0.0) AS irr_area,
+           coalesce(sum(value) FILTER (WHERE use_suffix = '_RFD'), 0.0) AS rfd_area
+    FROM alloc_rows WHERE use_suffix IN ('_IRR', '_RFD')
+    GROUP BY gcam_region_name, glu_name, region_id, metric_id, base_class, year
+)
+SELECT *, CASE WHEN irr_area + rfd_area = 0 THEN NULL ELSE irr_area / (irr_area + rfd_area) END AS irr_share
+FROM sums"""
+
+CLASS_AREA_CHANGE_SQL = surviving_rows_ctes() + """,
+ends AS (
+    SELECT gcam_region_name, glu_name, region_id, metric_id, landclass,
+           coalesce(sum(value) FILTER (WHERE year = 2010), 0.0) AS area_2010,
+           coalesce(sum(value) FILTER (WHERE year = 2100), 0.0) AS area_2100
+    FROM alloc_rows GROUP BY gcam_region_name, glu_name, region_id, metric_id, landclass
+)
+SELECT *, area_2100 - area_2010 AS change,
+       CASE WHEN area_2010 = 0 THEN NULL ELSE (area_2100 - area_2010) / area_2010 END AS rel_change
+FROM ends"""

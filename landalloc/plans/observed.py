@@ -8,6 +8,7 @@ from landalloc import settings as S
 from landalloc.operators import reports
 from landalloc.operators.shares import observed_shares
 from landalloc.plans.inputs import TARGET_SPLIT, observed
+from landalloc.plans.sql_fragments import shares_cte
 
 
 def observed_shares_basin(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,3 +33,18 @@ def observed_class_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cell count and total area of every cover class per region and basin."""
     cover = observed(spark, data_dir, S.OBSERVED_CLASSES, S.BASIN_ID_FIELD)
     return reports.observed_class_totals(cover, S.OBSERVED_CLASSES, S.BASIN_ID_FIELD)
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) for the jobs above.
+OBSERVED_SHARES_BASIN_SQL = "WITH " + shares_cte("shares", TARGET_SPLIT) + "\nSELECT * FROM shares"
+
+OBSERVED_SHARES_AEZ_SQL = "WITH " + shares_cte("shares", TARGET_SPLIT, S.AEZ_ID) + "\nSELECT * FROM shares"
+
+OBSERVED_SHARES_ALL_CLASSES_SQL = "WITH " + shares_cte("shares", S.OBSERVED_CLASSES) + "\nSELECT * FROM shares"
+
+OBSERVED_CLASS_TOTALS_SQL = """
+SELECT region_id, basin_id, count(*) AS cell_rows, """ + ", ".join(
+    f"coalesce(sum(CASE WHEN isnan({c}) THEN NULL ELSE {c} END), 0.0) AS sum_{c}" for c in S.OBSERVED_CLASSES
+) + """
+FROM observed_cover WHERE region_id IS NOT NULL AND basin_id IS NOT NULL
+GROUP BY region_id, basin_id"""

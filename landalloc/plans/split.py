@@ -25,6 +25,7 @@ from landalloc.plans.inputs import (
     table_path,
 )
 from landalloc.plans.matrix import matrix_years, run_allocation_matrix
+from landalloc.plans.sql_fragments import matrix_cte, projected_columns, shares_cte, split_select, surviving_rows_ctes
 from landalloc.sources.csv_files import check_output_path, read_csv_back, write_csv
 from landalloc.sources.tables import read_projected_in_file_order
 
@@ -136,3 +137,55 @@ def matrix_then_split_by_scenario(spark: SparkSession, data_dir: str) -> DataFra
     out = split(matrix, cover, TARGET_CLASS, TARGET_SPLIT, matrix_years(matrix))
     write_csv(out, path, partition_by=[S.ALLOC_SCENARIO])
     return read_csv_back(spark, path, _schema_of(out), "split matrices by scenario")
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) for the jobs above.
+_COLUMNS = projected_columns()
+_YEAR_COLUMNS = [S.year_column(y) for y in S.DEFAULT_YEARS]
+
+SPLIT_LANDCLASS_SQL = "WITH " + shares_cte("shares", TARGET_SPLIT) + "\n" + split_select(
+    "projected_land", "shares", TARGET_CLASS, TARGET_SPLIT, _COLUMNS, _YEAR_COLUMNS)
+
+SPLIT_LANDCLASS_AEZ_SQL = "WITH " + shares_cte("shares", TARGET_SPLIT, S.AEZ_ID) + "\n" + split_select(
+    "projected_land", "shares", TARGET_CLASS, TARGET_SPLIT, _COLUMNS, _YEAR_COLUMNS, S.AEZ_ID)
+
+SPLIT_LANDCLASS_LISTED_YEARS_SQL = "WITH " + shares_cte("shares", TARGET_SPLIT) + "\n" + split_select(
+    "projected_land", "shares", TARGET_CLASS, TARGET_SPLIT, _COLUMNS, [S.year_column(y) for y in range(2010, 2055, 5)])
+
+SPLIT_LANDCLASS_CHAIN_SQL = (
+    "WITH " + shares_cte("shares", TARGET_SPLIT) + ",\n" + shares_cte("shares2", SECOND_SPLIT)
+    + ",\nfirst_split AS (\n"
+    + split_select("projected_land", "shares", TARGET_CLASS, TARGET_SPLIT, _COLUMNS, _YEAR_COLUMNS)
+    + "\n)\n"
+    + split_select("first_split", "shares2", SECOND_TARGET_CLASS, SECOND_SPLIT, _COLUMNS, _YEAR_COLUMNS)
+)
+
+PROJECTED_WITH_SHARES_SQL = "WITH " + shares_cte("shares", TARGET_SPLIT) + """
+SELECT p.*, s.frac_snow, s.frac_sparse
+FROM projected_land p LEFT JOIN shares s ON p.region_id = s.region_id AND p.metric_id = s.basin_id"""
+
+UNOBSERVED_SUBREGIONS_SQL = """
+WITH seen AS (
+    SELECT DISTINCT region_id, basin_id FROM observed_cover WHERE region_id IS NOT NULL AND basin_id IS NOT NULL
+)
+SELECT p.region_id, p.metric_id, count(*) AS target_rows, coalesce(sum(p.y2010), 0.0) AS area_2010
+FROM projected_land p
+WHERE p.landclass = 'RockIceDesert'
+  AND NOT EXISTS (SELECT 1 FROM seen s WHERE s.region_id = p.region_id AND s.basin_id = p.metric_id)
+GROUP BY p.region_id, p.metric_id"""
+
+ZERO_TOTAL_SUBREGIONS_SQL = "WITH " + shares_cte("shares", TARGET_SPLIT) + """
+SELECT s.region_id, s.basin_id, count(*) AS target_rows, coalesce(sum(p.y2010), 0.0) AS area_2010
+FROM shares_sums s
+JOIN projected_land p ON p.region_id = s.region_id AND p.metric_id = s.basin_id
+WHERE s.s_snow + s.s_sparse = 0 AND p.landclass = 'RockIceDesert'
+GROUP BY s.region_id, s.basin_id"""
+
+MATRIX_THEN_SPLIT_SQL = surviving_rows_ctes() + matrix_cte() + ",\n" + shares_cte("shares", TARGET_SPLIT) + "\n" + (
+    split_select("matrix", "shares", TARGET_CLASS, TARGET_SPLIT, projected_columns(scenario_last=False), _YEAR_COLUMNS))
+
+MATRIX_THEN_SPLIT_BY_SCENARIO_SQL = (
+    surviving_rows_ctes() + matrix_cte(by_scenario=True) + ",\n" + shares_cte("shares", TARGET_SPLIT) + "\n"
+    + split_select("matrix", "shares", TARGET_CLASS, TARGET_SPLIT, ["scenario"] + projected_columns(scenario_last=False),
+                   _YEAR_COLUMNS)
+)
