@@ -64,10 +64,13 @@ def decode_rows(alloc: DataFrame, grammar: LabelGrammar = DEFAULT_GRAMMAR, field
     split = alloc.select(*[F.col(quote(c)) for c in extra], F.col(S.ALLOC_REGION), label,
                          label_tokens(label, grammar).alias("_tokens"), F.col(S.ALLOC_YEAR), F.col(S.ALLOC_VALUE))
     d = decode(label, grammar, tokens=F.col("_tokens"))
+    # Both join keys carry the check, so whichever null filter the optimiser infers and
+    # runs first, every kept row's label is checked before any row is dropped.
     basin = fail_unless_decodable(d.basin, d, label) if fail else d.basin
+    region = fail_unless_decodable(F.col(S.ALLOC_REGION), d, label) if fail else F.col(S.ALLOC_REGION)
     out = split.select(
         *[F.col(quote(c)) for c in extra],
-        F.col(S.ALLOC_REGION).alias(fields.region_name),
+        region.alias(fields.region_name),
         basin.alias(fields.basin_name),
         d.base_class.alias("base_class"),
         d.use_suffix.alias("use_suffix"),

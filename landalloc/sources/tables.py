@@ -25,6 +25,8 @@ MISSING_NUMBER_TOKENS = (
     "1.#QNAN", "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
 )
 
+CSV_NULL_MARKER = "\ue000"
+
 ALLOCATION_COLUMNS: dict[str, T.DataType] = {
     S.ALLOC_UNITS: T.StringType(),
     S.ALLOC_SCENARIO: T.StringType(),
@@ -68,7 +70,10 @@ def load(spark: SparkSession, path: str, fmt: str = "parquet", options: Mapping[
         return spark.table(path)
     reader = spark.read.options(**dict(options or {}))
     if fmt == "csv":
-        reader = reader.options(header="true", inferSchema="false", escape='"', multiLine="true")
+        # An unquoted empty field reads as null and a quoted one ("") as an empty string:
+        # the parser's null marker is a character that never appears in the data.
+        reader = reader.options(header="true", inferSchema="false", escape='"', multiLine="true",
+                                nullValue=CSV_NULL_MARKER)
     return reader.format(fmt).load(path)
 
 
