@@ -1,10 +1,11 @@
 """From the long allocation export to the region-by-basin-by-class matrix.
 
-Plan: scan (year filter and column pruning reach Parquet) -> decode labels in one
-projection -> two broadcast lookups -> partial sum per task -> one shuffle on the
-matrix keys -> final sum with one conditional sum per year. Partial aggregation
-absorbs skewed regions: a region holding a third of all rows still sends at most one
-row per key and task through the shuffle.
+Plan: scan (year filter and column pruning reach Parquet) -> partial sum per task by
+(region, label, year) -> one shuffle -> final sum, written once to the shared folder
+as a small table of label groups. Labels are then decoded and checked once per
+group, two broadcast lookups attach the ids, and one more (small) aggregation builds
+the matrix with one conditional sum per year. Map-side partial sums absorb skew: a
+region holding a third of all rows still sends one partial row per group and task.
 """
 
 from __future__ import annotations
@@ -52,17 +53,39 @@ def filter_years(alloc: DataFrame, years: Iterable[int]) -> DataFrame:
     return alloc.where(F.col(S.ALLOC_YEAR).isin(list(years)))
 
 
-def decode_rows(alloc: DataFrame, grammar: LabelGrammar = DEFAULT_GRAMMAR, fields: LookupFields = DEFAULT_FIELDS,
+ROW_COUNT = "rows"
+
+
+def label_groups(alloc: DataFrame, years: Iterable[int], extra: Sequence[str] = ()) -> DataFrame:
+    """Listed-year rows reduced to one row per (``extra``, region, label, year).
+
+    ``value`` is the sum of the group's values with null and NaN ignored (null when
+    none remain) and ``rows`` its row count. Every later step works on these groups,
+    whose number is bounded by regions x labels x years (x runs), however many rows
+    the exports hold; the reduction is combined map-side, so a region holding a third
+    of the rows still sends one partial row per group and task through the shuffle.
+    """
+    return (
+        filter_years(alloc, years)
+        .groupBy(*[quote(c) for c in extra], S.ALLOC_REGION, S.ALLOC_LABEL, S.ALLOC_YEAR)
+        .agg(F.sum(nan_to_null(F.col(S.ALLOC_VALUE))).alias(S.ALLOC_VALUE), F.count(F.lit(1)).alias(ROW_COUNT))
+    )
+
+
+def decode_rows(rows: DataFrame, grammar: LabelGrammar = DEFAULT_GRAMMAR, fields: LookupFields = DEFAULT_FIELDS,
                 fail: bool = True, extra: Sequence[str] = ()) -> DataFrame:
     """Decode each row's label; rename the region column to the region-name field.
 
     Output: ``extra`` columns, region name, basin name, base class, use suffix, final
-    class, year and value (NaN turned into null). With ``fail`` a row whose label
-    cannot be decoded stops the job; without it such rows are dropped.
+    class, year, value (NaN turned into null) and, when the input has it, the row
+    count. With ``fail`` a row whose label cannot be decoded stops the job; without it
+    such rows are dropped.
     """
     label = F.col(S.ALLOC_LABEL)
-    split = alloc.select(*[F.col(quote(c)) for c in extra], F.col(S.ALLOC_REGION), label,
-                         label_tokens(label, grammar).alias("_tokens"), F.col(S.ALLOC_YEAR), F.col(S.ALLOC_VALUE))
+    carry = [ROW_COUNT] if ROW_COUNT in rows.columns else []
+    split = rows.select(*[F.col(quote(c)) for c in extra], F.col(S.ALLOC_REGION), label,
+                        label_tokens(label, grammar).alias("_tokens"), F.col(S.ALLOC_YEAR), F.col(S.ALLOC_VALUE),
+                        *carry)
     d = decode(label, grammar, tokens=F.col("_tokens"))
     # Both join keys carry the check, so whichever null filter the optimiser infers and
     # runs first, every kept row's label is checked before any row is dropped.
@@ -77,6 +100,7 @@ def decode_rows(alloc: DataFrame, grammar: LabelGrammar = DEFAULT_GRAMMAR, field
         d.landclass.alias(S.LANDCLASS),
         F.col(S.ALLOC_YEAR),
         nan_to_null(F.col(S.ALLOC_VALUE)).alias(S.ALLOC_VALUE),
+        *carry,
         d.decodable.alias("_decodable"),
     )
     out = out if fail else out.where(F.col("_decodable"))
@@ -92,20 +116,24 @@ def surviving_rows(
     fields: LookupFields = DEFAULT_FIELDS,
     extra: Sequence[str] = (),
 ) -> DataFrame:
-    """Rows in listed years with decoded labels and both ids; rows lacking an id are dropped.
+    """Listed-year label groups, decoded, with both ids; groups lacking an id are dropped.
 
-    Columns: ``extra``, region name, basin name, ``region_id``, ``metric_id``,
-    ``base_class``, ``use_suffix``, ``landclass``, ``year``, ``value``.
+    The groups of :func:`label_groups` are written once to the shared folder, so the
+    exports are scanned in one job and labels are decoded and checked per group, not
+    per row. Columns: ``extra``, region name, basin name, ``region_id``, ``metric_id``,
+    ``base_class``, ``use_suffix``, ``landclass``, ``year``, ``value`` (group sum) and
+    ``rows`` (group row count).
     """
     ys = check_years(years)
-    rows = decode_rows(filter_years(alloc, ys), grammar, fields, fail=True, extra=extra)
+    groups = materialize(label_groups(alloc, ys, extra), "label-groups")
+    rows = decode_rows(groups, grammar, fields, fail=True, extra=extra)
     region_ids = id_table(regions, fields.region_name, fields.region_id, fields.region_name, S.REGION_ID, fields.order_by)
     basin_ids = id_table(basins, fields.basin_name, fields.basin_id, fields.basin_name, S.METRIC_ID, fields.order_by)
     joined = attach_id(attach_id(rows, region_ids, fields.region_name), basin_ids, fields.basin_name)
     return joined.select(
         *[F.col(quote(c)) for c in extra],
         fields.region_name, fields.basin_name, S.REGION_ID, S.METRIC_ID,
-        "base_class", "use_suffix", S.LANDCLASS, S.ALLOC_YEAR, S.ALLOC_VALUE,
+        "base_class", "use_suffix", S.LANDCLASS, S.ALLOC_YEAR, S.ALLOC_VALUE, ROW_COUNT,
     )
 
 
@@ -134,9 +162,10 @@ def pivot_years(rows: DataFrame, keys: Sequence[str], years: Iterable[int], valu
     return rows.groupBy(*[quote(k) for k in keys]).agg(*cols)
 
 
-def present_years(long: DataFrame) -> list[int]:
-    """Distinct years of a (materialised) long table; at most one value per listed year."""
-    return sorted(r[0] for r in long.select(S.ALLOC_YEAR).distinct().collect())
+def present_years(rows: DataFrame) -> list[int]:
+    """Distinct years of surviving rows: a small job over the written label groups,
+    returning at most one value per listed year."""
+    return sorted(r[0] for r in rows.select(S.ALLOC_YEAR).distinct().collect())
 
 
 def allocation_long(alloc: DataFrame, regions: DataFrame, basins: DataFrame, years: Iterable[int] = S.DEFAULT_YEARS,
@@ -164,20 +193,16 @@ def allocation_matrix(
 
     Scenarios, units and management levels are summed together unless ``by_scenario``
     keeps the scenario as the first key. With ``drop_absent_years`` (the default) a year
-    gets a column only when some surviving row has it; finding out is an action, so the
-    long sums are materialised once in the shared folder and both the year check and
-    the pivot read that small table. Without it every listed year gets a column and the
-    matrix is a single aggregation. ``order`` sorts rows by the keys.
+    gets a column only when some surviving row has it; finding out is a small job over
+    the written label groups. Without it every listed year gets a column. ``order``
+    sorts rows by the keys.
     """
     ys = check_years(years)
     keys = matrix_keys(fields, by_scenario)
-    if drop_absent_years:
-        long = materialize(allocation_long(alloc, regions, basins, ys, by_scenario, grammar, fields), "allocation-long")
-        matrix = pivot_years(long, keys, present_years(long), value="area", prefix=prefix)
-    else:
-        extra = [S.ALLOC_SCENARIO] if by_scenario else []
-        rows = surviving_rows(alloc, regions, basins, ys, grammar, fields, extra=extra)
-        matrix = pivot_years(rows, keys, ys, prefix=prefix)
+    extra = [S.ALLOC_SCENARIO] if by_scenario else []
+    rows = surviving_rows(alloc, regions, basins, ys, grammar, fields, extra=extra)
+    present = present_years(rows) if drop_absent_years else ys
+    matrix = pivot_years(rows, keys, present, prefix=prefix)
     return matrix.orderBy(*[quote(k) for k in keys]) if order else matrix
 
 

@@ -19,10 +19,11 @@ from landalloc.functions.labels import DEFAULT_GRAMMAR, LabelGrammar, decode
 from landalloc.functions.measures import area_sum, conditional_area_sum, ratio_or_null
 from landalloc.operators.allocation import (
     DEFAULT_FIELDS,
+    ROW_COUNT,
     LookupFields,
     check_years,
     decode_rows,
-    filter_years,
+    label_groups,
 )
 from landalloc.operators.lookups import attach_id, id_table
 from landalloc.operators.shares import sum_observed
@@ -61,7 +62,7 @@ def unmapped_allocation(alloc: DataFrame, regions: DataFrame, basins: DataFrame,
     summed area: exactly what the matrix drops without a word.
     """
     ys = check_years(years)
-    rows = decode_rows(filter_years(alloc, ys), grammar, fields, fail=False)
+    rows = decode_rows(label_groups(alloc, ys), grammar, fields, fail=False)
     region_ids = id_table(regions, fields.region_name, fields.region_id, fields.region_name, S.REGION_ID, fields.order_by)
     basin_ids = id_table(basins, fields.basin_name, fields.basin_id, fields.basin_name, S.METRIC_ID, fields.order_by)
     joined = attach_id(attach_id(rows, region_ids, fields.region_name, "left"), basin_ids, fields.basin_name, "left")
@@ -71,7 +72,7 @@ def unmapped_allocation(alloc: DataFrame, regions: DataFrame, basins: DataFrame,
         .agg(
             F.max(F.col(S.REGION_ID).isNotNull()).alias("region_mapped"),
             F.max(F.col(S.METRIC_ID).isNotNull()).alias("basin_mapped"),
-            F.count(F.lit(1)).alias("row_count"),
+            F.sum(ROW_COUNT).alias("row_count"),
             area_sum(F.col(S.ALLOC_VALUE)).alias("area"),
         )
     )

@@ -6,7 +6,7 @@ import os
 import re
 
 from landalloc.plans import matrix, observed, split
-from landalloc.operators.allocation import allocation_matrix
+from landalloc.operators.allocation import allocation_matrix, label_groups
 from landalloc.plans.inputs import allocation_inputs
 
 
@@ -16,15 +16,23 @@ def plan_text(df) -> str:
     return df._jdf.queryExecution().explainString(jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
 
 
-def test_matrix_single_aggregation_plan(spark, data_root):
+def test_export_scan_is_pruned_filtered_and_combined(spark, data_root):
+    alloc, _, _ = allocation_inputs(spark, os.path.join(data_root, "sf0.001"))
+    text = plan_text(label_groups(alloc, range(2010, 2105, 5)))
+    assert "In(year, [2010" in text
+    read_schema = text.split("ReadSchema: ")[1].split("\n")[0]
+    assert "units" not in read_schema and "scenario" not in read_schema
+    assert text.count("+- Exchange") == 1 and "hashpartitioning(region" in text
+    assert "partial_sum" in text
+
+
+def test_matrix_plan_over_groups(spark, data_root):
     alloc, regions, basins = allocation_inputs(spark, os.path.join(data_root, "sf0.001"))
-    m = allocation_matrix(alloc, regions, basins, drop_absent_years=False)
-    text = plan_text(m)
+    text = plan_text(allocation_matrix(alloc, regions, basins, drop_absent_years=False))
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
-    assert "PushedFilters: [IsNotNull(year), In(year" in text or "In(year, [" in text
-    assert "units" not in text.split("ReadSchema")[1].split("\n")[0]
     assert text.count("BroadcastHashJoin") >= 2
-    # One shuffle of the allocation rows (the lookups shuffle only their own few lines).
+    assert "label-groups" in text
+    # One shuffle of the label groups (the lookups shuffle only their own few lines).
     assert len(re.findall(r"hashpartitioning\(gcam_region_name#\d+, glu_name", text)) == 1
 
 
