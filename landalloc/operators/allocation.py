@@ -2,9 +2,9 @@
 
 Plan: scan (year filter and column pruning reach Parquet) -> partial sum per task by
 (region, label, year) -> one shuffle -> final sum, written once to the shared folder
-as a small table of label groups. Labels are then decoded and checked once per
-group, two broadcast lookups attach the ids, and one more (small) aggregation builds
-the matrix with one conditional sum per year. Map-side partial sums absorb skew: a
+as a small table of label groups. Distinct labels are decoded and checked once each,
+then joined back; two broadcast lookups attach the ids, and one more (small)
+aggregation builds the matrix with one conditional sum per year. Map-side partial sums absorb skew: a
 region holding a third of all rows still sends one partial row per group and task.
 """
 
@@ -20,7 +20,7 @@ from landalloc import settings as S
 from landalloc.functions.labels import DEFAULT_GRAMMAR, LabelGrammar, decode, fail_unless_decodable, label_tokens
 from landalloc.functions.measures import area_sum, conditional_area_sum, nan_to_null
 from landalloc.operators.lookups import attach_id, id_table
-from landalloc.runtime import materialize
+from landalloc.runtime import broadcast_if_bounded, materialize
 from landalloc.sources.tables import projected_year_columns, quote
 
 
@@ -107,6 +107,53 @@ def decode_rows(rows: DataFrame, grammar: LabelGrammar = DEFAULT_GRAMMAR, fields
     return out.drop("_decodable")
 
 
+def decoded_labels(groups: DataFrame, grammar: LabelGrammar = DEFAULT_GRAMMAR) -> DataFrame:
+    """The distinct labels of ``groups`` with their decoded parts and a ``decodable`` flag.
+
+    Decoding runs once per distinct label (a few thousand, however large the exports),
+    not once per row.
+    """
+    d = decode(F.col(S.ALLOC_LABEL), grammar)
+    return groups.select(S.ALLOC_LABEL).distinct().select(
+        S.ALLOC_LABEL,
+        d.decodable.alias("decodable"),
+        d.basin.alias("basin"),
+        d.base_class.alias("base_class"),
+        d.use_suffix.alias("use_suffix"),
+        d.landclass.alias(S.LANDCLASS),
+    )
+
+
+def check_labels(labels: DataFrame, sample: int = 5) -> None:
+    """Raise ``ValueError`` naming up to ``sample`` labels that cannot be decoded."""
+    bad = [r[0] for r in labels.where(~F.col("decodable")).select(S.ALLOC_LABEL).limit(sample).collect()]
+    if bad:
+        shown = ", ".join("<null>" if b is None else repr(b) for b in bad)
+        raise ValueError(f"cannot decode land-allocation label(s) in listed years: {shown}")
+
+
+def decoded_groups(alloc: DataFrame, years: Iterable[int], grammar: LabelGrammar = DEFAULT_GRAMMAR,
+                   fields: LookupFields = DEFAULT_FIELDS, fail: bool = True, extra: Sequence[str] = ()) -> DataFrame:
+    """Listed-year label groups with decoded labels, as in :func:`decode_rows`.
+
+    The groups and their distinct decoded labels are written once to the shared folder;
+    with ``fail`` any undecodable label (null included) stops the job before anything
+    else runs, otherwise groups with such labels are dropped.
+    """
+    groups = materialize(label_groups(alloc, years, extra), "label-groups")
+    labels = materialize(decoded_labels(groups, grammar), "decoded-labels")
+    if fail:
+        check_labels(labels)
+    good = broadcast_if_bounded(labels.where(F.col("decodable")))
+    joined = groups.join(good, on=S.ALLOC_LABEL, how="inner")
+    return joined.select(
+        *[F.col(quote(c)) for c in extra],
+        F.col(S.ALLOC_REGION).alias(fields.region_name),
+        F.col("basin").alias(fields.basin_name),
+        "base_class", "use_suffix", S.LANDCLASS, S.ALLOC_YEAR, S.ALLOC_VALUE, ROW_COUNT,
+    )
+
+
 def surviving_rows(
     alloc: DataFrame,
     regions: DataFrame,
@@ -118,15 +165,13 @@ def surviving_rows(
 ) -> DataFrame:
     """Listed-year label groups, decoded, with both ids; groups lacking an id are dropped.
 
-    The groups of :func:`label_groups` are written once to the shared folder, so the
-    exports are scanned in one job and labels are decoded and checked per group, not
-    per row. Columns: ``extra``, region name, basin name, ``region_id``, ``metric_id``,
-    ``base_class``, ``use_suffix``, ``landclass``, ``year``, ``value`` (group sum) and
-    ``rows`` (group row count).
+    The exports are scanned in one job (see :func:`decoded_groups`); everything after
+    works on the small written tables. Columns: ``extra``, region name, basin name,
+    ``region_id``, ``metric_id``, ``base_class``, ``use_suffix``, ``landclass``,
+    ``year``, ``value`` (group sum) and ``rows`` (group row count).
     """
     ys = check_years(years)
-    groups = materialize(label_groups(alloc, ys, extra), "label-groups")
-    rows = decode_rows(groups, grammar, fields, fail=True, extra=extra)
+    rows = decoded_groups(alloc, ys, grammar, fields, fail=True, extra=extra)
     region_ids = id_table(regions, fields.region_name, fields.region_id, fields.region_name, S.REGION_ID, fields.order_by)
     basin_ids = id_table(basins, fields.basin_name, fields.basin_id, fields.basin_name, S.METRIC_ID, fields.order_by)
     joined = attach_id(attach_id(rows, region_ids, fields.region_name), basin_ids, fields.basin_name)

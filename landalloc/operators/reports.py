@@ -22,8 +22,7 @@ from landalloc.operators.allocation import (
     ROW_COUNT,
     LookupFields,
     check_years,
-    decode_rows,
-    label_groups,
+    decoded_groups,
 )
 from landalloc.operators.lookups import attach_id, id_table
 from landalloc.operators.shares import sum_observed
@@ -62,7 +61,7 @@ def unmapped_allocation(alloc: DataFrame, regions: DataFrame, basins: DataFrame,
     summed area: exactly what the matrix drops without a word.
     """
     ys = check_years(years)
-    rows = decode_rows(label_groups(alloc, ys), grammar, fields, fail=False)
+    rows = decoded_groups(alloc, ys, grammar, fields, fail=False)
     region_ids = id_table(regions, fields.region_name, fields.region_id, fields.region_name, S.REGION_ID, fields.order_by)
     basin_ids = id_table(basins, fields.basin_name, fields.basin_id, fields.basin_name, S.METRIC_ID, fields.order_by)
     joined = attach_id(attach_id(rows, region_ids, fields.region_name, "left"), basin_ids, fields.basin_name, "left")

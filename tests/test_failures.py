@@ -18,18 +18,16 @@ def _with_label(spark, label, year):
 
 @pytest.mark.parametrize("label", ["Forest", "biomass_grass", None])
 def test_undecodable_label_in_listed_year_fails(spark, label):
-    m = allocation_matrix(_with_label(spark, label, 2010), fx.regions(spark), fx.basins(spark), years=[2010, 2015],
-                          drop_absent_years=False)
     with pytest.raises(Exception, match="cannot decode land-allocation label"):
-        m.collect()
+        allocation_matrix(_with_label(spark, label, 2010), fx.regions(spark), fx.basins(spark), years=[2010, 2015],
+                          drop_absent_years=False).collect()
 
 
 def test_undecodable_label_fails_even_when_region_is_unmapped(spark):
     rows = fx.ALLOCATION_ROWS + [("km2", "ref", "Atlantis", "Forest", 2010, 1.0)]
-    m = allocation_matrix(fx.allocation(spark, rows), fx.regions(spark), fx.basins(spark), years=[2010],
-                          drop_absent_years=False)
     with pytest.raises(Exception, match="cannot decode"):
-        m.collect()
+        allocation_matrix(fx.allocation(spark, rows), fx.regions(spark), fx.basins(spark), years=[2010],
+                          drop_absent_years=False).collect()
 
 
 def test_undecodable_label_fails_when_region_is_null(spark):
