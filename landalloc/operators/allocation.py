@@ -20,7 +20,7 @@ from landalloc import settings as S
 from landalloc.functions.labels import DEFAULT_GRAMMAR, LabelGrammar, decode, fail_unless_decodable, label_tokens
 from landalloc.functions.measures import area_sum, conditional_area_sum, nan_to_null
 from landalloc.operators.lookups import attach_id, id_table
-from landalloc.runtime import broadcast_if_bounded, materialize
+from landalloc.runtime import materialize
 from landalloc.sources.tables import projected_year_columns, quote
 
 
@@ -124,12 +124,15 @@ def decoded_labels(groups: DataFrame, grammar: LabelGrammar = DEFAULT_GRAMMAR) -
     )
 
 
-def check_labels(labels: DataFrame, sample: int = 5) -> None:
-    """Raise ``ValueError`` naming up to ``sample`` labels that cannot be decoded."""
-    bad = [r[0] for r in labels.where(~F.col("decodable")).select(S.ALLOC_LABEL).limit(sample).collect()]
-    if bad:
+def check_labels(labels: DataFrame, fail: bool = True, sample: int = 5) -> int:
+    """Count the decodable labels; with ``fail``, raise ``ValueError`` naming up to
+    ``sample`` labels that cannot be decoded. One small job over the label table."""
+    stats = labels.agg(F.count_if(F.col("decodable")).alias("good"), F.count_if(~F.col("decodable")).alias("bad")).first()
+    if fail and stats["bad"]:
+        bad = [r[0] for r in labels.where(~F.col("decodable")).select(S.ALLOC_LABEL).limit(sample).collect()]
         shown = ", ".join("<null>" if b is None else repr(b) for b in bad)
         raise ValueError(f"cannot decode land-allocation label(s) in listed years: {shown}")
+    return stats["good"]
 
 
 def decoded_groups(alloc: DataFrame, years: Iterable[int], grammar: LabelGrammar = DEFAULT_GRAMMAR,
@@ -142,9 +145,9 @@ def decoded_groups(alloc: DataFrame, years: Iterable[int], grammar: LabelGrammar
     """
     groups = materialize(label_groups(alloc, years, extra), "label-groups")
     labels = materialize(decoded_labels(groups, grammar), "decoded-labels")
-    if fail:
-        check_labels(labels)
-    good = broadcast_if_bounded(labels.where(F.col("decodable")))
+    good = labels.where(F.col("decodable"))
+    if check_labels(labels, fail) <= S.BROADCAST_ROW_LIMIT:
+        good = F.broadcast(good)
     joined = groups.join(good, on=S.ALLOC_LABEL, how="inner")
     return joined.select(
         *[F.col(quote(c)) for c in extra],
@@ -194,7 +197,7 @@ def sum_area(rows: DataFrame, keys: Sequence[str], value: str = S.ALLOC_VALUE, n
 
 
 def pivot_years(rows: DataFrame, keys: Sequence[str], years: Iterable[int], value: str = S.ALLOC_VALUE,
-                prefix: str = S.YEAR_PREFIX) -> DataFrame:
+                prefix: str = S.YEAR_PREFIX, extra_aggs: Sequence = ()) -> DataFrame:
     """One row per key with a column per year (ascending) summing ``value``, 0.0 for gaps.
 
     Written as one conditional sum per year rather than ``pivot`` so the whole
@@ -204,7 +207,7 @@ def pivot_years(rows: DataFrame, keys: Sequence[str], years: Iterable[int], valu
         conditional_area_sum(F.col(S.ALLOC_YEAR) == y, F.col(value)).alias(S.year_column(y, prefix))
         for y in sorted(years)
     ]
-    return rows.groupBy(*[quote(k) for k in keys]).agg(*cols)
+    return rows.groupBy(*[quote(k) for k in keys]).agg(*cols, *extra_aggs)
 
 
 def present_years(rows: DataFrame) -> list[int]:
@@ -238,16 +241,25 @@ def allocation_matrix(
 
     Scenarios, units and management levels are summed together unless ``by_scenario``
     keeps the scenario as the first key. With ``drop_absent_years`` (the default) a year
-    gets a column only when some surviving row has it; finding out is a small job over
-    the written label groups. Without it every listed year gets a column. ``order``
+    gets a column only when some surviving row has it: the matrix is built for every
+    listed year with per-year row counts, written once, and the empty years dropped.
+    Without it every listed year gets a column. ``order``
     sorts rows by the keys.
     """
     ys = check_years(years)
     keys = matrix_keys(fields, by_scenario)
     extra = [S.ALLOC_SCENARIO] if by_scenario else []
     rows = surviving_rows(alloc, regions, basins, ys, grammar, fields, extra=extra)
-    present = present_years(rows) if drop_absent_years else ys
-    matrix = pivot_years(rows, keys, present, prefix=prefix)
+    if drop_absent_years:
+        # One pass builds every listed year plus a per-year row count; the small result
+        # is written once, and the year columns without rows are dropped from it.
+        counts = [F.count(F.when(F.col(S.ALLOC_YEAR) == y, 1)).alias(f"_n{y}") for y in ys]
+        full = materialize(pivot_years(rows, keys, ys, prefix=prefix, extra_aggs=counts), "matrix")
+        seen = full.agg(*[F.max(f"_n{y}").alias(f"_n{y}") for y in ys]).first()
+        present = [y for y in ys if seen[f"_n{y}"]]
+        matrix = full.select(*[quote(k) for k in keys], *[S.year_column(y, prefix) for y in present])
+    else:
+        matrix = pivot_years(rows, keys, ys, prefix=prefix)
     return matrix.orderBy(*[quote(k) for k in keys]) if order else matrix
 
 
