@@ -26,6 +26,7 @@ from landalloc.operators.allocation import (
 )
 from landalloc.operators.lookups import attach_id, id_table
 from landalloc.operators.shares import sum_observed
+from landalloc.runtime import broadcast_if_bounded, materialize
 from landalloc.sources.tables import quote
 
 
@@ -183,14 +184,16 @@ def unobserved_subregions(projected: DataFrame, observed: DataFrame, target: str
                           metric: str = S.BASIN_ID_FIELD, year_col: str = "y2010") -> DataFrame:
     """Target rows whose subregion has no observed cell (or a null id), grouped by subregion.
 
-    Observed subregions are reduced to distinct id pairs before the anti join, so the
-    join side is bounded by the number of subregions.
+    Observed subregions are reduced to distinct id pairs and written once, so the anti
+    join's build side is bounded by the number of subregions and broadcast after a
+    size check.
     """
-    seen = (
+    seen = broadcast_if_bounded(materialize(
         observed.where(F.col(S.REGION_ID).isNotNull() & F.col(quote(metric)).isNotNull())
         .select(F.col(S.REGION_ID).alias("_r"), F.col(quote(metric)).alias("_m"))
-        .distinct()
-    )
+        .distinct(),
+        "observed-subregions",
+    ))
     rows = target_rows(projected, target)
     cond = (F.col(S.REGION_ID) == F.col("_r")) & (F.col(S.METRIC_ID) == F.col("_m"))
     unseen = rows.join(seen, cond, "left_anti")
@@ -207,7 +210,10 @@ def zero_total_subregions(projected: DataFrame, totals: DataFrame, target: str,
     ``totals`` is :func:`landalloc.operators.shares.share_totals`; the split would give
     their target rows zero area in every year.
     """
-    zero = totals.where(F.col("total") == 0).select(F.col(S.REGION_ID).alias("_r"), F.col(quote(metric)).alias("_m"))
+    zero = broadcast_if_bounded(materialize(
+        totals.where(F.col("total") == 0).select(F.col(S.REGION_ID).alias("_r"), F.col(quote(metric)).alias("_m")),
+        "zero-total-subregions",
+    ))
     rows = target_rows(projected, target)
     hit = rows.join(zero, (F.col(S.REGION_ID) == F.col("_r")) & (F.col(S.METRIC_ID) == F.col("_m")), "inner")
     return hit.groupBy(F.col("_r").alias(S.REGION_ID), F.col("_m").alias(metric)).agg(
@@ -224,3 +230,30 @@ def observed_class_totals(observed: DataFrame, classes: Sequence[str], metric: s
 def sum_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Summed ``value`` as ``area`` per ``keys`` (null and NaN ignored, 0.0 if none)."""
     return rows.groupBy(*[quote(k) for k in keys]).agg(area_sum(F.col(S.ALLOC_VALUE)).alias("area"))
+
+
+def split_area_audit(projected: DataFrame, split: DataFrame, target: str, classes: Sequence[str],
+                     year_cols: Sequence[str]) -> DataFrame:
+    """Per subregion and listed year: target area before the split and finer-class area after.
+
+    ``split`` is the split of ``projected`` with its ``_block`` column kept, so the new
+    rows are told apart from finer-class rows that were already in the matrix.
+    ``lost`` is before minus after: zero where shares add to one, the whole area where
+    the observed total is zero, and null where the subregion was never observed.
+    """
+    n = len(classes)
+    keys = [S.REGION_ID, S.METRIC_ID]
+
+    def long(df: DataFrame, value_name: str) -> DataFrame:
+        pairs = F.array(*[F.struct(F.lit(int(c[len(S.YEAR_PREFIX):])).alias(S.ALLOC_YEAR),
+                                   F.col(quote(c)).alias("_v")) for c in year_cols])
+        return (df.select(*keys, F.inline(pairs))
+                .groupBy(*keys, S.ALLOC_YEAR)
+                .agg(F.sum("_v").alias(value_name), F.count(F.lit(1)).alias("_n"), F.count("_v").alias("_nn")))
+
+    before = long(target_rows(projected, target), "before").withColumnRenamed("_n", "target_rows").drop("_nn")
+    after = long(split.where(F.col("_block") < n), "after")
+    after = after.select(*keys, S.ALLOC_YEAR, F.when(F.col("_nn") > 0, F.col("after")).alias("after"))
+    joined = before.join(after, [*keys, S.ALLOC_YEAR], "left")
+    return joined.select(*keys, S.ALLOC_YEAR, "target_rows", "before", "after",
+                         (F.col("before") - F.col("after")).alias("lost"))

@@ -45,6 +45,7 @@ def all_reference_sql() -> dict[str, str]:
         "export_split_csv": split.SPLIT_LANDCLASS_SQL,
         "matrix_then_split": split.MATRIX_THEN_SPLIT_SQL,
         "matrix_then_split_by_scenario": split.MATRIX_THEN_SPLIT_BY_SCENARIO_SQL,
+        "split_area_audit": split.SPLIT_AREA_AUDIT_SQL,
         "allocation_matrix_stream": matrix.ALLOCATION_MATRIX_SQL,
         "observed_shares_stream": observed.OBSERVED_SHARES_BASIN_SQL,
         "split_landclass_stream": split.SPLIT_LANDCLASS_SQL,

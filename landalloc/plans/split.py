@@ -103,6 +103,15 @@ def zero_total_subregions(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.zero_total_subregions(projected(spark, data_dir), totals, TARGET_CLASS)
 
 
+def split_area_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rock/ice/desert area per subregion and year before the split against snow plus sparse after it."""
+    prj = projected(spark, data_dir)
+    out = split(prj, observed(spark, data_dir, TARGET_SPLIT, S.BASIN_ID_FIELD), TARGET_CLASS, TARGET_SPLIT,
+                keep_block=True)
+    year_cols = [S.year_column(y) for y in S.DEFAULT_YEARS]
+    return reports.split_area_audit(prj, out, TARGET_CLASS, TARGET_SPLIT, year_cols)
+
+
 def _schema_of(df: DataFrame) -> dict[str, T.DataType]:
     return {f.name: f.dataType for f in df.schema.fields}
 
@@ -189,3 +198,18 @@ MATRIX_THEN_SPLIT_BY_SCENARIO_SQL = (
     + split_select("matrix", "shares", TARGET_CLASS, TARGET_SPLIT, ["scenario"] + projected_columns(scenario_last=False),
                    _YEAR_COLUMNS)
 )
+
+SPLIT_AREA_AUDIT_SQL = "WITH " + shares_cte("shares", TARGET_SPLIT) + ",\n" + """target AS (
+    SELECT * FROM projected_land WHERE landclass = 'RockIceDesert'
+),
+long AS (
+    SELECT t.region_id, t.metric_id, u.year, u.v AS before,
+           u.v * s.frac_snow + u.v * s.frac_sparse AS after, s.region_id IS NOT NULL AS observed
+    FROM target t
+    LEFT JOIN shares s ON t.region_id = s.region_id AND t.metric_id = s.basin_id
+    CROSS JOIN LATERAL (VALUES """ + ", ".join(f"({y}, t.y{y})" for y in S.DEFAULT_YEARS) + """) AS u(year, v)
+)
+SELECT region_id, metric_id, year, count(*) AS target_rows, sum(before) AS before,
+       CASE WHEN bool_or(observed) AND count(after) > 0 THEN sum(after) END AS after,
+       sum(before) - CASE WHEN bool_or(observed) AND count(after) > 0 THEN sum(after) END AS lost
+FROM long GROUP BY region_id, metric_id, year"""
