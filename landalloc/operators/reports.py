@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from landalloc import settings as S
 from landalloc.functions.labels import DEFAULT_GRAMMAR, LabelGrammar, decode
-from landalloc.functions.measures import area_sum, conditional_area_sum, ratio_or_null
+from landalloc.functions.measures import add_all, area_sum, conditional_area_sum, ratio_or_null
 from landalloc.operators.allocation import (
     DEFAULT_FIELDS,
     ROW_COUNT,
@@ -257,3 +257,42 @@ def split_area_audit(projected: DataFrame, split: DataFrame, target: str, classe
     joined = before.join(after, [*keys, S.ALLOC_YEAR], "left")
     return joined.select(*keys, S.ALLOC_YEAR, "target_rows", "before", "after",
                          (F.col("before") - F.col("after")).alias("lost"))
+
+
+def dominant_class(totals: DataFrame, classes: Sequence[str], metric: str = S.BASIN_ID_FIELD,
+                   prefix: str = "sum_") -> DataFrame:
+    """Per subregion: the cover class with the largest summed area, its area and its share.
+
+    ``totals`` holds ``prefix + class`` sums per subregion. Ties go to the class listed
+    first; a subregion whose classes all sum to zero or less gets a null class.
+    """
+    cs = list(classes)
+    # Larger area first; on equal area the earlier class (higher rank) wins.
+    candidates = F.array(*[
+        F.struct(F.col(quote(prefix + c)).alias("area"), F.lit(len(cs) - i).alias("rank"), F.lit(c).alias("name"))
+        for i, c in enumerate(cs)
+    ])
+    best = F.array_max(candidates)
+    total = add_all([F.col(quote(prefix + c)) for c in cs])
+    return totals.select(
+        S.REGION_ID, quote(metric),
+        F.when(best["area"] > 0, best["name"]).alias("dominant_class"),
+        F.when(best["area"] > 0, best["area"]).alias("dominant_area"),
+        F.when(best["area"] > 0, ratio_or_null(best["area"], total)).alias("dominant_share"),
+        total.alias("total_area"),
+    )
+
+
+def run_spread(rows: DataFrame, fields: LookupFields = DEFAULT_FIELDS) -> DataFrame:
+    """Per matrix key and year: how many runs have it and the smallest, largest and spread of their areas.
+
+    ``rows`` are surviving rows with the scenario kept; a null scenario is one run.
+    Runs without a row for the key and year are not counted.
+    """
+    keys = [fields.region_name, fields.basin_name, S.REGION_ID, S.METRIC_ID, S.LANDCLASS, S.ALLOC_YEAR]
+    per_run = rows.groupBy(S.ALLOC_SCENARIO, *keys).agg(area_sum(F.col(S.ALLOC_VALUE)).alias("area"))
+    return per_run.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("runs"),
+        F.min("area").alias("min_area"),
+        F.max("area").alias("max_area"),
+    ).withColumn("spread", F.col("max_area") - F.col("min_area"))

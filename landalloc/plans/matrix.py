@@ -126,6 +126,11 @@ def class_area_change(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.class_area_change(_rows(spark, data_dir), S.DEFAULT_YEARS[0], S.DEFAULT_YEARS[-1])
 
 
+def run_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much the runs disagree: per matrix key and year, run count and area range."""
+    return reports.run_spread(_rows(spark, data_dir, [S.ALLOC_SCENARIO]))
+
+
 def matrix_years(matrix: DataFrame) -> list[int]:
     """The years of a matrix's year columns."""
     return [int(c[len(S.YEAR_PREFIX):]) for c in matrix.columns
@@ -193,3 +198,13 @@ ends AS (
 SELECT *, area_2100 - area_2010 AS change,
        CASE WHEN area_2010 = 0 THEN NULL ELSE (area_2100 - area_2010) / area_2010 END AS rel_change
 FROM ends"""
+
+RUN_SPREAD_SQL = surviving_rows_ctes() + """,
+per_run AS (
+    SELECT scenario, gcam_region_name, glu_name, region_id, metric_id, landclass, year,
+           coalesce(sum(value), 0.0) AS area
+    FROM alloc_rows GROUP BY scenario, gcam_region_name, glu_name, region_id, metric_id, landclass, year
+)
+SELECT gcam_region_name, glu_name, region_id, metric_id, landclass, year, count(*) AS runs,
+       min(area) AS min_area, max(area) AS max_area, max(area) - min(area) AS spread
+FROM per_run GROUP BY gcam_region_name, glu_name, region_id, metric_id, landclass, year"""

@@ -35,6 +35,13 @@ def observed_class_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.observed_class_totals(cover, S.OBSERVED_CLASSES, S.BASIN_ID_FIELD)
 
 
+def observed_dominant_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cover class with the largest observed area in each region and basin."""
+    cover = observed(spark, data_dir, S.OBSERVED_CLASSES, S.BASIN_ID_FIELD)
+    totals = reports.observed_class_totals(cover, S.OBSERVED_CLASSES, S.BASIN_ID_FIELD)
+    return reports.dominant_class(totals, S.OBSERVED_CLASSES)
+
+
 # Reference SQL (DuckDB, tables registered as views under their names) for the jobs above.
 OBSERVED_SHARES_BASIN_SQL = "WITH " + shares_cte("shares", TARGET_SPLIT) + "\nSELECT * FROM shares"
 
@@ -48,3 +55,22 @@ SELECT region_id, basin_id, count(*) AS cell_rows, """ + ", ".join(
 ) + """
 FROM observed_cover WHERE region_id IS NOT NULL AND basin_id IS NOT NULL
 GROUP BY region_id, basin_id"""
+
+OBSERVED_DOMINANT_CLASS_SQL = """
+WITH totals AS (""" + OBSERVED_CLASS_TOTALS_SQL + """
+),
+cands AS (
+    SELECT region_id, basin_id, """ + " + ".join(f"sum_{c}" for c in S.OBSERVED_CLASSES) + """ AS total_area,
+           UNNEST([""" + ", ".join(
+    f"{{'name': '{c}', 'area': sum_{c}, 'pos': {i}}}" for i, c in enumerate(S.OBSERVED_CLASSES)) + """]) AS c
+    FROM totals
+),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY region_id, basin_id ORDER BY c.area DESC, c.pos) AS rn FROM cands
+)
+SELECT region_id, basin_id,
+       CASE WHEN c.area > 0 THEN c.name END AS dominant_class,
+       CASE WHEN c.area > 0 THEN c.area END AS dominant_area,
+       CASE WHEN c.area > 0 THEN CASE WHEN total_area = 0 THEN NULL ELSE c.area / total_area END END AS dominant_share,
+       total_area
+FROM ranked WHERE rn = 1"""

@@ -46,6 +46,8 @@ def all_reference_sql() -> dict[str, str]:
         "matrix_then_split": split.MATRIX_THEN_SPLIT_SQL,
         "matrix_then_split_by_scenario": split.MATRIX_THEN_SPLIT_BY_SCENARIO_SQL,
         "split_area_audit": split.SPLIT_AREA_AUDIT_SQL,
+        "observed_dominant_class": observed.OBSERVED_DOMINANT_CLASS_SQL,
+        "run_spread": matrix.RUN_SPREAD_SQL,
         "allocation_matrix_stream": matrix.ALLOCATION_MATRIX_SQL,
         "observed_shares_stream": observed.OBSERVED_SHARES_BASIN_SQL,
         "split_landclass_stream": split.SPLIT_LANDCLASS_SQL,
