@@ -135,15 +135,14 @@ def check_labels(labels: DataFrame, fail: bool = True, sample: int = 5) -> int:
     return stats["good"]
 
 
-def decoded_groups(alloc: DataFrame, years: Iterable[int], grammar: LabelGrammar = DEFAULT_GRAMMAR,
-                   fields: LookupFields = DEFAULT_FIELDS, fail: bool = True, extra: Sequence[str] = ()) -> DataFrame:
-    """Listed-year label groups with decoded labels, as in :func:`decode_rows`.
+def decode_groups(groups: DataFrame, grammar: LabelGrammar = DEFAULT_GRAMMAR, fields: LookupFields = DEFAULT_FIELDS,
+                  fail: bool = True, extra: Sequence[str] = ()) -> DataFrame:
+    """Attach decoded labels to written label groups, as in :func:`decode_rows`.
 
-    The groups and their distinct decoded labels are written once to the shared folder;
-    with ``fail`` any undecodable label (null included) stops the job before anything
-    else runs, otherwise groups with such labels are dropped.
+    The distinct decoded labels are written once to the shared folder; with ``fail``
+    any undecodable label (null included) stops the job before anything else runs,
+    otherwise groups with such labels are dropped.
     """
-    groups = materialize(label_groups(alloc, years, extra), "label-groups")
     labels = materialize(decoded_labels(groups, grammar), "decoded-labels")
     good = labels.where(F.col("decodable"))
     if check_labels(labels, fail) <= S.BROADCAST_ROW_LIMIT:
@@ -157,6 +156,26 @@ def decoded_groups(alloc: DataFrame, years: Iterable[int], grammar: LabelGrammar
     )
 
 
+def decoded_groups(alloc: DataFrame, years: Iterable[int], grammar: LabelGrammar = DEFAULT_GRAMMAR,
+                   fields: LookupFields = DEFAULT_FIELDS, fail: bool = True, extra: Sequence[str] = ()) -> DataFrame:
+    """Listed-year label groups of ``alloc``, written once, with decoded labels (:func:`decode_groups`)."""
+    groups = materialize(label_groups(alloc, years, extra), "label-groups")
+    return decode_groups(groups, grammar, fields, fail, extra)
+
+
+def rows_with_ids(rows: DataFrame, regions: DataFrame, basins: DataFrame, fields: LookupFields = DEFAULT_FIELDS,
+                  extra: Sequence[str] = ()) -> DataFrame:
+    """Decoded groups with region and basin ids attached; groups lacking either id are dropped."""
+    region_ids = id_table(regions, fields.region_name, fields.region_id, fields.region_name, S.REGION_ID, fields.order_by)
+    basin_ids = id_table(basins, fields.basin_name, fields.basin_id, fields.basin_name, S.METRIC_ID, fields.order_by)
+    joined = attach_id(attach_id(rows, region_ids, fields.region_name), basin_ids, fields.basin_name)
+    return joined.select(
+        *[F.col(quote(c)) for c in extra],
+        fields.region_name, fields.basin_name, S.REGION_ID, S.METRIC_ID,
+        "base_class", "use_suffix", S.LANDCLASS, S.ALLOC_YEAR, S.ALLOC_VALUE, ROW_COUNT,
+    )
+
+
 def surviving_rows(
     alloc: DataFrame,
     regions: DataFrame,
@@ -175,14 +194,7 @@ def surviving_rows(
     """
     ys = check_years(years)
     rows = decoded_groups(alloc, ys, grammar, fields, fail=True, extra=extra)
-    region_ids = id_table(regions, fields.region_name, fields.region_id, fields.region_name, S.REGION_ID, fields.order_by)
-    basin_ids = id_table(basins, fields.basin_name, fields.basin_id, fields.basin_name, S.METRIC_ID, fields.order_by)
-    joined = attach_id(attach_id(rows, region_ids, fields.region_name), basin_ids, fields.basin_name)
-    return joined.select(
-        *[F.col(quote(c)) for c in extra],
-        fields.region_name, fields.basin_name, S.REGION_ID, S.METRIC_ID,
-        "base_class", "use_suffix", S.LANDCLASS, S.ALLOC_YEAR, S.ALLOC_VALUE, ROW_COUNT,
-    )
+    return rows_with_ids(rows, regions, basins, fields, extra)
 
 
 def matrix_keys(fields: LookupFields = DEFAULT_FIELDS, by_scenario: bool = False) -> list[str]:
@@ -247,22 +259,28 @@ def allocation_matrix(
     sorts rows by the keys.
     """
     ys = check_years(years)
-    keys = matrix_keys(fields, by_scenario)
     extra = [S.ALLOC_SCENARIO] if by_scenario else []
     rows = surviving_rows(alloc, regions, basins, ys, grammar, fields, extra=extra)
-    if drop_absent_years:
-        # One pass builds every listed year plus a per-year row count; the small result
-        # is written once, and the year columns without rows are dropped from it.
-        counts = [F.count(F.when(F.col(S.ALLOC_YEAR) == y, 1)).alias(f"_n{y}") for y in ys]
-        full = materialize(pivot_years(rows, keys, ys, prefix=prefix, extra_aggs=counts), "matrix")
-        seen = full.agg(*[F.max(f"_n{y}").alias(f"_n{y}") for y in ys]).first()
-        present = [y for y in ys if seen[f"_n{y}"]]
-        matrix = full.select(*[quote(k) for k in keys], *[S.year_column(y, prefix) for y in present])
-    else:
-        matrix = pivot_years(rows, keys, ys, prefix=prefix)
+    matrix = matrix_from_rows(rows, ys, drop_absent_years, by_scenario, fields, prefix)
+    keys = matrix_keys(fields, by_scenario)
     return matrix.orderBy(*[quote(k) for k in keys]) if order else matrix
 
 
 def year_columns_of(df: DataFrame, prefix: str = S.YEAR_PREFIX) -> list[str]:
     """The year columns of a wide matrix, in column order."""
     return projected_year_columns(df.columns, prefix)
+
+
+def matrix_from_rows(rows: DataFrame, years: Sequence[int], drop_absent_years: bool = True, by_scenario: bool = False,
+                     fields: LookupFields = DEFAULT_FIELDS, prefix: str = S.YEAR_PREFIX) -> DataFrame:
+    """Pivot surviving rows into the matrix (see :func:`allocation_matrix`)."""
+    keys = matrix_keys(fields, by_scenario)
+    if not drop_absent_years:
+        return pivot_years(rows, keys, years, prefix=prefix)
+    # One pass builds every listed year plus a per-year row count; the small result is
+    # written once, and the year columns without rows are dropped from it.
+    counts = [F.count(F.when(F.col(S.ALLOC_YEAR) == y, 1)).alias(f"_n{y}") for y in years]
+    full = materialize(pivot_years(rows, keys, years, prefix=prefix, extra_aggs=counts), "matrix")
+    seen = full.agg(*[F.max(f"_n{y}").alias(f"_n{y}") for y in years]).first()
+    present = [y for y in years if seen[f"_n{y}"]]
+    return full.select(*[quote(k) for k in keys], *[S.year_column(y, prefix) for y in present])

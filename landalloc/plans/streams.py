@@ -36,9 +36,9 @@ def allocation_matrix_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     _, regions, basins = allocation_inputs(spark, data_dir)
     run = work_path(spark, "streams/allocation-matrix")
     query = jobs.start_allocation_matrix_stream(
-        spark, stream_source(data_dir, LAND_ALLOC), regions, basins, f"{run}/table", f"{run}/checkpoint")
+        spark, stream_source(data_dir, LAND_ALLOC), f"{run}/table", f"{run}/checkpoint")
     query.awaitTermination()
-    return jobs.current_allocation_matrix(spark, f"{run}/table")
+    return jobs.current_allocation_matrix(spark, f"{run}/table", regions, basins)
 
 
 def observed_shares_stream(spark: SparkSession, data_dir: str) -> DataFrame:

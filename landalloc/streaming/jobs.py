@@ -3,8 +3,8 @@
 Inputs arrive as appended files; progress lives in a checkpoint folder, so a stopped
 query restarts where it left off without losing or repeating input. Aggregations
 keep no watermark on purpose: a row that arrives late still counts, and the state is
-bounded by the number of keys (region x basin x class x year, or subregions), not by
-the number of rows.
+bounded by the number of keys (region x label x year, or subregions), not by the
+number of rows.
 """
 
 from __future__ import annotations
@@ -20,22 +20,21 @@ from landalloc import settings as S
 from landalloc.functions.measures import add_all, area_sum, share
 from landalloc.operators.allocation import (
     DEFAULT_FIELDS,
+    ROW_COUNT,
     LookupFields,
+    check_labels,
     check_years,
-    decode_rows,
-    filter_years,
-    matrix_keys,
-    pivot_years,
-    present_years,
+    decode_groups,
+    decoded_labels,
+    label_groups,
+    matrix_from_rows,
+    rows_with_ids,
 )
-from landalloc.operators.lookups import attach_id, id_table
+from landalloc.runtime import materialize
 from landalloc.operators.shares import check_classes
 from landalloc.operators.split import apply_shares, check_split_inputs, prepare_shares
 from landalloc.sources.tables import allocation_schema, quote
-from landalloc.streaming.upserts import read_current, upsert_writer
-
-AREA = "area"
-
+from landalloc.streaming.upserts import BATCH_ID, read_current, upsert_writer
 
 def _start(writer, available_now: bool, processing_time: str | None) -> StreamingQuery:
     if available_now:
@@ -43,53 +42,65 @@ def _start(writer, available_now: bool, processing_time: str | None) -> Streamin
     return writer.trigger(processingTime=processing_time or "10 seconds").start()
 
 
-def allocation_long_stream(spark: SparkSession, input_path: str, regions: DataFrame, basins: DataFrame,
-                           years: Iterable[int] = S.DEFAULT_YEARS, fields: LookupFields = DEFAULT_FIELDS,
-                           max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming long sums per matrix key and year over export files appended to ``input_path``."""
+def allocation_groups_stream(spark: SparkSession, input_path: str, years: Iterable[int] = S.DEFAULT_YEARS,
+                             max_files_per_trigger: int | None = None) -> DataFrame:
+    """Streaming label groups (region, label, year -> value sum, row count) over appended export files."""
     ys = check_years(years)
     reader = spark.readStream.schema(allocation_schema())
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    rows = decode_rows(filter_years(reader.parquet(input_path), ys), fields=fields, fail=True)
-    region_ids = id_table(regions, fields.region_name, fields.region_id, fields.region_name, S.REGION_ID, fields.order_by)
-    basin_ids = id_table(basins, fields.basin_name, fields.basin_id, fields.basin_name, S.METRIC_ID, fields.order_by)
-    joined = attach_id(attach_id(rows, region_ids, fields.region_name), basin_ids, fields.basin_name)
-    return joined.groupBy(*matrix_keys(fields), S.ALLOC_YEAR).agg(area_sum(F.col(S.ALLOC_VALUE)).alias(AREA))
+    return label_groups(reader.parquet(input_path), ys)
 
 
-def long_schema(fields: LookupFields = DEFAULT_FIELDS) -> T.StructType:
+def group_schema() -> T.StructType:
+    """Columns of the streamed label-group table."""
     return T.StructType([
-        T.StructField(fields.region_name, T.StringType()), T.StructField(fields.basin_name, T.StringType()),
-        T.StructField(S.REGION_ID, T.LongType()), T.StructField(S.METRIC_ID, T.LongType()),
-        T.StructField(S.LANDCLASS, T.StringType()), T.StructField(S.ALLOC_YEAR, T.IntegerType()),
-        T.StructField(AREA, T.DoubleType()),
+        T.StructField(S.ALLOC_REGION, T.StringType()), T.StructField(S.ALLOC_LABEL, T.StringType()),
+        T.StructField(S.ALLOC_YEAR, T.IntegerType()), T.StructField(S.ALLOC_VALUE, T.DoubleType()),
+        T.StructField(ROW_COUNT, T.LongType()),
     ])
 
 
-def start_allocation_matrix_stream(spark: SparkSession, input_path: str, regions: DataFrame, basins: DataFrame,
-                                   table_path: str, checkpoint_path: str, years: Iterable[int] = S.DEFAULT_YEARS,
-                                   available_now: bool = True, processing_time: str | None = None,
-                                   max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Start keeping the long matrix sums in ``table_path`` current as export files arrive.
+def checked_upsert_writer(table_path: str):
+    """Upsert each batch of updated label groups, then stop the stream on an undecodable label."""
+    write = upsert_writer(table_path)
+
+    def write_and_check(batch: DataFrame, batch_id: int) -> None:
+        write(batch, batch_id)
+        written = batch.sparkSession.read.parquet(f"{table_path}/{BATCH_ID}={batch_id}")
+        check_labels(decoded_labels(written), fail=True)
+
+    return write_and_check
 
-    With ``available_now`` the query processes what is there and stops; otherwise it
-    keeps running on a processing-time trigger. Either way it resumes from
-    ``checkpoint_path``.
+
+def start_allocation_matrix_stream(spark: SparkSession, input_path: str, table_path: str, checkpoint_path: str,
+                                   years: Iterable[int] = S.DEFAULT_YEARS, available_now: bool = True,
+                                   processing_time: str | None = None,
+                                   max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Start keeping the label groups of the exports in ``table_path`` current as files arrive.
+
+    The stream's state is one running sum per (region, label, year), so it stays small
+    however many rows arrive; decoding and id lookups happen when the matrix is read
+    (:func:`current_allocation_matrix`). Each batch's labels are checked after it is
+    written, so an undecodable label in a listed year stops the stream. With
+    ``available_now`` the query processes what is there and stops; otherwise it keeps
+    running on a processing-time trigger. Either way it resumes from ``checkpoint_path``.
     """
-    long = allocation_long_stream(spark, input_path, regions, basins, years, max_files_per_trigger=max_files_per_trigger)
-    writer = (long.writeStream.outputMode("update").option("checkpointLocation", checkpoint_path)
-              .foreachBatch(upsert_writer(table_path)))
+    groups = allocation_groups_stream(spark, input_path, years, max_files_per_trigger)
+    writer = (groups.writeStream.outputMode("update").option("checkpointLocation", checkpoint_path)
+              .foreachBatch(checked_upsert_writer(table_path)))
     return _start(writer, available_now, processing_time)
 
 
-def current_allocation_matrix(spark: SparkSession, table_path: str, fields: LookupFields = DEFAULT_FIELDS,
-                              drop_absent_years: bool = True, years: Iterable[int] = S.DEFAULT_YEARS) -> DataFrame:
-    """The matrix as of the latest processed batch, pivoted from the streamed long sums."""
-    keys = matrix_keys(fields)
-    long = read_current(spark, table_path, keys + [S.ALLOC_YEAR], long_schema(fields))
-    ys = present_years(long) if drop_absent_years else check_years(years)
-    return pivot_years(long, keys, ys, value=AREA)
+def current_allocation_matrix(spark: SparkSession, table_path: str, regions: DataFrame, basins: DataFrame,
+                              years: Iterable[int] = S.DEFAULT_YEARS, drop_absent_years: bool = True,
+                              fields: LookupFields = DEFAULT_FIELDS) -> DataFrame:
+    """The matrix as of the latest processed batch, built from the streamed label groups."""
+    ys = check_years(years)
+    keys = [S.ALLOC_REGION, S.ALLOC_LABEL, S.ALLOC_YEAR]
+    groups = materialize(read_current(spark, table_path, keys, group_schema()), "stream-label-groups")
+    rows = rows_with_ids(decode_groups(groups, fields=fields), regions, basins, fields)
+    return matrix_from_rows(rows, ys, drop_absent_years, fields=fields)
 
 
 def shares_stream(spark: SparkSession, input_path: str, schema: T.StructType, classes: Sequence[str],

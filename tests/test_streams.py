@@ -23,15 +23,14 @@ def test_matrix_stream_survives_restart(spark, scratch):
     _write_parts(spark, alloc, src, 0, [rows[:5], rows[5:9]])
     regions, basins = fx.regions(spark), fx.basins(spark)
     args = dict(table_path=f"{scratch}/table", checkpoint_path=f"{scratch}/ckpt", years=[2010, 2015])
-    jobs.start_allocation_matrix_stream(spark, f"{src}/*", regions, basins, max_files_per_trigger=1, **args
-                                        ).awaitTermination()
-    partial = jobs.current_allocation_matrix(spark, f"{scratch}/table").toPandas()
+    jobs.start_allocation_matrix_stream(spark, f"{src}/*", max_files_per_trigger=1, **args).awaitTermination()
+    partial = jobs.current_allocation_matrix(spark, f"{scratch}/table", regions, basins, [2010, 2015]).toPandas()
     assert len(partial) > 0
     # The late rows, including a repeat of an early row, arrive after a stop.
     _write_parts(spark, alloc, src, 2, [rows[9:], rows[:1]])
-    jobs.start_allocation_matrix_stream(spark, f"{src}/*", regions, basins, **args).awaitTermination()
-    jobs.start_allocation_matrix_stream(spark, f"{src}/*", regions, basins, **args).awaitTermination()
-    got = jobs.current_allocation_matrix(spark, f"{scratch}/table").toPandas()
+    jobs.start_allocation_matrix_stream(spark, f"{src}/*", **args).awaitTermination()
+    jobs.start_allocation_matrix_stream(spark, f"{src}/*", **args).awaitTermination()
+    got = jobs.current_allocation_matrix(spark, f"{scratch}/table", regions, basins, [2010, 2015]).toPandas()
     expected = allocation_matrix(fx.allocation(spark, rows + rows[:1]), regions, basins, years=[2010, 2015]).toPandas()
     assert_same_rows(got[list(expected.columns)], expected)
 
@@ -72,8 +71,7 @@ def test_bad_label_stops_the_stream(spark, scratch):
     rows = fx.ALLOCATION_ROWS + [("km2", "ref", "USA", "Forest", 2010, 1.0)]
     alloc = fx.allocation(spark, rows)
     _write_parts(spark, alloc, f"{scratch}/in", 0, [alloc.collect()])
-    q = jobs.start_allocation_matrix_stream(spark, f"{scratch}/in/*", fx.regions(spark), fx.basins(spark),
-                                            f"{scratch}/table", f"{scratch}/ckpt")
+    q = jobs.start_allocation_matrix_stream(spark, f"{scratch}/in/*", f"{scratch}/table", f"{scratch}/ckpt")
     try:
         q.awaitTermination()
         raised = False
