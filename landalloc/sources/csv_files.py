@@ -11,9 +11,10 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from landalloc.sources.tables import bind, load
+from landalloc.sources.tables import bind, load, quote
 
 WRITE_OPTIONS = {
     "header": "true",
@@ -49,13 +50,20 @@ def write_csv(
     By default every task writes its own part file. ``single_file`` gives a folder with
     exactly one part file: the rows are computed in parallel and only the final write
     runs as one task (after a sort when ``order_by`` is given, so the file is ordered).
-    ``partition_by`` writes one sub-folder per value, e.g. one matrix per scenario.
+    ``partition_by`` writes one sub-folder per value, e.g. one matrix per scenario, from
+    range-partitioned rows so that files per value stay few and hot values are split.
     """
     check_output_path(path)
     out = df
     if single_file:
         out = out.orderBy(*order_by).coalesce(1) if order_by else out.repartition(1)
-    elif order_by:
+    elif partition_by:
+        # Range-partition on the partition columns and then every other column: each
+        # task covers a contiguous slice of values, so a value's rows land in few files,
+        # and a value holding a large share of the rows is still split across tasks.
+        spread = list(partition_by) + [c for c in out.columns if c not in partition_by]
+        out = out.repartitionByRange(*[F.col(quote(c)) for c in spread])
+    if order_by and not single_file:
         out = out.sortWithinPartitions(*order_by)
     writer = out.write.mode("overwrite").options(**WRITE_OPTIONS)
     if partition_by:
