@@ -83,13 +83,3 @@ def decode(label: Column, grammar: LabelGrammar = DEFAULT_GRAMMAR, tokens: Colum
         use_suffix=only_if_decodable(use),
         landclass=only_if_decodable(F.concat(base, use)),
     )
-
-
-def fail_unless_decodable(value: Column, decoded: DecodedLabel, label: Column) -> Column:
-    """``value`` for decodable labels; raise an error for any row whose label is not.
-
-    Guard a column that every kept row needs (the basin join key), so the optimiser can
-    neither prune the check nor skip it for rows that a later join drops.
-    """
-    message = F.concat(F.lit("cannot decode land-allocation label: "), F.coalesce(label, F.lit("<null>")))
-    return F.when(decoded.decodable, value).otherwise(F.raise_error(message))

@@ -17,11 +17,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landalloc import settings as S
-from landalloc.functions.labels import DEFAULT_GRAMMAR, LabelGrammar, decode, fail_unless_decodable, label_tokens
+from landalloc.functions.labels import DEFAULT_GRAMMAR, LabelGrammar, decode
 from landalloc.functions.measures import area_sum, conditional_area_sum, nan_to_null
 from landalloc.operators.lookups import attach_id, id_table
 from landalloc.runtime import materialize
-from landalloc.sources.tables import projected_year_columns, quote
+from landalloc.sources.tables import quote
 
 
 @dataclass(frozen=True)
@@ -72,41 +72,6 @@ def label_groups(alloc: DataFrame, years: Iterable[int], extra: Sequence[str] =
     )
 
 
-def decode_rows(rows: DataFrame, grammar: LabelGrammar = DEFAULT_GRAMMAR, fields: LookupFields = DEFAULT_FIELDS,
-                fail: bool = True, extra: Sequence[str] = ()) -> DataFrame:
-    """Decode each row's label; rename the region column to the region-name field.
-
-    Output: ``extra`` columns, region name, basin name, base class, use suffix, final
-    class, year, value (NaN turned into null) and, when the input has it, the row
-    count. With ``fail`` a row whose label cannot be decoded stops the job; without it
-    such rows are dropped.
-    """
-    label = F.col(S.ALLOC_LABEL)
-    carry = [ROW_COUNT] if ROW_COUNT in rows.columns else []
-    split = rows.select(*[F.col(quote(c)) for c in extra], F.col(S.ALLOC_REGION), label,
-                        label_tokens(label, grammar).alias("_tokens"), F.col(S.ALLOC_YEAR), F.col(S.ALLOC_VALUE),
-                        *carry)
-    d = decode(label, grammar, tokens=F.col("_tokens"))
-    # Both join keys carry the check, so whichever null filter the optimiser infers and
-    # runs first, every kept row's label is checked before any row is dropped.
-    basin = fail_unless_decodable(d.basin, d, label) if fail else d.basin
-    region = fail_unless_decodable(F.col(S.ALLOC_REGION), d, label) if fail else F.col(S.ALLOC_REGION)
-    out = split.select(
-        *[F.col(quote(c)) for c in extra],
-        region.alias(fields.region_name),
-        basin.alias(fields.basin_name),
-        d.base_class.alias("base_class"),
-        d.use_suffix.alias("use_suffix"),
-        d.landclass.alias(S.LANDCLASS),
-        F.col(S.ALLOC_YEAR),
-        nan_to_null(F.col(S.ALLOC_VALUE)).alias(S.ALLOC_VALUE),
-        *carry,
-        d.decodable.alias("_decodable"),
-    )
-    out = out if fail else out.where(F.col("_decodable"))
-    return out.drop("_decodable")
-
-
 def decoded_labels(groups: DataFrame, grammar: LabelGrammar = DEFAULT_GRAMMAR) -> DataFrame:
     """The distinct labels of ``groups`` with their decoded parts and a ``decodable`` flag.
 
@@ -137,7 +102,10 @@ def check_labels(labels: DataFrame, fail: bool = True, sample: int = 5) -> int:
 
 def decode_groups(groups: DataFrame, grammar: LabelGrammar = DEFAULT_GRAMMAR, fields: LookupFields = DEFAULT_FIELDS,
                   fail: bool = True, extra: Sequence[str] = ()) -> DataFrame:
-    """Attach decoded labels to written label groups, as in :func:`decode_rows`.
+    """Attach decoded labels to written label groups, renaming the region column.
+
+    Output: ``extra`` columns, region name, basin name, base class, use suffix, final
+    class, year, value (group sum) and row count.
 
     The distinct decoded labels are written once to the shared folder; with ``fail``
     any undecodable label (null included) stops the job before anything else runs,
@@ -222,12 +190,6 @@ def pivot_years(rows: DataFrame, keys: Sequence[str], years: Iterable[int], valu
     return rows.groupBy(*[quote(k) for k in keys]).agg(*cols, *extra_aggs)
 
 
-def present_years(rows: DataFrame) -> list[int]:
-    """Distinct years of surviving rows: a small job over the written label groups,
-    returning at most one value per listed year."""
-    return sorted(r[0] for r in rows.select(S.ALLOC_YEAR).distinct().collect())
-
-
 def allocation_long(alloc: DataFrame, regions: DataFrame, basins: DataFrame, years: Iterable[int] = S.DEFAULT_YEARS,
                     by_scenario: bool = False, grammar: LabelGrammar = DEFAULT_GRAMMAR,
                     fields: LookupFields = DEFAULT_FIELDS) -> DataFrame:
@@ -266,11 +228,6 @@ def allocation_matrix(
     return matrix.orderBy(*[quote(k) for k in keys]) if order else matrix
 
 
-def year_columns_of(df: DataFrame, prefix: str = S.YEAR_PREFIX) -> list[str]:
-    """The year columns of a wide matrix, in column order."""
-    return projected_year_columns(df.columns, prefix)
-
-
 def matrix_from_rows(rows: DataFrame, years: Sequence[int], drop_absent_years: bool = True, by_scenario: bool = False,
                      fields: LookupFields = DEFAULT_FIELDS, prefix: str = S.YEAR_PREFIX) -> DataFrame:
     """Pivot surviving rows into the matrix (see :func:`allocation_matrix`)."""
