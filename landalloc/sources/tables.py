@@ -174,16 +174,19 @@ def read_lookup(
     """A name-to-id lookup with its line order, as ``(name, id, line_no)``.
 
     The order column decides which line wins when a name repeats. When the file has
-    none (``order_field=None``), lines are numbered in read order, which is the file
-    order for a lookup small enough to be read as one split.
+    none (``order_field=None``), ``line_no`` is a sortable position in file order.
     """
     raw = load(spark, path, fmt, options)
     declared = {name_field: T.StringType(), id_field: T.LongType()}
     if order_field is not None:
         declared[order_field] = T.LongType()
         return bind(raw, declared, list(declared), f"lookup {path}").withColumnRenamed(order_field, S.LINE_NO)
-    typed_df = bind(raw, declared, list(declared), f"lookup {path}")
-    return typed_df.coalesce(1).withColumn(S.LINE_NO, F.monotonically_increasing_id())
+    # File order without funnelling through one task: (file, start of the split, running
+    # id within the split) sorts like the lines of the files.
+    position = F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"),
+                        F.monotonically_increasing_id().alias("row"))
+    typed_df = bind(raw.withColumn(S.LINE_NO, position), declared, list(declared), f"lookup {path}", keep_others=True)
+    return typed_df.select(*[quote(c) for c in declared], S.LINE_NO)
 
 
 def read_region_lookup(spark: SparkSession, path: str, fmt: str = "parquet", **kw) -> DataFrame:
