@@ -20,7 +20,7 @@ from landalloc import settings as S
 from landalloc.functions.labels import DEFAULT_GRAMMAR, LabelGrammar, decode
 from landalloc.functions.measures import area_sum, conditional_area_sum, nan_to_null
 from landalloc.operators.lookups import attach_id, id_table
-from landalloc.runtime import materialize
+from landalloc.runtime import materialize, materialize_observed
 from landalloc.sources.tables import quote
 
 
@@ -89,10 +89,10 @@ def decoded_labels(groups: DataFrame, grammar: LabelGrammar = DEFAULT_GRAMMAR) -
     )
 
 
-def check_labels(labels: DataFrame, fail: bool = True, sample: int = 5) -> int:
-    """Count the decodable labels; with ``fail``, raise ``ValueError`` naming up to
-    ``sample`` labels that cannot be decoded. One small job over the label table."""
-    stats = labels.agg(F.count_if(F.col("decodable")).alias("good"), F.count_if(~F.col("decodable")).alias("bad")).first()
+def check_labels(labels: DataFrame, stats: dict, fail: bool = True, sample: int = 5) -> int:
+    """Return the number of decodable labels; with ``fail``, raise ``ValueError`` naming
+    up to ``sample`` labels that cannot be decoded. ``stats`` are the ``good`` and ``bad``
+    counts gathered while ``labels`` was written (see :func:`label_stats`)."""
     if fail and stats["bad"]:
         bad = [r[0] for r in labels.where(~F.col("decodable")).select(S.ALLOC_LABEL).limit(sample).collect()]
         shown = ", ".join("<null>" if b is None else repr(b) for b in bad)
@@ -100,6 +100,11 @@ def check_labels(labels: DataFrame, fail: bool = True, sample: int = 5) -> int:
     return stats["good"]
 
 
+def label_stats() -> list:
+    """Aggregate metrics of a decoded-label table: counts of decodable and undecodable labels."""
+    return [F.count_if(F.col("decodable")).alias("good"), F.count_if(~F.col("decodable")).alias("bad")]
+
+
 def decode_groups(groups: DataFrame, grammar: LabelGrammar = DEFAULT_GRAMMAR, fields: LookupFields = DEFAULT_FIELDS,
                   fail: bool = True, extra: Sequence[str] = ()) -> DataFrame:
     """Attach decoded labels to written label groups, renaming the region column.
@@ -111,9 +116,9 @@ def decode_groups(groups: DataFrame, grammar: LabelGrammar = DEFAULT_GRAMMAR, fi
     any undecodable label (null included) stops the job before anything else runs,
     otherwise groups with such labels are dropped.
     """
-    labels = materialize(decoded_labels(groups, grammar), "decoded-labels")
+    labels, stats = materialize_observed(decoded_labels(groups, grammar), "decoded-labels", *label_stats())
     good = labels.where(F.col("decodable"))
-    if check_labels(labels, fail) <= S.BROADCAST_ROW_LIMIT:
+    if check_labels(labels, stats, fail) <= S.BROADCAST_ROW_LIMIT:
         good = F.broadcast(good)
     joined = groups.join(good, on=S.ALLOC_LABEL, how="inner")
     return joined.select(
@@ -237,7 +242,7 @@ def matrix_from_rows(rows: DataFrame, years: Sequence[int], drop_absent_years: b
     # One pass builds every listed year plus a per-year row count; the small result is
     # written once, and the year columns without rows are dropped from it.
     counts = [F.count(F.when(F.col(S.ALLOC_YEAR) == y, 1)).alias(f"_n{y}") for y in years]
-    full = materialize(pivot_years(rows, keys, years, prefix=prefix, extra_aggs=counts), "matrix")
-    seen = full.agg(*[F.max(f"_n{y}").alias(f"_n{y}") for y in years]).first()
-    present = [y for y in years if seen[f"_n{y}"]]
+    seen = [F.max(f"_n{y}").alias(f"_n{y}") for y in years]
+    full, stats = materialize_observed(pivot_years(rows, keys, years, prefix=prefix, extra_aggs=counts), "matrix", *seen)
+    present = [y for y in years if stats[f"_n{y}"]]
     return full.select(*[quote(k) for k in keys], *[S.year_column(y, prefix) for y in present])

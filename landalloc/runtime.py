@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from landalloc.settings import BROADCAST_ROW_LIMIT
@@ -52,6 +52,18 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def materialize_observed(df: DataFrame, name: str, *metrics) -> tuple[DataFrame, dict]:
+    """:func:`materialize` that also returns aggregate ``metrics`` gathered by the same write.
+
+    The metrics (named aggregate columns) are computed by the write job itself through
+    Spark's ``Observation``, so no extra pass over the data is needed.
+    """
+    observation = Observation(f"{name}-{uuid.uuid4().hex}")
+    path = work_path(df.sparkSession, name)
+    df.observe(observation, *metrics).write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path), observation.get
+
+
 def broadcast_if_bounded(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
 

@@ -24,6 +24,7 @@ from landalloc.operators.allocation import (
     LookupFields,
     check_labels,
     check_years,
+    label_stats,
     decode_groups,
     decoded_labels,
     label_groups,
@@ -68,7 +69,8 @@ def checked_upsert_writer(table_path: str):
     def write_and_check(batch: DataFrame, batch_id: int) -> None:
         write(batch, batch_id)
         written = batch.sparkSession.read.parquet(f"{table_path}/{BATCH_ID}={batch_id}")
-        check_labels(decoded_labels(written), fail=True)
+        labels = decoded_labels(written)
+        check_labels(labels, labels.agg(*label_stats()).first().asDict(), fail=True)
 
     return write_and_check
 
