@@ -26,7 +26,7 @@ from landalloc.operators.allocation import (
 )
 from landalloc.operators.lookups import attach_id, id_table
 from landalloc.operators.shares import sum_observed
-from landalloc.runtime import broadcast_if_bounded, materialize
+from landalloc.runtime import materialize_for_broadcast
 from landalloc.sources.tables import quote
 
 
@@ -188,12 +188,12 @@ def unobserved_subregions(projected: DataFrame, observed: DataFrame, target: str
     join's build side is bounded by the number of subregions and broadcast after a
     size check.
     """
-    seen = broadcast_if_bounded(materialize(
+    seen = materialize_for_broadcast(
         observed.where(F.col(S.REGION_ID).isNotNull() & F.col(quote(metric)).isNotNull())
         .select(F.col(S.REGION_ID).alias("_r"), F.col(quote(metric)).alias("_m"))
         .distinct(),
         "observed-subregions",
-    ))
+    )
     rows = target_rows(projected, target)
     cond = (F.col(S.REGION_ID) == F.col("_r")) & (F.col(S.METRIC_ID) == F.col("_m"))
     unseen = rows.join(seen, cond, "left_anti")
@@ -210,10 +210,10 @@ def zero_total_subregions(projected: DataFrame, totals: DataFrame, target: str,
     ``totals`` is :func:`landalloc.operators.shares.share_totals`; the split would give
     their target rows zero area in every year.
     """
-    zero = broadcast_if_bounded(materialize(
+    zero = materialize_for_broadcast(
         totals.where(F.col("total") == 0).select(F.col(S.REGION_ID).alias("_r"), F.col(quote(metric)).alias("_m")),
         "zero-total-subregions",
-    ))
+    )
     rows = target_rows(projected, target)
     hit = rows.join(zero, (F.col(S.REGION_ID) == F.col("_r")) & (F.col(S.METRIC_ID) == F.col("_m")), "inner")
     return hit.groupBy(F.col("_r").alias(S.REGION_ID), F.col("_m").alias(metric)).agg(

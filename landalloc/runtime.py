@@ -1,4 +1,4 @@
-"""Session-level helpers: the shared work folder, materialised tables and bounded broadcasts."""
+"""Session-level helpers: the shared work folder, written intermediates and bounded broadcasts."""
 
 from __future__ import annotations
 
@@ -64,11 +64,10 @@ def materialize_observed(df: DataFrame, name: str, *metrics) -> tuple[DataFrame,
     return df.sparkSession.read.parquet(path), observation.get
 
 
-def broadcast_if_bounded(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
+def materialize_for_broadcast(df: DataFrame, name: str, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Write ``df`` once and read it back, marked for broadcast when it has at most ``max_rows`` rows.
 
-    Larger inputs are returned unmarked, so the planner falls back to a shuffled join
-    (and adaptive execution may still pick a broadcast from runtime sizes). Call it
-    only on frames that are cheap to count: lookups or materialised tables.
+    The row count comes from the write itself, so the size check costs no extra job.
     """
-    return F.broadcast(df) if df.count() <= max_rows else df
+    table, stats = materialize_observed(df, name, F.count(F.lit(1)).alias("rows"))
+    return F.broadcast(table) if stats["rows"] <= max_rows else table
