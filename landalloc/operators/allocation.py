@@ -215,6 +215,7 @@ def allocation_matrix(
     grammar: LabelGrammar = DEFAULT_GRAMMAR,
     fields: LookupFields = DEFAULT_FIELDS,
     prefix: str = S.YEAR_PREFIX,
+    write_result: bool = True,
 ) -> DataFrame:
     """The wide allocation matrix: one row per (region, basin, class), one column per year.
 
@@ -222,25 +223,33 @@ def allocation_matrix(
     keeps the scenario as the first key. With ``drop_absent_years`` (the default) a year
     gets a column only when some surviving row has it: the matrix is built for every
     listed year with per-year row counts, written once, and the empty years dropped.
-    Without it every listed year gets a column. ``order``
-    sorts rows by the keys.
+    Without it every listed year gets a column. ``write_result=False`` keeps the matrix
+    a lazy plan (see :func:`matrix_from_rows`). ``order`` sorts rows by the keys.
     """
     ys = check_years(years)
     extra = [S.ALLOC_SCENARIO] if by_scenario else []
     rows = surviving_rows(alloc, regions, basins, ys, grammar, fields, extra=extra)
-    matrix = matrix_from_rows(rows, ys, drop_absent_years, by_scenario, fields, prefix)
+    matrix = matrix_from_rows(rows, ys, drop_absent_years, by_scenario, fields, prefix, write_result)
     keys = matrix_keys(fields, by_scenario)
     return matrix.orderBy(*[quote(k) for k in keys]) if order else matrix
 
 
 def matrix_from_rows(rows: DataFrame, years: Sequence[int], drop_absent_years: bool = True, by_scenario: bool = False,
-                     fields: LookupFields = DEFAULT_FIELDS, prefix: str = S.YEAR_PREFIX) -> DataFrame:
-    """Pivot surviving rows into the matrix (see :func:`allocation_matrix`)."""
+                     fields: LookupFields = DEFAULT_FIELDS, prefix: str = S.YEAR_PREFIX,
+                     write_result: bool = True) -> DataFrame:
+    """Pivot surviving rows into the matrix (see :func:`allocation_matrix`).
+
+    To drop years without rows, the matrix is either built for every listed year with
+    per-year row counts and written once (``write_result``), or the present years are
+    found first with a small job over ``rows`` and the matrix stays a lazy plan that a
+    following step (such as the split) consumes without any file in between.
+    """
     keys = matrix_keys(fields, by_scenario)
     if not drop_absent_years:
         return pivot_years(rows, keys, years, prefix=prefix)
-    # One pass builds every listed year plus a per-year row count; the small result is
-    # written once, and the year columns without rows are dropped from it.
+    if not write_result:
+        present = sorted(r[0] for r in rows.select(S.ALLOC_YEAR).distinct().collect())
+        return pivot_years(rows, keys, present, prefix=prefix)
     counts = [F.count(F.when(F.col(S.ALLOC_YEAR) == y, 1)).alias(f"_n{y}") for y in years]
     seen = [F.max(f"_n{y}").alias(f"_n{y}") for y in years]
     full, stats = materialize_observed(pivot_years(rows, keys, years, prefix=prefix, extra_aggs=counts), "matrix", *seen)

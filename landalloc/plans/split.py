@@ -130,7 +130,7 @@ def matrix_then_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     path = output_path(spark, data_dir, "matrix_then_split_csv")
     check_output_path(path)
-    matrix = run_allocation_matrix(spark, data_dir)
+    matrix = run_allocation_matrix(spark, data_dir, write_result=False)
     cover = observed(spark, data_dir, TARGET_SPLIT, S.BASIN_ID_FIELD)
     out = split(matrix, cover, TARGET_CLASS, TARGET_SPLIT, matrix_years(matrix))
     write_csv(out, path, single_file=True)
@@ -138,10 +138,13 @@ def matrix_then_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def matrix_then_split_by_scenario(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per run: the matrix and its rock/ice/desert split, written partitioned by run."""
+    """Per run: the matrix and its rock/ice/desert split, written partitioned by run.
+
+    As in :func:`matrix_then_split`, the matrix goes to the split as a plan, not a file.
+    """
     path = output_path(spark, data_dir, "matrix_then_split_by_scenario")
     check_output_path(path)
-    matrix = run_allocation_matrix(spark, data_dir, by_scenario=True)
+    matrix = run_allocation_matrix(spark, data_dir, by_scenario=True, write_result=False)
     cover = observed(spark, data_dir, TARGET_SPLIT, S.BASIN_ID_FIELD)
     out = split(matrix, cover, TARGET_CLASS, TARGET_SPLIT, matrix_years(matrix))
     write_csv(out, path, partition_by=[S.ALLOC_SCENARIO])

@@ -61,3 +61,17 @@ def test_matrix_independent_of_shuffle_partitions(spark, data_root):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
     assert base == again
+
+
+def test_matrix_feeds_split_without_a_matrix_file(spark, data_root):
+    from landalloc.operators.split import split_landclass
+    from landalloc.plans.inputs import observed as read_cover
+    from landalloc.plans.matrix import matrix_years, run_allocation_matrix
+
+    data_dir = os.path.join(data_root, "sf0.001")
+    m = run_allocation_matrix(spark, data_dir, write_result=False)
+    out = split_landclass(m, read_cover(spark, data_dir, ["snow", "sparse"], "basin_id"), "RockIceDesert",
+                          ["snow", "sparse"], matrix_years(m))
+    text = plan_text(out)
+    assert "landalloc/matrix-" not in text
+    assert "landalloc/label-groups-" in text
