@@ -12,6 +12,10 @@ from landalloc.settings import BROADCAST_ROW_LIMIT
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
+# Folders this process wrote below the shared folder, so that they (and only they) can
+# be removed once the results that read them have been used.
+_WRITTEN: list[str] = []
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
@@ -49,6 +53,7 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     """
     path = work_path(df.sparkSession, name)
     df.write.mode("overwrite").parquet(path)
+    _WRITTEN.append(path)
     return df.sparkSession.read.parquet(path)
 
 
@@ -61,6 +66,7 @@ def materialize_observed(df: DataFrame, name: str, *metrics) -> tuple[DataFrame,
     observation = Observation(f"{name}-{uuid.uuid4().hex}")
     path = work_path(df.sparkSession, name)
     df.observe(observation, *metrics).write.mode("overwrite").parquet(path)
+    _WRITTEN.append(path)
     return df.sparkSession.read.parquet(path), observation.get
 
 
@@ -71,3 +77,24 @@ def materialize_for_broadcast(df: DataFrame, name: str, max_rows: int = BROADCAS
     """
     table, stats = materialize_observed(df, name, F.count(F.lit(1)).alias("rows"))
     return F.broadcast(table) if stats["rows"] <= max_rows else table
+
+
+def written_tables() -> list[str]:
+    """Folders written by this process's jobs below the shared folder, oldest first."""
+    return list(_WRITTEN)
+
+
+def remove_written(spark: SparkSession) -> int:
+    """Delete the intermediate folders this process wrote; return how many were removed.
+
+    Call it after the results that read them have been collected or written: frames
+    returned earlier read these folders lazily. Nothing else is touched.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    removed = 0
+    while _WRITTEN:
+        path = jvm.org.apache.hadoop.fs.Path(_WRITTEN.pop())
+        if path.getFileSystem(conf).delete(path, True):
+            removed += 1
+    return removed

@@ -23,3 +23,19 @@ def test_positions_match_a_plain_sort(spark):
 def test_positions_of_empty_frame(spark):
     df = spark.createDataFrame([], "k string")
     assert with_position(df, ["k"]).count() == 0
+
+
+def test_remove_written_deletes_only_own_folders(spark, scratch):
+    import os
+
+    from landalloc.runtime import materialize, remove_written, written_tables
+
+    keep = os.path.join(scratch, "keep.txt")
+    open(keep, "w").write("not ours")
+    table = materialize(spark.range(5), "cleanup-check")
+    assert table.count() == 5
+    paths = [p for p in written_tables() if "cleanup-check" in p]
+    assert len(paths) == 1
+    remove_written(spark)
+    assert not os.path.exists(paths[0].replace("file:", ""))
+    assert os.path.exists(keep) and written_tables() == []
