@@ -1,0 +1 @@
+"""Column expressions: label decoding, NaN-aware sums and safe shares."""

@@ -1,0 +1 @@
+"""Structured Streaming versions of the matrix, the shares and the split."""
