@@ -52,3 +52,18 @@ def test_lookup_csv_without_line_column_uses_file_order(spark, scratch):
 
     got = {r[0]: r[1] for r in latest_by_name(lookup, "gcam_region_name", "gcam_region_id").collect()}
     assert got == {"USA": 1, "Canada": 8}
+
+
+def test_partitioned_output_has_one_folder_per_run(spark, scratch):
+    import os
+
+    from landalloc.operators.allocation import allocation_matrix
+
+    rows = fx.ALLOCATION_ROWS + [("km2", None, "USA", "Corn_NelsonR_IRR_hi", 2010, 2.0)]
+    m = allocation_matrix(fx.allocation(spark, rows), fx.regions(spark), fx.basins(spark), years=[2010, 2015],
+                          by_scenario=True)
+    path = write_csv(m, f"{scratch}/by_run", partition_by=["scenario"])
+    folders = sorted(d for d in os.listdir(path) if d.startswith("scenario="))
+    assert folders == ["scenario=__HIVE_DEFAULT_PARTITION__", "scenario=alt", "scenario=ref"]
+    back = read_csv_back(spark, path, {f.name: f.dataType for f in m.schema.fields}).toPandas()
+    assert_same_rows(back, m.toPandas())
