@@ -78,3 +78,25 @@ def test_bad_label_stops_the_stream(spark, scratch):
     except Exception as err:
         raised = "cannot decode" in str(err)
     assert raised
+
+
+def test_split_stream_stopped_mid_run_resumes_exactly_once(spark, scratch):
+    import time
+
+    prj = fx.projected(spark)
+    rows = prj.collect()
+    src = f"{scratch}/in"
+    _write_parts(spark, prj, src, 0, [rows[i:i + 2] for i in range(0, len(rows), 2)])
+    obs = fx.observed(spark)
+    args = dict(output_path=f"{scratch}/out", checkpoint_path=f"{scratch}/ckpt", years=[2010, 2015])
+    q = jobs.start_split_stream(spark, f"{src}/*", prj.schema, obs, "RockIceDesert", ["snow", "sparse"],
+                                available_now=False, processing_time="1 second", max_files_per_trigger=1, **args)
+    deadline = time.time() + 120
+    while (q.lastProgress is None or q.lastProgress["numInputRows"] == 0) and time.time() < deadline:
+        time.sleep(0.5)
+    q.stop()
+    jobs.start_split_stream(spark, f"{src}/*", prj.schema, obs, "RockIceDesert", ["snow", "sparse"], **args
+                            ).awaitTermination()
+    got = spark.read.parquet(f"{scratch}/out").toPandas()
+    expected = split_landclass(prj, obs, "RockIceDesert", ["snow", "sparse"], [2010, 2015]).toPandas()
+    assert_same_rows(got[list(expected.columns)], expected)
