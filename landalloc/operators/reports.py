@@ -296,3 +296,17 @@ def run_spread(rows: DataFrame, fields: LookupFields = DEFAULT_FIELDS) -> DataFr
         F.min("area").alias("min_area"),
         F.max("area").alias("max_area"),
     ).withColumn("spread", F.col("max_area") - F.col("min_area"))
+
+
+def target_near_misses(projected: DataFrame, target: str, year_col: str = "y2010") -> DataFrame:
+    """Rows whose class equals ``target`` only after trimming spaces and ignoring case.
+
+    The split matches the target exactly, so these rows pass through unsplit. One row
+    per (scenario, class) with the row count and the summed area in ``year_col``.
+    """
+    folded = F.lower(F.trim(F.col(S.LANDCLASS)))
+    misses = projected.where((folded == target.strip().lower()) & (F.col(S.LANDCLASS) != F.lit(target)))
+    return misses.groupBy(S.ALLOC_SCENARIO, S.LANDCLASS).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.coalesce(F.sum(quote(year_col)), F.lit(0.0)).alias(f"area_{year_col.lstrip(S.YEAR_PREFIX)}"),
+    )

@@ -112,6 +112,11 @@ def split_area_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.split_area_audit(prj, out, TARGET_CLASS, TARGET_SPLIT, year_cols)
 
 
+def split_target_near_misses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Projected rows the split skips because their class is only a case or spacing variant of RockIceDesert."""
+    return reports.target_near_misses(projected(spark, data_dir), TARGET_CLASS)
+
+
 def _schema_of(df: DataFrame) -> dict[str, T.DataType]:
     return {f.name: f.dataType for f in df.schema.fields}
 
@@ -216,3 +221,9 @@ SELECT region_id, metric_id, year, count(*) AS target_rows, sum(before) AS befor
        CASE WHEN bool_or(observed) AND count(after) > 0 THEN sum(after) END AS after,
        sum(before) - CASE WHEN bool_or(observed) AND count(after) > 0 THEN sum(after) END AS lost
 FROM long GROUP BY region_id, metric_id, year"""
+
+SPLIT_TARGET_NEAR_MISSES_SQL = """
+SELECT scenario, landclass, count(*) AS rows, coalesce(sum(y2010), 0.0) AS area_2010
+FROM projected_land
+WHERE lower(trim(landclass)) = 'rockicedesert' AND landclass <> 'RockIceDesert'
+GROUP BY scenario, landclass"""
