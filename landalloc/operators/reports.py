@@ -232,31 +232,37 @@ def sum_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.groupBy(*[quote(k) for k in keys]).agg(area_sum(F.col(S.ALLOC_VALUE)).alias("area"))
 
 
-def split_area_audit(projected: DataFrame, split: DataFrame, target: str, classes: Sequence[str],
-                     year_cols: Sequence[str]) -> DataFrame:
+def split_area_audit(projected: DataFrame, shares: DataFrame, target: str, classes: Sequence[str],
+                     year_cols: Sequence[str], metric: str = S.BASIN_ID_FIELD) -> DataFrame:
     """Per subregion and listed year: target area before the split and finer-class area after.
 
-    ``split`` is the split of ``projected`` with its ``_block`` column kept, so the new
-    rows are told apart from finer-class rows that were already in the matrix.
-    ``lost`` is before minus after: zero where shares add to one, the whole area where
-    the observed total is zero, and null where the subregion was never observed.
+    ``shares`` is a prepared share table (see :func:`landalloc.operators.split.prepare_shares`).
+    Each target row's area after the split is the sum of its year value times each
+    class's share, so the audit is one join to the (broadcast) shares and one
+    aggregation, without building the split. ``lost`` is before minus after: zero where
+    shares add to one, the whole area where the observed total is zero, and null where
+    the subregion was never observed.
     """
-    n = len(classes)
     keys = [S.REGION_ID, S.METRIC_ID]
-
-    def long(df: DataFrame, value_name: str) -> DataFrame:
-        pairs = F.array(*[F.struct(F.lit(int(c[len(S.YEAR_PREFIX):])).alias(S.ALLOC_YEAR),
-                                   F.col(quote(c)).alias("_v")) for c in year_cols])
-        return (df.select(*keys, F.inline(pairs))
-                .groupBy(*keys, S.ALLOC_YEAR)
-                .agg(F.sum("_v").alias(value_name), F.count(F.lit(1)).alias("_n"), F.count("_v").alias("_nn")))
-
-    before = long(target_rows(projected, target), "before").withColumnRenamed("_n", "target_rows").drop("_nn")
-    after = long(split.where(F.col("_block") < n), "after")
-    after = after.select(*keys, S.ALLOC_YEAR, F.when(F.col("_nn") > 0, F.col("after")).alias("after"))
-    joined = before.join(after, [*keys, S.ALLOC_YEAR], "left")
-    return joined.select(*keys, S.ALLOC_YEAR, "target_rows", "before", "after",
-                         (F.col("before") - F.col("after")).alias("lost"))
+    renamed = shares.select(
+        F.col(S.REGION_ID).alias("_share_region"), F.col(quote(metric)).alias("_share_metric"),
+        *[F.col(quote("frac_" + c)).alias(f"_share_{i}") for i, c in enumerate(classes)],
+    )
+    cond = (F.col(S.REGION_ID) == F.col("_share_region")) & (F.col(S.METRIC_ID) == F.col("_share_metric"))
+    joined = target_rows(projected, target).join(renamed, cond, "left")
+    pairs = F.array(*[
+        F.struct(
+            F.lit(int(c[len(S.YEAR_PREFIX):])).alias(S.ALLOC_YEAR),
+            F.col(quote(c)).alias("_before"),
+            add_all([F.col(quote(c)) * F.col(f"_share_{i}") for i in range(len(classes))]).alias("_after"),
+        )
+        for c in year_cols
+    ])
+    per_year = joined.select(*keys, F.inline(pairs)).groupBy(*keys, S.ALLOC_YEAR).agg(
+        F.count(F.lit(1)).alias("target_rows"), F.sum("_before").alias("before"), F.sum("_after").alias("after"),
+    )
+    return per_year.select(*keys, S.ALLOC_YEAR, "target_rows", "before", "after",
+                           (F.col("before") - F.col("after")).alias("lost"))
 
 
 def dominant_class(totals: DataFrame, classes: Sequence[str], metric: str = S.BASIN_ID_FIELD,

@@ -12,7 +12,7 @@ from landalloc import settings as S
 from landalloc.operators import reports
 from landalloc.operators.ordering import with_position
 from landalloc.operators.shares import share_totals
-from landalloc.operators.split import BLOCK, attach_shares, check_split_inputs, split_landclass as split
+from landalloc.operators.split import BLOCK, attach_shares, check_split_inputs, prepare_shares, split_landclass as split
 from landalloc.plans.inputs import (
     PROJECTED_LAND,
     SECOND_SPLIT,
@@ -105,11 +105,9 @@ def zero_total_subregions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_area_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rock/ice/desert area per subregion and year before the split against snow plus sparse after it."""
-    prj = projected(spark, data_dir)
-    out = split(prj, observed(spark, data_dir, TARGET_SPLIT, S.BASIN_ID_FIELD), TARGET_CLASS, TARGET_SPLIT,
-                keep_block=True)
+    shares = prepare_shares(observed(spark, data_dir, TARGET_SPLIT, S.BASIN_ID_FIELD), TARGET_SPLIT)
     year_cols = [S.year_column(y) for y in S.DEFAULT_YEARS]
-    return reports.split_area_audit(prj, out, TARGET_CLASS, TARGET_SPLIT, year_cols)
+    return reports.split_area_audit(projected(spark, data_dir), shares, TARGET_CLASS, TARGET_SPLIT, year_cols)
 
 
 def split_target_near_misses(spark: SparkSession, data_dir: str) -> DataFrame:
