@@ -20,7 +20,7 @@ from landalloc import settings as S
 from landalloc.functions.labels import DEFAULT_GRAMMAR, LabelGrammar, decode
 from landalloc.functions.measures import area_sum, conditional_area_sum, nan_to_null
 from landalloc.operators.lookups import attach_id, id_table
-from landalloc.runtime import materialize, materialize_observed
+from landalloc.runtime import materialize_observed
 from landalloc.sources.tables import quote
 
 
@@ -89,37 +89,46 @@ def decoded_labels(groups: DataFrame, grammar: LabelGrammar = DEFAULT_GRAMMAR) -
     )
 
 
-def check_labels(labels: DataFrame, stats: dict, fail: bool = True, sample: int = 5) -> int:
-    """Return the number of decodable labels; with ``fail``, raise ``ValueError`` naming
-    up to ``sample`` labels that cannot be decoded. ``stats`` are the ``good`` and ``bad``
-    counts gathered while ``labels`` was written (see :func:`label_stats`)."""
-    if fail and stats["bad"]:
-        bad = [r[0] for r in labels.where(~F.col("decodable")).select(S.ALLOC_LABEL).limit(sample).collect()]
-        shown = ", ".join("<null>" if b is None else repr(b) for b in bad)
-        raise ValueError(f"cannot decode land-allocation label(s) in listed years: {shown}")
-    return stats["good"]
+def group_metrics(grammar: LabelGrammar = DEFAULT_GRAMMAR) -> list:
+    """Metrics gathered while label groups are written: group count and undecodable groups."""
+    d = decode(F.col(S.ALLOC_LABEL), grammar)
+    return [F.count(F.lit(1)).alias("groups"), F.count_if(~d.decodable).alias("bad")]
+
 
+def write_groups(groups: DataFrame, name: str = "label-groups",
+                 grammar: LabelGrammar = DEFAULT_GRAMMAR) -> tuple[DataFrame, dict]:
+    """Write label groups once to the shared folder; return the table and its :func:`group_metrics`."""
+    return materialize_observed(groups, name, *group_metrics(grammar))
 
-def label_stats() -> list:
-    """Aggregate metrics of a decoded-label table: counts of decodable and undecodable labels."""
-    return [F.count_if(F.col("decodable")).alias("good"), F.count_if(~F.col("decodable")).alias("bad")]
 
+def raise_for_bad_labels(labels: DataFrame, sample: int = 5) -> None:
+    """Raise ``ValueError`` naming up to ``sample`` labels that cannot be decoded."""
+    bad = [r[0] for r in labels.where(~F.col("decodable")).select(S.ALLOC_LABEL).limit(sample).collect()]
+    shown = ", ".join("<null>" if b is None else repr(b) for b in bad)
+    raise ValueError(f"cannot decode land-allocation label(s) in listed years: {shown}")
 
-def decode_groups(groups: DataFrame, grammar: LabelGrammar = DEFAULT_GRAMMAR, fields: LookupFields = DEFAULT_FIELDS,
-                  fail: bool = True, extra: Sequence[str] = ()) -> DataFrame:
+
+def decode_groups(groups: DataFrame, stats: dict, grammar: LabelGrammar = DEFAULT_GRAMMAR,
+                  fields: LookupFields = DEFAULT_FIELDS, fail: bool = True, extra: Sequence[str] = ()) -> DataFrame:
     """Attach decoded labels to written label groups, renaming the region column.
 
     Output: ``extra`` columns, region name, basin name, base class, use suffix, final
-    class, year, value (group sum) and row count.
-
-    The distinct decoded labels are written once to the shared folder; with ``fail``
-    any undecodable label (null included) stops the job before anything else runs,
-    otherwise groups with such labels are dropped.
+    class, year, value (group sum) and row count. ``stats`` are the groups' write
+    metrics (:func:`write_groups`): with ``fail`` any undecodable label (null included)
+    stops the job before anything else runs, otherwise such groups are dropped. The
+    distinct labels are decoded once each and broadcast: there are never more of them
+    than groups, and when the groups exceed the broadcast bound the labels are written
+    and counted on their own.
     """
-    labels, stats = materialize_observed(decoded_labels(groups, grammar), "decoded-labels", *label_stats())
+    labels = decoded_labels(groups, grammar)
+    if fail and stats["bad"]:
+        raise_for_bad_labels(labels)
     good = labels.where(F.col("decodable"))
-    if check_labels(labels, stats, fail) <= S.BROADCAST_ROW_LIMIT:
+    if stats["groups"] <= S.BROADCAST_ROW_LIMIT:
         good = F.broadcast(good)
+    else:
+        table, label_count = materialize_observed(good, "decoded-labels", F.count(F.lit(1)).alias("rows"))
+        good = F.broadcast(table) if label_count["rows"] <= S.BROADCAST_ROW_LIMIT else table
     joined = groups.join(good, on=S.ALLOC_LABEL, how="inner")
     return joined.select(
         *[F.col(quote(c)) for c in extra],
@@ -132,8 +141,8 @@ def decode_groups(groups: DataFrame, grammar: LabelGrammar = DEFAULT_GRAMMAR, fi
 def decoded_groups(alloc: DataFrame, years: Iterable[int], grammar: LabelGrammar = DEFAULT_GRAMMAR,
                    fields: LookupFields = DEFAULT_FIELDS, fail: bool = True, extra: Sequence[str] = ()) -> DataFrame:
     """Listed-year label groups of ``alloc``, written once, with decoded labels (:func:`decode_groups`)."""
-    groups = materialize(label_groups(alloc, years, extra), "label-groups")
-    return decode_groups(groups, grammar, fields, fail, extra)
+    groups, stats = write_groups(label_groups(alloc, years, extra), grammar=grammar)
+    return decode_groups(groups, stats, grammar, fields, fail, extra)
 
 
 def rows_with_ids(rows: DataFrame, regions: DataFrame, basins: DataFrame, fields: LookupFields = DEFAULT_FIELDS,

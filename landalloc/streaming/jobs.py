@@ -22,16 +22,16 @@ from landalloc.operators.allocation import (
     DEFAULT_FIELDS,
     ROW_COUNT,
     LookupFields,
-    check_labels,
     check_years,
-    label_stats,
     decode_groups,
     decoded_labels,
+    group_metrics,
     label_groups,
     matrix_from_rows,
+    raise_for_bad_labels,
     rows_with_ids,
+    write_groups,
 )
-from landalloc.runtime import materialize
 from landalloc.operators.shares import check_classes
 from landalloc.operators.split import apply_shares, check_split_inputs, prepare_shares
 from landalloc.sources.tables import allocation_schema, quote
@@ -69,8 +69,8 @@ def checked_upsert_writer(table_path: str):
     def write_and_check(batch: DataFrame, batch_id: int) -> None:
         write(batch, batch_id)
         written = batch.sparkSession.read.parquet(f"{table_path}/{BATCH_ID}={batch_id}")
-        labels = decoded_labels(written)
-        check_labels(labels, labels.agg(*label_stats()).first().asDict(), fail=True)
+        if written.agg(*group_metrics()).first()["bad"]:
+            raise_for_bad_labels(decoded_labels(written))
 
     return write_and_check
 
@@ -100,8 +100,8 @@ def current_allocation_matrix(spark: SparkSession, table_path: str, regions: Dat
     """The matrix as of the latest processed batch, built from the streamed label groups."""
     ys = check_years(years)
     keys = [S.ALLOC_REGION, S.ALLOC_LABEL, S.ALLOC_YEAR]
-    groups = materialize(read_current(spark, table_path, keys, group_schema()), "stream-label-groups")
-    rows = rows_with_ids(decode_groups(groups, fields=fields), regions, basins, fields)
+    groups, stats = write_groups(read_current(spark, table_path, keys, group_schema()), "stream-label-groups")
+    rows = rows_with_ids(decode_groups(groups, stats, fields=fields), regions, basins, fields)
     return matrix_from_rows(rows, ys, drop_absent_years, fields=fields)
 
 
