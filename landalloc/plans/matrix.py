@@ -61,9 +61,8 @@ def allocation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def allocation_matrix_by_scenario(spark: SparkSession, data_dir: str) -> DataFrame:
     """The matrix built separately for every model run, written as one CSV folder per run."""
     matrix = run_allocation_matrix(spark, data_dir, by_scenario=True)
-    path = output_path(spark, data_dir, "allocation_matrix_by_scenario")
-    write_csv(matrix, path, partition_by=[S.ALLOC_SCENARIO])
-    return read_csv_back(spark, path, matrix_schema(matrix_years(matrix), by_scenario=True), "matrix by scenario")
+    write_csv(matrix, output_path(spark, data_dir, "allocation_matrix_by_scenario"), partition_by=[S.ALLOC_SCENARIO])
+    return matrix
 
 
 def allocation_matrix_all_listed_years(spark: SparkSession, data_dir: str) -> DataFrame:
