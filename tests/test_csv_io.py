@@ -67,3 +67,17 @@ def test_partitioned_output_has_one_folder_per_run(spark, scratch):
     assert folders == ["scenario=__HIVE_DEFAULT_PARTITION__", "scenario=alt", "scenario=ref"]
     back = read_csv_back(spark, path, {f.name: f.dataType for f in m.schema.fields}).toPandas()
     assert_same_rows(back, m.toPandas())
+
+
+def test_command_line_runs_a_job(spark, data_root, scratch):
+    import os
+
+    from landalloc.__main__ import jobs, main
+
+    assert "allocation_matrix" in jobs() and "run_allocation_matrix" not in jobs()
+    out = f"{scratch}/cli"
+    assert main(["observed_shares_basin", os.path.join(data_root, "sf0.001"), out, "--single-file"]) == 0
+    from pyspark.sql import types as T
+
+    back = read_csv_back(spark, out, {"region_id": T.LongType(), "basin_id": T.LongType(), "frac_snow": T.DoubleType()})
+    assert back.count() > 0
