@@ -22,13 +22,13 @@ from landalloc.plans.inputs import (
     table_path,
 )
 from landalloc.runtime import work_path
+from landalloc.streaming import jobs
 
 
 def stream_source(data_dir: str, table: str) -> str:
-    """The files of ``table`` as a stream source: a folder of appended files, or a glob
-    matching the table's file(s) when the table is stored as one file."""
-    return table_path(data_dir, table).replace(".parquet", "*.parquet")
-from landalloc.streaming import jobs
+    """The files of ``table`` as a stream source: a glob over ``<table>*.parquet`` in the
+    data folder, so appended files (and a table stored as one file) are all picked up."""
+    return f"{data_dir.rstrip('/')}/{table}*.parquet"
 
 
 def allocation_matrix_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +45,8 @@ def observed_shares_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Snow and sparse shares per region and basin kept current by a stream over cover tiles."""
     schema = spark.read.parquet(table_path(data_dir, OBSERVED_COVER)).schema
     run = work_path(spark, "streams/observed-shares")
-    query = jobs.start_shares_stream(spark, stream_source(data_dir, OBSERVED_COVER), schema, TARGET_SPLIT, f"{run}/table", f"{run}/checkpoint")
+    query = jobs.start_shares_stream(spark, stream_source(data_dir, OBSERVED_COVER), schema, TARGET_SPLIT,
+                                     f"{run}/table", f"{run}/checkpoint")
     query.awaitTermination()
     return jobs.current_shares(spark, f"{run}/table", TARGET_SPLIT)
 
@@ -55,7 +56,7 @@ def split_landclass_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     schema = spark.read.parquet(table_path(data_dir, PROJECTED_LAND)).schema
     run = work_path(spark, "streams/split-landclass")
     cover = observed(spark, data_dir, TARGET_SPLIT, S.BASIN_ID_FIELD)
-    query = jobs.start_split_stream(spark, stream_source(data_dir, PROJECTED_LAND), schema, cover, TARGET_CLASS, TARGET_SPLIT,
-                                    f"{run}/table", f"{run}/checkpoint")
+    query = jobs.start_split_stream(spark, stream_source(data_dir, PROJECTED_LAND), schema, cover, TARGET_CLASS,
+                                    TARGET_SPLIT, f"{run}/table", f"{run}/checkpoint")
     query.awaitTermination()
     return spark.read.parquet(f"{run}/table")
