@@ -81,3 +81,15 @@ def test_command_line_runs_a_job(spark, data_root, scratch):
 
     back = read_csv_back(spark, out, {"region_id": T.LongType(), "basin_id": T.LongType(), "frac_snow": T.DoubleType()})
     assert back.count() > 0
+
+
+def test_matrix_through_csv_then_split_equals_direct_split(spark, scratch):
+    from landalloc.operators.allocation import allocation_matrix
+
+    m = allocation_matrix(fx.allocation(spark), fx.regions(spark), fx.basins(spark), years=[2010, 2015])
+    direct = split_landclass(m, fx.observed(spark), "RockIceDesert", ["snow", "sparse"], [2010, 2015]).toPandas()
+    path = write_csv(m, f"{scratch}/matrix", single_file=True)
+    via_file = read_projected(spark, path, fmt="csv")
+    assert via_file.columns == m.columns
+    split_back = split_landclass(via_file, fx.observed(spark), "RockIceDesert", ["snow", "sparse"], [2010, 2015])
+    assert_same_rows(split_back.toPandas(), direct, rel=0, abs_tol=0)
