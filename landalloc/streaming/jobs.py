@@ -35,7 +35,7 @@ from landalloc.operators.allocation import (
 from landalloc.operators.shares import check_classes
 from landalloc.operators.split import apply_shares, check_split_inputs, prepare_shares
 from landalloc.sources.tables import allocation_schema, quote
-from landalloc.streaming.upserts import BATCH_ID, read_current, upsert_writer
+from landalloc.streaming.upserts import BATCH_ID, compact, read_current, upsert_writer
 
 def _start(writer, available_now: bool, processing_time: str | None) -> StreamingQuery:
     if available_now:
@@ -105,6 +105,11 @@ def current_allocation_matrix(spark: SparkSession, table_path: str, regions: Dat
     return matrix_from_rows(rows, ys, drop_absent_years, fields=fields)
 
 
+def compact_allocation_groups(spark: SparkSession, table_path: str, through_batch: int) -> str:
+    """Fold the streamed label groups up to a committed batch into a snapshot (see ``upserts.compact``)."""
+    return compact(spark, table_path, [S.ALLOC_REGION, S.ALLOC_LABEL, S.ALLOC_YEAR], group_schema(), through_batch)
+
+
 def shares_stream(spark: SparkSession, input_path: str, schema: T.StructType, classes: Sequence[str],
                   metric: str = S.BASIN_ID_FIELD, max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming class shares per (region, metric) over observed-cover files appended to ``input_path``."""
@@ -138,6 +143,14 @@ def current_shares(spark: SparkSession, table_path: str, classes: Sequence[str],
     return read_current(spark, table_path, [S.REGION_ID, metric], schema)
 
 
+def compact_shares(spark: SparkSession, table_path: str, classes: Sequence[str], through_batch: int,
+                   metric: str = S.BASIN_ID_FIELD) -> str:
+    """Fold the streamed shares up to a committed batch into a snapshot (see ``upserts.compact``)."""
+    schema = T.StructType([T.StructField(S.REGION_ID, T.LongType()), T.StructField(metric, T.LongType())]
+                          + [T.StructField("frac_" + c, T.DoubleType()) for c in classes])
+    return compact(spark, table_path, [S.REGION_ID, metric], schema, through_batch)
+
+
 def start_split_stream(spark: SparkSession, input_path: str, schema: T.StructType, observed: DataFrame,
                        target: str, classes: Sequence[str], output_path: str, checkpoint_path: str,
                        years: Iterable[int] = S.DEFAULT_YEARS, metric: str = S.BASIN_ID_FIELD,

@@ -4,7 +4,9 @@ Each micro-batch of an update-mode aggregation carries the new totals of the key
 touched. ``foreachBatch`` writes them to ``<table>/batch_id=<n>``, replacing that
 folder if the batch is replayed after a failure, so a batch is applied exactly once.
 Reading the table keeps, per key, the row from the highest batch: the current total.
-The log grows with batches x touched keys, never with the input rows.
+The log grows with batches x touched keys, never with the input rows; :func:`compact`
+folds committed batches into a snapshot so reads stay bounded by keys plus recent
+batches.
 """
 
 from __future__ import annotations
@@ -29,17 +31,84 @@ def upsert_writer(table_path: str):
     return write
 
 
-def read_current(spark: SparkSession, table_path: str, keys: Sequence[str], schema) -> DataFrame:
-    """The latest row of every key in an upsert table (empty when nothing was written yet)."""
-    values = [f.name for f in schema.fields if f.name not in keys]
+def _base_root(table_path: str) -> str:
+    return f"{table_path.rstrip('/')}.base"
+
+
+def _latest_base(spark: SparkSession, table_path: str) -> int | None:
+    """Batch id the newest compacted snapshot covers, or None when there is none."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(_base_root(table_path))
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return None
+    done = [st.getPath().getName() for st in fs.listStatus(root)
+            if st.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))]
+    ids = [int(n.split("=", 1)[1]) for n in done if n.startswith("through=")]
+    return max(ids) if ids else None
+
+
+def _log(spark: SparkSession, table_path: str, schema) -> DataFrame | None:
+    with_batch = T.StructType(list(schema.fields) + [T.StructField(BATCH_ID, T.LongType())])
     try:
-        with_batch = T.StructType(list(schema.fields) + [T.StructField(BATCH_ID, T.LongType())])
-        log = spark.read.schema(with_batch).parquet(table_path)
+        return spark.read.schema(with_batch).parquet(table_path)
     except Exception as err:  # no batch folder yet
         if "PATH_NOT_FOUND" in str(err) or "Unable to infer schema" in str(err):
-            return spark.createDataFrame([], schema)
+            return None
         raise
-    latest = log.groupBy(*[quote(k) for k in keys]).agg(
+
+
+def _rows_since_base(spark: SparkSession, table_path: str, schema, through: int | None = None) -> DataFrame | None:
+    """Log rows newer than the newest snapshot (up to ``through`` when given), plus that snapshot."""
+    base = _latest_base(spark, table_path)
+    log = _log(spark, table_path, schema)
+    parts = []
+    if log is not None:
+        if base is not None:
+            log = log.where(F.col(BATCH_ID) > base)
+        if through is not None:
+            log = log.where(F.col(BATCH_ID) <= through)
+        parts.append(log)
+    if base is not None:
+        snapshot = spark.read.schema(schema).parquet(f"{_base_root(table_path)}/through={base}")
+        parts.append(snapshot.withColumn(BATCH_ID, F.lit(base).cast("long")))
+    if not parts:
+        return None
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def _latest_per_key(rows: DataFrame, keys: Sequence[str], schema) -> DataFrame:
+    values = [f.name for f in schema.fields if f.name not in keys]
+    latest = rows.groupBy(*[quote(k) for k in keys]).agg(
         F.max_by(F.struct(*[F.col(quote(v)) for v in values]), F.col(BATCH_ID)).alias("_latest")
     )
     return latest.select(*[quote(k) for k in keys], *[F.col("_latest." + quote(v)).alias(v) for v in values])
+
+
+def read_current(spark: SparkSession, table_path: str, keys: Sequence[str], schema) -> DataFrame:
+    """The latest row of every key in an upsert table (empty when nothing was written yet).
+
+    Reads the newest compacted snapshot, if any, and only the batches after it.
+    """
+    rows = _rows_since_base(spark, table_path, schema)
+    if rows is None:
+        return spark.createDataFrame([], schema)
+    return _latest_per_key(rows, keys, schema)
+
+
+def compact(spark: SparkSession, table_path: str, keys: Sequence[str], schema, through_batch: int) -> str:
+    """Fold every batch up to ``through_batch`` into a snapshot written beside the table.
+
+    ``through_batch`` must be a committed batch (for example ``query.lastProgress["batchId"]``
+    after the query stopped): committed batches are never rewritten. Later reads start
+    from the snapshot, so their cost is bounded by the number of keys plus the batches
+    since; the batch folders themselves are left in place.
+    """
+    rows = _rows_since_base(spark, table_path, schema, through=through_batch)
+    path = f"{_base_root(table_path)}/through={int(through_batch)}"
+    current = _latest_per_key(rows, keys, schema) if rows is not None else spark.createDataFrame([], schema)
+    current.write.mode("overwrite").parquet(path)
+    return path

@@ -28,7 +28,9 @@ def test_matrix_stream_survives_restart(spark, scratch):
     assert len(partial) > 0
     # The late rows, including a repeat of an early row, arrive after a stop.
     _write_parts(spark, alloc, src, 2, [rows[9:], rows[:1]])
-    jobs.start_allocation_matrix_stream(spark, f"{src}/*", **args).awaitTermination()
+    q = jobs.start_allocation_matrix_stream(spark, f"{src}/*", **args)
+    q.awaitTermination()
+    jobs.compact_allocation_groups(spark, f"{scratch}/table", q.lastProgress["batchId"])
     jobs.start_allocation_matrix_stream(spark, f"{src}/*", **args).awaitTermination()
     got = jobs.current_allocation_matrix(spark, f"{scratch}/table", regions, basins, [2010, 2015]).toPandas()
     expected = allocation_matrix(fx.allocation(spark, rows + rows[:1]), regions, basins, years=[2010, 2015]).toPandas()
@@ -100,3 +102,21 @@ def test_split_stream_stopped_mid_run_resumes_exactly_once(spark, scratch):
     got = spark.read.parquet(f"{scratch}/out").toPandas()
     expected = split_landclass(prj, obs, "RockIceDesert", ["snow", "sparse"], [2010, 2015]).toPandas()
     assert_same_rows(got[list(expected.columns)], expected)
+
+
+def test_compacted_upserts_read_the_same(spark, scratch):
+    from pyspark.sql import types as T
+
+    from landalloc.streaming.upserts import compact, read_current, upsert_writer
+
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.DoubleType())])
+    write = upsert_writer(f"{scratch}/t")
+    write(spark.createDataFrame([("a", 1.0), ("b", 2.0)], schema), 0)
+    write(spark.createDataFrame([("a", 3.0)], schema), 1)
+    compact(spark, f"{scratch}/t", ["k"], schema, through_batch=1)
+    write(spark.createDataFrame([("b", 5.0), ("c", 7.0)], schema), 2)
+    got = {r.k: r.v for r in read_current(spark, f"{scratch}/t", ["k"], schema).collect()}
+    assert got == {"a": 3.0, "b": 5.0, "c": 7.0}
+    compact(spark, f"{scratch}/t", ["k"], schema, through_batch=2)
+    again = {r.k: r.v for r in read_current(spark, f"{scratch}/t", ["k"], schema).collect()}
+    assert again == got
