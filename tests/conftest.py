@@ -24,9 +24,7 @@ def spark():
     )
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
-        path = tempfile.mkdtemp(prefix="landalloc-test-")
-        session.conf.set("spark.checkpoint.dir", path)
-        session.sparkContext.setCheckpointDir(path)
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="landalloc-test-"))
     yield session
     session.stop()
 
