@@ -316,3 +316,28 @@ def target_near_misses(projected: DataFrame, target: str, year_col: str = "y2010
         F.count(F.lit(1)).alias("rows"),
         F.coalesce(F.sum(quote(year_col)), F.lit(0.0)).alias(f"area_{year_col.lstrip(S.YEAR_PREFIX)}"),
     )
+
+
+def projected_summary(projected: DataFrame, target: str, classes: Sequence[str]) -> DataFrame:
+    """Per run of the projected matrices: what the split will meet.
+
+    Rows, exact repeats (all columns compared, nulls and NaN equal), rows with a null
+    region or basin id (their split rows get null areas), rows with a null class,
+    target rows (exact match) and rows that already hold one of the finer ``classes``.
+    Rows are first folded into distinct rows with their copy count, so a run holding
+    most of the rows is summed from partial counts.
+    """
+    copies = projected.groupBy(*[quote(c) for c in projected.columns]).agg(F.count(F.lit(1)).alias("_copies"))
+    n = F.col("_copies")
+
+    def weighted(cond):
+        return F.coalesce(F.sum(F.when(cond, n)), F.lit(0)).cast("bigint")
+
+    return copies.groupBy(S.ALLOC_SCENARIO).agg(
+        F.sum(n).cast("bigint").alias("row_count"),
+        (F.sum(n) - F.count(F.lit(1))).cast("bigint").alias("repeated_rows"),
+        weighted(F.col(S.REGION_ID).isNull() | F.col(S.METRIC_ID).isNull()).alias("null_id_rows"),
+        weighted(F.col(S.LANDCLASS).isNull()).alias("null_class_rows"),
+        weighted(F.col(S.LANDCLASS) == F.lit(target)).alias("target_rows"),
+        weighted(F.col(S.LANDCLASS).isin(*classes)).alias("finer_class_rows"),
+    )

@@ -47,6 +47,7 @@ def all_reference_sql() -> dict[str, str]:
         "matrix_then_split_by_scenario": split.MATRIX_THEN_SPLIT_BY_SCENARIO_SQL,
         "split_area_audit": split.SPLIT_AREA_AUDIT_SQL,
         "split_target_near_misses": split.SPLIT_TARGET_NEAR_MISSES_SQL,
+        "projected_summary": split.PROJECTED_SUMMARY_SQL,
         "observed_dominant_class": observed.OBSERVED_DOMINANT_CLASS_SQL,
         "run_spread": matrix.RUN_SPREAD_SQL,
         "allocation_matrix_stream": matrix.ALLOCATION_MATRIX_SQL,

@@ -115,6 +115,11 @@ def split_target_near_misses(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.target_near_misses(projected(spark, data_dir), TARGET_CLASS)
 
 
+def projected_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run: rows, repeats, null ids and classes, RockIceDesert rows and rows already snow or sparse."""
+    return reports.projected_summary(projected(spark, data_dir), TARGET_CLASS, TARGET_SPLIT)
+
+
 def _schema_of(df: DataFrame) -> dict[str, T.DataType]:
     return {f.name: f.dataType for f in df.schema.fields}
 
@@ -225,3 +230,14 @@ SELECT scenario, landclass, count(*) AS rows, coalesce(sum(y2010), 0.0) AS area_
 FROM projected_land
 WHERE lower(trim(landclass)) = 'rockicedesert' AND landclass <> 'RockIceDesert'
 GROUP BY scenario, landclass"""
+
+PROJECTED_SUMMARY_SQL = """
+WITH copies AS (
+    SELECT *, count(*) AS n FROM projected_land GROUP BY ALL
+)
+SELECT scenario, sum(n)::BIGINT AS row_count, (sum(n) - count(*))::BIGINT AS repeated_rows,
+       coalesce(sum(n) FILTER (WHERE region_id IS NULL OR metric_id IS NULL), 0)::BIGINT AS null_id_rows,
+       coalesce(sum(n) FILTER (WHERE landclass IS NULL), 0)::BIGINT AS null_class_rows,
+       coalesce(sum(n) FILTER (WHERE landclass = 'RockIceDesert'), 0)::BIGINT AS target_rows,
+       coalesce(sum(n) FILTER (WHERE landclass IN ('snow', 'sparse')), 0)::BIGINT AS finer_class_rows
+FROM copies GROUP BY scenario"""
