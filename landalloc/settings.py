@@ -25,6 +25,10 @@ ALLOC_LABEL = "land_allocation"
 ALLOC_YEAR = "year"
 ALLOC_VALUE = "value"
 
+# Column names of the land-use model's own query export, mapped to the names used here
+# (pass as ``rename`` to ``sources.tables.read_allocation``).
+MODEL_EXPORT_NAMES = {"Units": "units", "land-allocation": "land_allocation", "Year": "year"}
+
 # Lookup files: region name -> region id and basin abbreviation -> basin id.
 REGION_NAME = "gcam_region_name"
 REGION_ID_FIELD = "gcam_region_id"

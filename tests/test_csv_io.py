@@ -93,3 +93,17 @@ def test_matrix_through_csv_then_split_equals_direct_split(spark, scratch):
     assert via_file.columns == m.columns
     split_back = split_landclass(via_file, fx.observed(spark), "RockIceDesert", ["snow", "sparse"], [2010, 2015])
     assert_same_rows(split_back.toPandas(), direct, rel=0, abs_tol=0)
+
+
+def test_model_export_csv_with_its_own_column_names(spark, scratch):
+    from landalloc import settings as S
+    from landalloc.operators.allocation import allocation_matrix
+    from landalloc.sources.tables import read_allocation
+
+    with open(f"{scratch}/export.csv", "w") as fh:
+        fh.write("Units,scenario,region,land-allocation,Year,value\n")
+        for r in fx.ALLOCATION_ROWS:
+            fh.write(",".join("" if v is None else str(v) for v in r) + "\n")
+    alloc = read_allocation(spark, f"{scratch}/export.csv", fmt="csv", rename=S.MODEL_EXPORT_NAMES)
+    m = allocation_matrix(alloc, fx.regions(spark), fx.basins(spark), years=[2010, 2015, 2020], order=True)
+    assert [tuple(r) for r in m.collect()] == fx.EXPECTED_MATRIX
