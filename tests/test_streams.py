@@ -7,6 +7,7 @@ import pandas as pd
 import fixtures as fx
 from frames import assert_same_rows
 from landalloc.operators.allocation import allocation_matrix
+from landalloc.operators.shares import observed_shares
 from landalloc.operators.split import split_landclass
 from landalloc.streaming import jobs
 
@@ -120,3 +121,19 @@ def test_compacted_upserts_read_the_same(spark, scratch):
     compact(spark, f"{scratch}/t", ["k"], schema, through_batch=2)
     again = {r.k: r.v for r in read_current(spark, f"{scratch}/t", ["k"], schema).collect()}
     assert again == got
+
+
+def test_shares_stream_restart_counts_late_tiles_once(spark, scratch):
+    obs = fx.observed(spark)
+    rows = obs.collect()
+    src = f"{scratch}/in"
+    args = dict(table_path=f"{scratch}/table", checkpoint_path=f"{scratch}/ckpt")
+    _write_parts(spark, obs, src, 0, [rows[:3]])
+    jobs.start_shares_stream(spark, f"{src}/*", obs.schema, ["snow", "sparse"], **args).awaitTermination()
+    # Tiles arriving after a stop, one of them a repeat of an earlier cell.
+    _write_parts(spark, obs, src, 1, [rows[3:], rows[:1]])
+    jobs.start_shares_stream(spark, f"{src}/*", obs.schema, ["snow", "sparse"], **args).awaitTermination()
+    jobs.start_shares_stream(spark, f"{src}/*", obs.schema, ["snow", "sparse"], **args).awaitTermination()
+    got = jobs.current_shares(spark, f"{scratch}/table", ["snow", "sparse"]).toPandas()
+    expected = observed_shares(fx.observed(spark, rows + rows[:1]), ["snow", "sparse"]).toPandas()
+    assert_same_rows(got, expected)
