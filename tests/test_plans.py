@@ -75,3 +75,14 @@ def test_matrix_feeds_split_without_a_matrix_file(spark, data_root):
     text = plan_text(out)
     assert "landalloc/matrix-" not in text
     assert "landalloc/label-groups-" in text
+
+
+def test_split_never_shuffles_the_matrix(spark, data_root):
+    text = plan_text(split.split_landclass(spark, os.path.join(data_root, "sf0.001")))
+    assert "hashpartitioning" not in text and "rangepartitioning" not in text
+
+
+def test_shares_are_combined_before_the_shuffle(spark, data_root):
+    text = plan_text(observed.observed_shares_basin(spark, os.path.join(data_root, "sf0.001")))
+    assert "partial_sum" in text
+    assert len(re.findall(r"Arguments: hashpartitioning\(region_id#\d+L, basin_id#\d+L", text)) == 1
