@@ -26,6 +26,7 @@ from landalloc.operators.allocation import (
 )
 from landalloc.operators.lookups import attach_id, id_table
 from landalloc.operators.shares import sum_observed
+from landalloc.operators.split import WORK
 from landalloc.runtime import materialize_for_broadcast
 from landalloc.sources.tables import quote
 
@@ -245,16 +246,16 @@ def split_area_audit(projected: DataFrame, shares: DataFrame, target: str, class
     """
     keys = [S.REGION_ID, S.METRIC_ID]
     renamed = shares.select(
-        F.col(S.REGION_ID).alias("_share_region"), F.col(quote(metric)).alias("_share_metric"),
-        *[F.col(quote("frac_" + c)).alias(f"_share_{i}") for i, c in enumerate(classes)],
+        F.col(S.REGION_ID).alias(WORK + "region"), F.col(quote(metric)).alias(WORK + "metric"),
+        *[F.col(quote("frac_" + c)).alias(f"{WORK}share_{i}") for i, c in enumerate(classes)],
     )
-    cond = (F.col(S.REGION_ID) == F.col("_share_region")) & (F.col(S.METRIC_ID) == F.col("_share_metric"))
+    cond = (F.col(S.REGION_ID) == F.col(WORK + "region")) & (F.col(S.METRIC_ID) == F.col(WORK + "metric"))
     joined = target_rows(projected, target).join(renamed, cond, "left")
     pairs = F.array(*[
         F.struct(
             F.lit(int(c[len(S.YEAR_PREFIX):])).alias(S.ALLOC_YEAR),
             F.col(quote(c)).alias("_before"),
-            add_all([F.col(quote(c)) * F.col(f"_share_{i}") for i in range(len(classes))]).alias("_after"),
+            add_all([F.col(quote(c)) * F.col(f"{WORK}share_{i}") for i in range(len(classes))]).alias("_after"),
         )
         for c in year_cols
     ])

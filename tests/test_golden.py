@@ -112,3 +112,18 @@ def test_target_match_is_exact(spark):
     rows = [("USA", "NelsonR", 1, 23, "RockIceDesert ", 1.0, 2.0), ("USA", "NelsonR", 1, 23, "rockicedesert", 1.0, 2.0)]
     out = _split(spark, fx.projected(spark, rows)).toPandas()
     assert sorted(out.landclass) == ["RockIceDesert ", "rockicedesert"]
+
+
+def test_user_columns_with_working_names_pass_through(spark):
+    rows = [r + ("keep",) for r in fx.EXPECTED_MATRIX]
+    prj = spark.createDataFrame(rows, "gcam_region_name string, glu_name string, region_id bigint, metric_id bigint, "
+                                      "landclass string, y2010 double, y2015 double, _class string")
+    out = split_landclass(prj, fx.observed(spark), "RockIceDesert", ["snow", "sparse"], [2010, 2015]).toPandas()
+    assert list(out.columns) == fx.MATRIX_COLUMNS + ["_class"]
+    assert set(out["_class"]) == {"keep"}
+
+
+def test_reserved_column_prefix_is_rejected(spark):
+    prj = fx.projected(spark).withColumnRenamed("y2015", "__landalloc_y")
+    with pytest.raises(ValueError, match="reserved"):
+        split_landclass(prj, fx.observed(spark), "RockIceDesert", ["snow", "sparse"], [2010])
