@@ -107,3 +107,22 @@ def test_model_export_csv_with_its_own_column_names(spark, scratch):
     alloc = read_allocation(spark, f"{scratch}/export.csv", fmt="csv", rename=S.MODEL_EXPORT_NAMES)
     m = allocation_matrix(alloc, fx.regions(spark), fx.basins(spark), years=[2010, 2015, 2020], order=True)
     assert [tuple(r) for r in m.collect()] == fx.EXPECTED_MATRIX
+
+
+def test_fractional_id_in_csv_is_rejected(spark, scratch):
+    import pytest
+
+    with open(f"{scratch}/prj.csv", "w") as fh:
+        fh.write("gcam_region_name,glu_name,region_id,metric_id,landclass,y2010\n")
+        fh.write("USA,Yukon,1.5,7,Forest,1.0\n")
+    with pytest.raises(Exception, match="non-integral id"):
+        read_projected(spark, f"{scratch}/prj.csv", fmt="csv").collect()
+
+
+def test_missing_number_tokens_read_as_null(spark, scratch):
+    with open(f"{scratch}/prj.csv", "w") as fh:
+        fh.write("gcam_region_name,glu_name,region_id,metric_id,landclass,y2010\n")
+        fh.write("NA,Yukon,NA,7,NA,NaN\n")
+    row = read_projected(spark, f"{scratch}/prj.csv", fmt="csv").first()
+    assert row.gcam_region_name == "NA" and row.landclass == "NA"
+    assert row.region_id is None and row.y2010 is None and row.metric_id == 7
