@@ -51,3 +51,14 @@ def test_decode_labels_report_counts_and_quarantines(spark):
 def test_irrigated_wins_anywhere(spark, label):
     df = spark.createDataFrame([(label,)], "label string")
     assert df.select(decode(F.col("label")).use_suffix).first()[0] == "_IRR"
+
+
+def test_quality_counts_edge_values(spark):
+    from landalloc.operators.reports import observed_cover_quality
+
+    # Made-up cells with a negative zero, a tiny negative, NaN and null values.
+    rows = [(1, -0.0), (None, -1e-9), (3, float("nan")), (4, None), (-5, 2.0)]
+    df = spark.createDataFrame(rows, "region_id bigint, snow double")
+    got = {r.column_name: (r.null_count, r.nan_count, r.negative_count)
+           for r in observed_cover_quality(df, ["region_id", "snow"]).collect()}
+    assert got == {"region_id": (1, 0, 1), "snow": (1, 1, 1)}
