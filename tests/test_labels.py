@@ -62,3 +62,16 @@ def test_quality_counts_edge_values(spark):
     got = {r.column_name: (r.null_count, r.nan_count, r.negative_count)
            for r in observed_cover_quality(df, ["region_id", "snow"]).collect()}
     assert got == {"region_id": (1, 0, 1), "snow": (1, 1, 1)}
+
+
+def test_lookup_conflicts_and_resolution(spark):
+    from landalloc.operators.lookups import latest_by_name, lookup_conflicts
+
+    # Made-up lookup lines: superseded ids, an exact repeat and a null id on the last line.
+    lines = [(1, 10, "A"), (2, 11, "A"), (3, 20, "B"), (4, 20, "B"), (5, 30, "C"), (6, None, "C"), (7, 40, "D"),
+             (8, 50, None)]
+    df = spark.createDataFrame(lines, "line_no bigint, id bigint, name string")
+    resolved = {r.name: r.id for r in latest_by_name(df, "name", "id").collect()}
+    assert resolved == {"A": 11, "B": 20, "C": None, "D": 40}
+    got = {r.name: (r.line_count, r.distinct_ids, r.chosen_id) for r in lookup_conflicts(df, "name", "id", "x").collect()}
+    assert got == {"A": (2, 2, 11), "B": (2, 1, 20), "C": (2, 1, None)}
