@@ -127,3 +127,13 @@ def test_reserved_column_prefix_is_rejected(spark):
     prj = fx.projected(spark).withColumnRenamed("y2015", "__landalloc_y")
     with pytest.raises(ValueError, match="reserved"):
         split_landclass(prj, fx.observed(spark), "RockIceDesert", ["snow", "sparse"], [2010])
+
+
+def test_unmapped_rows_report(spark):
+    from landalloc.operators.reports import unmapped_allocation
+
+    rows = fx.ALLOCATION_ROWS + [("km2", "ref", None, "Corn_Yukon_IRR_hi", 2015, 2.0)]
+    got = {(r.region, r.basin): (r.region_mapped, r.basin_mapped, r.row_count, r.area) for r in
+           unmapped_allocation(fx.allocation(spark, rows), fx.regions(spark), fx.basins(spark), [2010, 2015, 2020]).collect()}
+    assert got == {("Atlantis", "Yukon"): (False, True, 1, 7.0), ("USA", "Nowhere"): (True, False, 1, 8.0),
+                   (None, "Yukon"): (False, True, 1, 2.0)}
