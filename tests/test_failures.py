@@ -62,3 +62,13 @@ def test_reader_checks_columns_on_the_driver(spark, scratch):
     spark.createDataFrame([("a", 2010)], "region string, year int").write.parquet(f"{scratch}/a")
     with pytest.raises(ValueError, match="value"):
         read_allocation(spark, f"{scratch}/a")
+
+
+def test_command_line_lists_jobs(capsys):
+    from landalloc.__main__ import main
+
+    assert main(["--list"]) == 0
+    listed = capsys.readouterr().out.split()
+    assert "allocation_matrix" in listed and "split_landclass_stream" in listed
+    with pytest.raises(SystemExit):
+        main(["no_such_job", "in", "out"])
