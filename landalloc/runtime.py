@@ -97,3 +97,17 @@ def remove_written(spark: SparkSession) -> int:
         if path.getFileSystem(conf).delete(path, True):
             removed += 1
     return removed
+
+
+def materialize_bucketed(df: DataFrame, name: str, key: str) -> DataFrame:
+    """:func:`materialize` as a table bucketed by ``key``, so that later joins on it do not move its rows.
+
+    The table has as many buckets as shuffles have partitions; meant for tables of few, large rows.
+    """
+    spark = df.sparkSession
+    path = work_path(spark, name)
+    table = f"{name}_{uuid.uuid4().hex}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    df.write.bucketBy(buckets, key).option("path", path).saveAsTable(table)
+    _WRITTEN.append(path)
+    return spark.table(table)
