@@ -24,7 +24,7 @@ from landalloc.llm.components import components
 from landalloc.llm.packed_texts import Block, Numbers, ask_buckets, block_rows, bucket_bits, lay_out
 from landalloc.runtime import materialize, materialize_bucketed
 
-SET = "row bigint, n_shingles bigint, digest bigint, digest2 bigint, prefix bigint, tokens array<bigint>, members binary"
+SET = "row bigint, n_shingles bigint, digest bigint, digest2 bigint, prefix bigint, tokens array<struct<token:bigint,place:int>>, members binary"
 #: Rounds of comparisons with leaders before all pairs that are left.
 LEADER_ROUNDS = 2
 SPACE = np.zeros(256, bool)
@@ -101,7 +101,8 @@ def describe_sets(blocks: DataFrame, keys: list[str], width: int, percent: int)
             for i, (a, b) in enumerate(zip(bounds, bounds[1:], strict=False)):
                 n, own = b - a, values[a:b]
                 prefix = order[a : a + n - -(-percent * n // 100) + 1] if n else order[:0]
-                tokens = values[prefix][shared[prefix]].view(np.int64)
+                places = np.flatnonzero(shared[prefix])
+                tokens = [{"token": t, "place": k} for t, k in zip(values[prefix[places]].view(np.int64).tolist(), places.tolist(), strict=True)]
                 sums = [int(mixed(v, by).sum(dtype=np.uint64).view(np.int64)) for v, by in ((own, ODD[1]), (own, ODD[2]), (values[prefix], ODD[3]))]
                 made.append((row["block"] + i, n, *sums, tokens, own.tobytes() if len(tokens) else None))
             columns = [row[k] for k in keys] + list(zip(*made, strict=True))
@@ -146,27 +147,30 @@ def connect(sets: DataFrame, percent: int) -> DataFrame:
     groups = rows.groupBy("n_shingles", "prefix").agg(F.min("row").alias("group"), F.min_by("tokens", "row").alias("tokens"))
     members = rows.join(groups.drop("tokens"), ["n_shingles", "prefix"]).select("row", "group", F.col("row").alias("part"))
     members = materialize(members, "members")
-    entries = groups.select("group", F.col("n_shingles").alias("n"), F.explode("tokens").alias("token"))
+    entries = groups.select("group", F.col("n_shingles").alias("n"), F.inline("tokens"))
     shared = entries.groupBy("token").agg(F.min("group").alias("least"), F.max("group").alias("most")).where("least < most")
     entries = materialize(entries.join(shared.select("token"), "token"), "prefixes")
 
-    def fit(n: str, m: str) -> Column:
-        return F.least(n, m) * 100 >= F.greatest(n, m) * percent
+    # The rarest shingle that two sets share has only unshared ones before it, and both can have only so many.
+    needed = F.ceil((F.col("n") + F.col("m")) * percent / (100 + percent))
+    fit = (F.col("place") <= F.col("n") - needed) & (F.col("at") <= F.col("m") - needed)
 
     pairs = members.where("row <> group").select(F.col("row").alias("a"), F.col("group").alias("b"))
     for round_ in range(LEADER_ROUNDS + 1):
         parts = members.groupBy("group").agg(F.min("part").alias("low"), F.max("part").alias("high"))
         here = entries.join(parts, "group")
-        lead = F.min(F.struct(F.xxhash64("group", F.lit(round_)).alias("by"), F.col("group").alias("g"), F.col("n").alias("m"), F.col("low").alias("part")))
+        # The document with the fewest rarer shingles is the one most like the others.
+        order = F.xxhash64("group", F.lit(round_)).alias("by")
+        lead = F.min(F.struct(F.col("place").alias("at"), order, F.col("group").alias("g"), F.col("n").alias("m"), F.col("low").alias("part")))
         apart = here.groupBy("token").agg(lead.alias("lead"), F.min("low").alias("l"), F.max("high").alias("h")).where("l < h")
         if round_ < LEADER_ROUNDS:
-            with_leader = here.join(apart.select("token", "lead.*"), "token").where((F.col("low") != F.col("part")) & fit("n", "m"))
+            with_leader = here.join(apart.select("token", "lead.*"), "token").where((F.col("low") != F.col("part")) & fit)
             pairs = pairs.unionByName(with_leader.select(F.col("group").alias("a"), F.col("g").alias("b")))
         else:
             still = here.join(apart.select("token"), "token")
-            other = still.select("token", F.col("group").alias("g"), F.col("n").alias("m"), F.col("low").alias("l"), F.col("high").alias("h"))
+            other = still.select("token", F.col("group").alias("g"), F.col("n").alias("m"), F.col("place").alias("at"), F.col("low").alias("l"), F.col("high").alias("h"))
             differ = F.least("low", "l") < F.greatest("high", "h")
-            paired = still.join(other, "token").where((F.col("group") < F.col("g")) & differ & fit("n", "m")).select("group", "g")
+            paired = still.join(other, "token").where((F.col("group") < F.col("g")) & differ & fit).select("group", "g")
             paired = paired.unionByName(parts.where("low < high").select("group", F.col("group").alias("g"))).distinct()
             left = paired.join(members.toDF("a", "group", "x"), "group").join(members.toDF("b", "g", "y"), "g")
             pairs = left.where("x <> y").select("a", "b")
