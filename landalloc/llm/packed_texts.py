@@ -64,15 +64,16 @@ class Block:
 class Numbers:
     """A block's distinct numbers in order, cut into buckets by their leading bits."""
 
-    def __init__(self, values: np.ndarray, bucket_bits: int, kind: type) -> None:
+    def __init__(self, values: np.ndarray, bucket_bits: int, width: int) -> None:
+        """``width`` is the number of trailing bytes that are sent; the bucket stands for the leading bits."""
         self.distinct, self.inverse, self.counts = np.unique(values, return_inverse=True, return_counts=True)
         buckets = (self.distinct >> np.uint64(64 - bucket_bits)).astype(np.int64)
         self.buckets, firsts = np.unique(buckets, return_index=True)
         self.bounds = np.append(firsts, len(buckets))
-        self.kind = kind
+        self.width = width
 
     def sent(self, block: int) -> pa.RecordBatch:
-        values = self.distinct.astype(self.kind)
+        values = self.distinct.astype("<u8").view(np.uint8).reshape(-1, 8)[:, : self.width]
         packed = [values[a:b].tobytes() for a, b in zip(self.bounds, self.bounds[1:], strict=False)]
         columns = [pa.array([block] * len(packed), pa.int64()), pa.array(self.buckets), pa.array(packed, pa.binary())]
         return pa.RecordBatch.from_arrays(columns, names=["block", "bucket", "packed"])
@@ -95,7 +96,7 @@ def block_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     return (batch.slice(i, 1).to_pylist()[0] for batch in batches for i in range(batch.num_rows))
 
 
-def ask_buckets(blocks: DataFrame, numbers: Callable[[dict], Numbers], kind: type, name: str) -> DataFrame:
+def ask_buckets(blocks: DataFrame, numbers: Callable[[dict], Numbers], width: int, name: str) -> DataFrame:
     """``block`` and column ``name``: the answers to the numbers that a function makes from each block's row."""
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -103,8 +104,10 @@ def ask_buckets(blocks: DataFrame, numbers: Callable[[dict], Numbers], kind: typ
             yield numbers(row).sent(row["block"])
 
     def compare(table: pa.Table) -> pa.Table:
-        parts = [np.frombuffer(x.as_buffer(), kind) for x in table["packed"].combine_chunks()]
-        values = np.concatenate(parts)
+        parts = [np.frombuffer(x.as_buffer(), np.uint8).reshape(-1, width) for x in table["packed"].combine_chunks()]
+        padded = np.zeros((sum(map(len, parts)), 8), np.uint8)
+        padded[:, :width] = np.concatenate(parts)
+        values = padded.view("<u8").ravel()
         order = np.argsort(values, kind="stable")
         firsts = np.flatnonzero(np.diff(values[order], prepend=~values[order[:1]]))
         runs = np.diff(np.append(firsts, len(values)))

@@ -28,6 +28,8 @@ LENGTH = 200
 #: The powers of two modulo 73: every distance modulo 73 is the difference of two of them.
 PERIOD, COVER = 73, sorted(pow(2, k, 73) for k in range(9))
 SAMPLE_LENGTH = LENGTH - PERIOD + 1
+#: Bytes of a fingerprint that are sent. With a few hundred buckets, seven are the whole of it.
+SAMPLE_BYTES, SUFFIX_BYTES = 4, 7
 
 
 def samples(block: Block) -> np.ndarray:
@@ -67,12 +69,12 @@ def remove_repeated_passages(df: DataFrame, keys: list[str], text: str = "text")
         block = Block(row["data"], np.array(row["starts"], np.int64))
         at = samples(block)
         # Half of each sample's fingerprint will do, as a wrong match only means one more suffix to sort.
-        return block, at, Numbers(block.fingerprints(at, SAMPLE_LENGTH), sample_bits, np.uint32)
+        return block, at, Numbers(block.fingerprints(at, SAMPLE_LENGTH), sample_bits, SAMPLE_BYTES)
 
     def suffixes(row: dict) -> tuple[Block, np.ndarray, Numbers]:
         block, at, numbers = ranked(row)
         at = candidates(block, at[repeated(numbers, row["samples"])])
-        return block, at, Numbers(block.fingerprints(at, LENGTH), suffix_bits, np.uint64)
+        return block, at, Numbers(block.fingerprints(at, LENGTH), suffix_bits, SUFFIX_BYTES)
 
     schema = output_type(df, keys, "n_bytes bigint, n_removed bigint, spans array<struct<start:bigint,length:bigint>>, kept binary")
 
@@ -94,10 +96,10 @@ def remove_repeated_passages(df: DataFrame, keys: list[str], text: str = "text")
             columns = [row[k] for k in keys] + list(zip(*values, strict=True))
             yield pa.RecordBatch.from_arrays([pa.array(v, f.type) for v, f in zip(columns, arrow, strict=True)], schema=arrow)
 
-    ranks = ask_buckets(blocks.select("block", "starts", "data"), lambda row: ranked(row)[2], np.uint32, "samples")
+    ranks = ask_buckets(blocks.select("block", "starts", "data"), lambda row: ranked(row)[2], SAMPLE_BYTES, "samples")
     ranks = materialize_bucketed(ranks, "sample_ranks", "block")
     known = blocks.join(ranks.hint("shuffle_hash"), "block", "left")
-    ordered = ask_buckets(known.select("block", "starts", "data", "samples"), lambda row: suffixes(row)[2], np.uint64, "suffixes")
+    ordered = ask_buckets(known.select("block", "starts", "data", "samples"), lambda row: suffixes(row)[2], SUFFIX_BYTES, "suffixes")
     return known.join(ordered.hint("shuffle_hash"), "block", "left").mapInArrow(cut, schema)
 
 

@@ -25,6 +25,8 @@ from landalloc.llm.packed_texts import Block, Numbers, ask_buckets, block_rows,
 from landalloc.runtime import materialize, materialize_bucketed
 
 SET = "row bigint, n_shingles bigint, digest bigint, digest2 bigint, prefix bigint, tokens array<struct<token:bigint,place:int>>, members binary"
+#: Bytes of a shingle's fingerprint by which its frequency is found.
+TOKEN_BYTES = 4
 #: Rounds of comparisons with leaders before all pairs that are left.
 LEADER_ROUNDS = 2
 SPACE = np.zeros(256, bool)
@@ -83,7 +85,7 @@ def describe_sets(blocks: DataFrame, keys: list[str], width: int, percent: int)
     bits = bucket_bits(size // 6)  # about one shingle for each word
 
     def numbers(row: dict) -> Numbers:
-        return Numbers(shingles(row, width)[1], bits, np.uint32)
+        return Numbers(shingles(row, width)[1], bits, TOKEN_BYTES)
 
     own = [StructField(k, blocks.schema[k].dataType.elementType) for k in keys]
     schema = StructType(own + _parse_datatype_string(SET).fields)
@@ -92,7 +94,7 @@ def describe_sets(blocks: DataFrame, keys: list[str], width: int, percent: int)
         arrow = to_arrow_schema(schema)
         for row in block_rows(batches):
             owner, values = shingles(row, width)
-            known = Numbers(values, bits, np.uint32)
+            known = Numbers(values, bits, TOKEN_BYTES)
             classes = known.answered(row["classes"])[known.inverse]
             shared = (classes > 0) | (known.counts > 1)[known.inverse]
             order = np.lexsort((values, classes, owner))
@@ -108,7 +110,7 @@ def describe_sets(blocks: DataFrame, keys: list[str], width: int, percent: int)
             columns = [row[k] for k in keys] + list(zip(*made, strict=True))
             yield pa.RecordBatch.from_arrays([pa.array(v, f.type) for v, f in zip(columns, arrow, strict=True)], schema=arrow)
 
-    classes = ask_buckets(blocks.select("block", "starts", "data"), numbers, np.uint32, "classes")
+    classes = ask_buckets(blocks.select("block", "starts", "data"), numbers, TOKEN_BYTES, "classes")
     return materialize(blocks.join(classes.hint("shuffle_hash"), "block", "left").mapInArrow(describe, schema), "shingle_sets")
 
 
