@@ -108,6 +108,6 @@ def materialize_bucketed(df: DataFrame, name: str, key: str) -> DataFrame:
     path = work_path(spark, name)
     table = f"{name}_{uuid.uuid4().hex}"
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    df.write.bucketBy(buckets, key).option("path", path).saveAsTable(table)
+    df.write.bucketBy(buckets, key).option("path", path).option("compression", "zstd").saveAsTable(table)
     _WRITTEN.append(path)
     return spark.table(table)
