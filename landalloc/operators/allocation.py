@@ -1,11 +1,10 @@
 """From the long allocation export to the region-by-basin-by-class matrix.
 
-Plan: scan (year filter and column pruning reach Parquet) -> partial sum per task by
-(region, label, year) -> one shuffle -> final sum, written once to the shared folder
-as a small table of label groups. Distinct labels are decoded and checked once each,
-then joined back; two broadcast lookups attach the ids, and one more (small)
-aggregation builds the matrix with one conditional sum per year. Map-side partial sums absorb skew: a
-region holding a third of all rows still sends one partial row per group and task.
+Plan: a first scan of years and labels stops the job at a label that cannot be decoded. The
+second one (year filter and column pruning reach Parquet) decodes each row, attaches the ids
+of the two lookups and sums by the matrix's own keys, so the exports are shuffled once and
+never copied. Map-side partial sums absorb skew: a region holding a third of all rows still
+sends one partial row per key and task.
 """
 
 from __future__ import annotations
@@ -75,8 +74,7 @@ def label_groups(alloc: DataFrame, years: Iterable[int], extra: Sequence[str] =
 def decoded_labels(groups: DataFrame, grammar: LabelGrammar = DEFAULT_GRAMMAR) -> DataFrame:
     """The distinct labels of ``groups`` with their decoded parts and a ``decodable`` flag.
 
-    Decoding runs once per distinct label (a few thousand, however large the exports),
-    not once per row.
+    Decoding runs once per distinct label, not once per row.
     """
     d = decode(F.col(S.ALLOC_LABEL), grammar)
     return groups.select(S.ALLOC_LABEL).distinct().select(
@@ -116,19 +114,12 @@ def decode_groups(groups: DataFrame, stats: dict, grammar: LabelGrammar = DEFAUL
     class, year, value (group sum) and row count. ``stats`` are the groups' write
     metrics (:func:`write_groups`): with ``fail`` any undecodable label (null included)
     stops the job before anything else runs, otherwise such groups are dropped. The
-    distinct labels are decoded once each and broadcast: there are never more of them
-    than groups, and when the groups exceed the broadcast bound the labels are written
-    and counted on their own.
+    distinct labels are decoded once each.
     """
     labels = decoded_labels(groups, grammar)
     if fail and stats["bad"]:
         raise_for_bad_labels(labels)
     good = labels.where(F.col("decodable"))
-    if stats["groups"] <= S.BROADCAST_ROW_LIMIT:
-        good = F.broadcast(good)
-    else:
-        table, label_count = materialize_observed(good, "decoded-labels", F.count(F.lit(1)).alias("rows"))
-        good = F.broadcast(table) if label_count["rows"] <= S.BROADCAST_ROW_LIMIT else table
     joined = groups.join(good, on=S.ALLOC_LABEL, how="inner")
     return joined.select(
         *[F.col(quote(c)) for c in extra],
@@ -167,15 +158,28 @@ def surviving_rows(
     fields: LookupFields = DEFAULT_FIELDS,
     extra: Sequence[str] = (),
 ) -> DataFrame:
-    """Listed-year label groups, decoded, with both ids; groups lacking an id are dropped.
+    """Listed-year rows, decoded, with both ids; rows lacking an id are dropped.
 
-    The exports are scanned in one job (see :func:`decoded_groups`); everything after
-    works on the small written tables. Columns: ``extra``, region name, basin name,
-    ``region_id``, ``metric_id``, ``base_class``, ``use_suffix``, ``landclass``,
-    ``year``, ``value`` (group sum) and ``rows`` (group row count).
+    Labels that cannot be decoded stop the job here, also those of rows that have no id.
+    Columns: ``extra``, region name, basin name, ``region_id``, ``metric_id``, ``base_class``,
+    ``use_suffix``, ``landclass``, ``year``, ``value`` (null for NaN) and ``rows`` (1).
     """
-    ys = check_years(years)
-    rows = decoded_groups(alloc, ys, grammar, fields, fail=True, extra=extra)
+    listed = filter_years(alloc, check_years(years))
+    d = decode(F.col(S.ALLOC_LABEL), grammar)
+    labels = listed.select(S.ALLOC_LABEL, d.decodable.alias("decodable"))
+    if not labels.where(~F.col("decodable")).isEmpty():
+        raise_for_bad_labels(labels.distinct())
+    rows = listed.select(
+        *[F.col(quote(c)) for c in extra],
+        F.col(S.ALLOC_REGION).alias(fields.region_name),
+        d.basin.alias(fields.basin_name),
+        d.base_class.alias("base_class"),
+        d.use_suffix.alias("use_suffix"),
+        d.landclass.alias(S.LANDCLASS),
+        S.ALLOC_YEAR,
+        nan_to_null(F.col(S.ALLOC_VALUE)).alias(S.ALLOC_VALUE),
+        F.lit(1).alias(ROW_COUNT),
+    )
     return rows_with_ids(rows, regions, basins, fields, extra)
 
 
@@ -258,7 +262,7 @@ def matrix_from_rows(rows: DataFrame, years: Sequence[int], drop_absent_years: b
         return pivot_years(rows, keys, years, prefix=prefix)
     if not write_result:
         present = sorted(r[0] for r in rows.select(S.ALLOC_YEAR).distinct().collect())
-        return pivot_years(rows, keys, present, prefix=prefix)
+        return pivot_years(rows, keys, present or years, prefix=prefix)  # without any row, an empty matrix of all years
     counts = [F.count(F.when(F.col(S.ALLOC_YEAR) == y, 1)).alias(f"_n{y}") for y in years]
     seen = [F.max(f"_n{y}").alias(f"_n{y}") for y in years]
     full, stats = materialize_observed(pivot_years(rows, keys, years, prefix=prefix, extra_aggs=counts), "matrix", *seen)

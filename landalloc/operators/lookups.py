@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landalloc import settings as S
-from landalloc.settings import BROADCAST_ROW_LIMIT
 from landalloc.sources.tables import quote
 
 
@@ -32,15 +31,13 @@ def latest_by_name(lookup: DataFrame, name: str, id_col: str, order_by: str = S.
 def id_table(lookup: DataFrame, name: str, id_col: str, key_as: str, id_as: str, order_by: str = S.LINE_NO) -> DataFrame:
     """Resolved lookup ready to join: names whose current id is not null, as ``(key_as, id_as)``.
 
-    The table is marked for broadcast when the lookup's line count is within the
-    broadcast bound; otherwise joins against it are shuffled.
+    Spark broadcasts the table by its size in bytes; a larger one is joined by a shuffle.
     """
     resolved = latest_by_name(lookup, name, id_col, order_by)
     ids = resolved.where(F.col(quote(id_col)).isNotNull()).select(
         F.col(quote(name)).alias(key_as), F.col(quote(id_col)).alias(id_as)
     )
-    # The resolved table has at most one row per line, so the line count bounds it.
-    return F.broadcast(ids) if lookup.count() <= BROADCAST_ROW_LIMIT else ids
+    return ids
 
 
 def attach_id(df: DataFrame, ids: DataFrame, key: str, how: str = "inner") -> DataFrame:

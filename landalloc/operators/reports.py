@@ -27,7 +27,7 @@ from landalloc.operators.allocation import (
 from landalloc.operators.lookups import attach_id, id_table
 from landalloc.operators.shares import sum_observed
 from landalloc.operators.split import WORK
-from landalloc.runtime import materialize_for_broadcast
+from landalloc.runtime import materialize
 from landalloc.sources.tables import quote
 
 
@@ -189,7 +189,7 @@ def unobserved_subregions(projected: DataFrame, observed: DataFrame, target: str
     join's build side is bounded by the number of subregions and broadcast after a
     size check.
     """
-    seen = materialize_for_broadcast(
+    seen = materialize(
         observed.where(F.col(S.REGION_ID).isNotNull() & F.col(quote(metric)).isNotNull())
         .select(F.col(S.REGION_ID).alias("_r"), F.col(quote(metric)).alias("_m"))
         .distinct(),
@@ -211,7 +211,7 @@ def zero_total_subregions(projected: DataFrame, totals: DataFrame, target: str,
     ``totals`` is :func:`landalloc.operators.shares.share_totals`; the split would give
     their target rows zero area in every year.
     """
-    zero = materialize_for_broadcast(
+    zero = materialize(
         totals.where(F.col("total") == 0).select(F.col(S.REGION_ID).alias("_r"), F.col(quote(metric)).alias("_m")),
         "zero-total-subregions",
     )

@@ -33,7 +33,8 @@ SOURCE_ORDER = "_source_order"
 
 
 def run_split(spark: SparkSession, data_dir: str, years: Iterable[int] = S.DEFAULT_YEARS,
-              metric: str = S.BASIN_ID_FIELD, write: bool = False, path: str | None = None) -> DataFrame:
+              metric: str = S.BASIN_ID_FIELD, write: bool = False, path: str | None = None,
+              single_file: bool = True) -> DataFrame:
     """Split the rock/ice/desert rows of the projected matrices into snow and sparse.
 
     Listed years and classes are checked against the matrix header before any job;
@@ -45,13 +46,16 @@ def run_split(spark: SparkSession, data_dir: str, years: Iterable[int] = S.DEFAU
     check_split_inputs(prj, TARGET_SPLIT, years)
     out = split(prj, observed(spark, data_dir, TARGET_SPLIT, metric), TARGET_CLASS, TARGET_SPLIT, years, metric)
     if write:
-        write_csv(out, path, single_file=True)
+        write_csv(out, path, single_file=single_file)
     return out
 
 
-def split_landclass(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rock/ice/desert rows replaced by snow and sparse rows, scaled by basin shares."""
-    return run_split(spark, data_dir)
+def split_landclass(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Rock/ice/desert rows replaced by snow and sparse rows, scaled by basin shares.
+
+    The result is also written as CSV part files with headers, to ``path`` or a folder of the job.
+    """
+    return run_split(spark, data_dir, write=True, path=path or output_path(spark, data_dir, "split_landclass"), single_file=False)
 
 
 def split_landclass_aez(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Session-level helpers: the shared work folder, written intermediates and bounded broadcasts."""
+"""Session-level helpers: the shared work folder and written intermediates."""
 
 from __future__ import annotations
 
@@ -6,9 +6,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
-
-from landalloc.settings import BROADCAST_ROW_LIMIT
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -69,15 +66,6 @@ def materialize_observed(df: DataFrame, name: str, *metrics) -> tuple[DataFrame,
     return df.sparkSession.read.parquet(path), observation.get
 
 
-def materialize_for_broadcast(df: DataFrame, name: str, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Write ``df`` once and read it back, marked for broadcast when it has at most ``max_rows`` rows.
-
-    The row count comes from the write itself, so the size check costs no extra job.
-    """
-    table, stats = materialize_observed(df, name, F.count(F.lit(1)).alias("rows"))
-    return F.broadcast(table) if stats["rows"] <= max_rows else table
-
-
 def written_tables() -> list[str]:
     """Folders written by this process's jobs below the shared folder, oldest first."""
     return list(_WRITTEN)

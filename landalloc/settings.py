@@ -49,9 +49,6 @@ OBSERVED_CLASSES: tuple[str, ...] = (
 )
 AEZ_ID = "aez_id"
 
-# Largest lookup or share table (in rows) that a job will broadcast to every task.
-BROADCAST_ROW_LIMIT = 2_000_000
-
 
 def year_column(year: int | str, prefix: str = YEAR_PREFIX) -> str:
     """Name of the wide-matrix column that holds ``year``."""

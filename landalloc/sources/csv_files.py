@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from landalloc.sources.tables import bind, load, quote
+from landalloc.sources.tables import load, quote, require_columns
 
 WRITE_OPTIONS = {
     "header": "true",
@@ -26,6 +26,9 @@ WRITE_OPTIONS = {
     "emptyValue": '""',
 }
 
+#: Folder column of partitioned output.
+PART = "part"
+
 GLOB_CHARACTERS = set("*?[]{}")
 
 
@@ -50,8 +53,10 @@ def write_csv(
     By default every task writes its own part file. ``single_file`` gives a folder with
     exactly one part file: the rows are computed in parallel and only the final write
     runs as one task (after a sort when ``order_by`` is given, so the file is ordered).
-    ``partition_by`` writes one sub-folder per value, e.g. one matrix per scenario, from
-    range-partitioned rows so that files per value stay few and hot values are split.
+    ``partition_by`` writes one sub-folder ``part=...`` for each combination of values, e.g. one
+    matrix per scenario. The folder's name is a digest of the values, which may be of any length
+    and hold any characters; the columns themselves stay in the files. Rows are range-partitioned
+    so that files per folder stay few and hot values are split.
     """
     check_output_path(path)
     out = df
@@ -61,13 +66,15 @@ def write_csv(
         # Range-partition on the partition columns and then every other column: each
         # task covers a contiguous slice of values, so a value's rows land in few files,
         # and a value holding a large share of the rows is still split across tasks.
-        spread = list(partition_by) + [c for c in out.columns if c not in partition_by]
+        values = F.to_json(F.struct(*[F.col(quote(c)) for c in partition_by]), {"ignoreNullFields": "false"})
+        spread = [PART] + list(partition_by) + [c for c in out.columns if c not in partition_by]
+        out = out.withColumn(PART, F.substring(F.sha2(values, 256), 1, 24))
         out = out.repartitionByRange(*[F.col(quote(c)) for c in spread])
     if order_by and not single_file:
         out = out.sortWithinPartitions(*order_by)
     writer = out.write.mode("overwrite").options(**WRITE_OPTIONS)
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
+        writer = writer.partitionBy(PART)
     writer.csv(path)
     return path
 
@@ -78,6 +85,10 @@ def read_csv_back(
     declared: Mapping[str, T.DataType],
     what: str = "CSV output",
 ) -> DataFrame:
-    """Read a CSV folder by header name and cast the columns to ``declared`` types, in that order."""
-    raw = load(spark, path, "csv")
-    return bind(raw, declared, list(declared), what)
+    """Read a CSV folder written by :func:`write_csv`, by header name, in the order and types of ``declared``.
+
+    Only an empty field is null: NaN, and texts that look like missing values, come back as they were.
+    """
+    raw = load(spark, path, "csv", {"multiLine": "true"})
+    require_columns(raw, declared, what)
+    return raw.select(*[F.col(quote(name)).cast(dtype).alias(name) for name, dtype in declared.items()])

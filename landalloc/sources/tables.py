@@ -64,17 +64,17 @@ def allocation_schema() -> T.StructType:
 def load(spark: SparkSession, path: str, fmt: str = "parquet", options: Mapping[str, str] | None = None) -> DataFrame:
     """Open ``path`` in ``fmt`` (``parquet``, ``csv``, ``orc``, ``json`` or ``table``) without typing it.
 
-    CSV is read with a header and every column as text; :func:`bind` types it.
+    CSV is read with a header and every column as text; :func:`bind` types it. Large files are
+    read by several tasks; where fields may hold line breaks, ask for ``multiLine``.
     """
     if fmt == "table":
         return spark.table(path)
-    reader = spark.read.options(**dict(options or {}))
+    reader = spark.read
     if fmt == "csv":
         # An unquoted empty field reads as null and a quoted one ("") as an empty string:
         # the parser's null marker is a character that never appears in the data.
-        reader = reader.options(header="true", inferSchema="false", escape='"', multiLine="true",
-                                nullValue=CSV_NULL_MARKER)
-    return reader.format(fmt).load(path)
+        reader = reader.options(header="true", inferSchema="false", escape='"', nullValue=CSV_NULL_MARKER)
+    return reader.options(**dict(options or {})).format(fmt).load(path)
 
 
 def require_columns(df: DataFrame, required: Iterable[str], what: str) -> None:
@@ -176,7 +176,7 @@ def read_lookup(
     The order column decides which line wins when a name repeats. When the file has
     none (``order_field=None``), ``line_no`` is a sortable position in file order.
     """
-    raw = load(spark, path, fmt, options)
+    raw = load(spark, path, fmt, {"multiLine": "true"} | dict(options or {}))
     declared = {name_field: T.StringType(), id_field: T.LongType()}
     if order_field is not None:
         declared[order_field] = T.LongType()

@@ -54,19 +54,51 @@ def test_lookup_csv_without_line_column_uses_file_order(spark, scratch):
     assert got == {"USA": 1, "Canada": 8}
 
 
-def test_partitioned_output_has_one_folder_per_run(spark, scratch):
+def test_run_names_of_any_kind_come_back_from_partitioned_files(spark, scratch):
     import os
 
     from landalloc.operators.allocation import allocation_matrix
 
-    rows = fx.ALLOCATION_ROWS + [("km2", None, "USA", "Corn_NelsonR_IRR_hi", 2010, 2.0)]
+    names = ["007", "010", "", None, "x" * 260, "a/b%c", "NaN"]
+    rows = [("km2", name, "USA", "Corn_NelsonR_IRR_hi", 2010, float(i)) for i, name in enumerate(names)]
     m = allocation_matrix(fx.allocation(spark, rows), fx.regions(spark), fx.basins(spark), years=[2010, 2015],
                           by_scenario=True)
     path = write_csv(m, f"{scratch}/by_run", partition_by=["scenario"])
-    folders = sorted(d for d in os.listdir(path) if d.startswith("scenario="))
-    assert folders == ["scenario=__HIVE_DEFAULT_PARTITION__", "scenario=alt", "scenario=ref"]
-    back = read_csv_back(spark, path, {f.name: f.dataType for f in m.schema.fields}).toPandas()
-    assert_same_rows(back, m.toPandas())
+    assert len([d for d in os.listdir(path) if d.startswith("part=")]) == len(names)
+    back = read_csv_back(spark, path, {f.name: f.dataType for f in m.schema.fields})
+    assert {(r.scenario, r.y2010) for r in back.collect()} == {(name, float(i)) for i, name in enumerate(names)}
+
+
+def test_nan_and_null_numbers_stay_apart(spark, scratch):
+    df = spark.createDataFrame([(1, float("nan")), (2, None), (3, 0.5)], "id bigint, value double")
+    path = write_csv(df, f"{scratch}/nan")
+    back = {r.id: r.value for r in read_csv_back(spark, path, {f.name: f.dataType for f in df.schema.fields}).collect()}
+    assert back[1] != back[1] and back[2] is None and back[3] == 0.5
+
+
+def test_large_csv_exports_are_read_by_several_tasks(spark, scratch):
+    from landalloc.sources.tables import read_allocation
+
+    rows = spark.range(40_000).selectExpr("'USA' AS region", "'Corn_NelsonR_IRR_hi' AS land_allocation", "2010 AS year", "id * 0.5D AS value")
+    path = write_csv(rows, f"{scratch}/large", single_file=True)
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "200k")
+        read = read_allocation(spark, path, fmt="csv")
+        assert read.selectExpr("spark_partition_id() AS task").distinct().count() > 3 and read.count() == 40_000
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+
+
+def test_exports_without_any_known_region_give_an_empty_matrix(spark):
+    from landalloc.operators.allocation import allocation_matrix
+    from landalloc.operators.split import split_landclass
+
+    rows = fx.allocation(spark, [("km2", "ref", "Nowhere", "RockIceDesert_NelsonR", 2010, 1.0)])
+    m = allocation_matrix(rows, fx.regions(spark), fx.basins(spark), years=[2010, 2015], write_result=False)
+    cover = spark.createDataFrame([], "region_id bigint, basin_id bigint, snow double, sparse double")
+    assert m.count() == 0
+    assert split_landclass(m, cover, "RockIceDesert", ["snow", "sparse"], [2010, 2015]).count() == 0
 
 
 def test_command_line_runs_a_job(spark, data_root, scratch):

@@ -26,13 +26,13 @@ def test_export_scan_is_pruned_filtered_and_combined(spark, data_root):
     assert "partial_sum" in text
 
 
-def test_matrix_plan_over_groups(spark, data_root):
+def test_matrix_shuffles_the_exports_once(spark, data_root):
     alloc, regions, basins = allocation_inputs(spark, os.path.join(data_root, "sf0.001"))
     text = plan_text(allocation_matrix(alloc, regions, basins, drop_absent_years=False))
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
     assert text.count("BroadcastHashJoin") >= 2
-    assert "label-groups" in text
-    # One shuffle of the label groups (the lookups shuffle only their own few lines).
+    assert text.count("land_alloc.parquet]") == 1
+    # One shuffle of the exports (the lookups shuffle only their own few lines).
     assert len(re.findall(r"hashpartitioning\(gcam_region_name#\d+, glu_name", text)) == 1
 
 
@@ -74,7 +74,7 @@ def test_matrix_feeds_split_without_a_matrix_file(spark, data_root):
                           ["snow", "sparse"], matrix_years(m))
     text = plan_text(out)
     assert "landalloc/matrix-" not in text
-    assert "landalloc/label-groups-" in text
+    assert text.count("land_alloc.parquet]") == 1
 
 
 def test_split_never_shuffles_the_matrix(spark, data_root):
