@@ -12,6 +12,8 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 # Folders this process wrote below the shared folder, so that they (and only they) can
 # be removed once the results that read them have been used.
 _WRITTEN: list[str] = []
+# Catalog entries of those that are tables.
+_TABLES: list[str] = []
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -80,6 +82,8 @@ def remove_written(spark: SparkSession) -> int:
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     removed = 0
+    while _TABLES:
+        spark.sql(f"DROP TABLE IF EXISTS {_TABLES.pop()}")
     while _WRITTEN:
         path = jvm.org.apache.hadoop.fs.Path(_WRITTEN.pop())
         if path.getFileSystem(conf).delete(path, True):
@@ -98,4 +102,5 @@ def materialize_bucketed(df: DataFrame, name: str, key: str) -> DataFrame:
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     df.write.bucketBy(buckets, key).option("path", path).option("compression", "zstd").saveAsTable(table)
     _WRITTEN.append(path)
+    _TABLES.append(table)
     return spark.table(table)
