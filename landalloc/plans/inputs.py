@@ -14,6 +14,11 @@ REGION_REF = "region_ref"
 BASIN_REF = "basin_ref"
 OBSERVED_COVER = "observed_cover"
 PROJECTED_LAND = "projected_land"
+# Projected matrices keyed by agro-ecological zone.
+PROJECTED_LAND_AEZ = "projected_land_aez"
+# Exports of runs made to be compared, and the comparisons to make.
+COMPARED_ALLOC = "compared_alloc"
+RUN_PAIRS = "run_pairs"
 
 # The split these jobs run: rock/ice/desert into observed snow and sparse cover.
 TARGET_CLASS = "RockIceDesert"
@@ -28,10 +33,10 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def allocation_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The allocation export and the two lookups."""
+def allocation_inputs(spark: SparkSession, data_dir: str, exports: str = LAND_ALLOC) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """An allocation export and the two lookups."""
     return (
-        tables.read_allocation(spark, table_path(data_dir, LAND_ALLOC)),
+        tables.read_allocation(spark, table_path(data_dir, exports)),
         tables.read_region_lookup(spark, table_path(data_dir, REGION_REF)),
         tables.read_basin_lookup(spark, table_path(data_dir, BASIN_REF)),
     )
@@ -42,9 +47,9 @@ def observed(spark: SparkSession, data_dir: str, classes=None, metric: str | Non
     return tables.read_observed(spark, table_path(data_dir, OBSERVED_COVER), classes, metric)
 
 
-def projected(spark: SparkSession, data_dir: str) -> DataFrame:
+def projected(spark: SparkSession, data_dir: str, table: str = PROJECTED_LAND) -> DataFrame:
     """The projected matrices of all runs."""
-    return tables.read_projected(spark, table_path(data_dir, PROJECTED_LAND))
+    return tables.read_projected(spark, table_path(data_dir, table))
 
 
 def output_path(spark: SparkSession, data_dir: str, name: str) -> str:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from landalloc.plans import audits, matrix, observed, split
+from landalloc.plans import audits, comparisons, matrix, observed, split
 
 
 def all_reference_sql() -> dict[str, str]:
@@ -50,6 +50,9 @@ def all_reference_sql() -> dict[str, str]:
         "projected_summary": split.PROJECTED_SUMMARY_SQL,
         "observed_dominant_class": observed.OBSERVED_DOMINANT_CLASS_SQL,
         "run_spread": matrix.RUN_SPREAD_SQL,
+        "run_matrix_difference": comparisons.RUN_MATRIX_DIFFERENCE_SQL,
+        "basin_matrix_to_zones": comparisons.BASIN_MATRIX_TO_ZONES_SQL,
+        "base_year_reconciliation": comparisons.BASE_YEAR_RECONCILIATION_SQL,
         "allocation_matrix_stream": matrix.ALLOCATION_MATRIX_SQL,
         "observed_shares_stream": observed.OBSERVED_SHARES_BASIN_SQL,
         "split_landclass_stream": split.SPLIT_LANDCLASS_SQL,

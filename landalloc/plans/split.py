@@ -15,6 +15,7 @@ from landalloc.operators.shares import share_totals
 from landalloc.operators.split import BLOCK, attach_shares, check_split_inputs, prepare_shares, split_landclass as split
 from landalloc.plans.inputs import (
     PROJECTED_LAND,
+    PROJECTED_LAND_AEZ,
     SECOND_SPLIT,
     SECOND_TARGET_CLASS,
     TARGET_CLASS,
@@ -34,7 +35,7 @@ SOURCE_ORDER = "_source_order"
 
 def run_split(spark: SparkSession, data_dir: str, years: Iterable[int] = S.DEFAULT_YEARS,
               metric: str = S.BASIN_ID_FIELD, write: bool = False, path: str | None = None,
-              single_file: bool = True) -> DataFrame:
+              single_file: bool = True, table: str = PROJECTED_LAND) -> DataFrame:
     """Split the rock/ice/desert rows of the projected matrices into snow and sparse.
 
     Listed years and classes are checked against the matrix header before any job;
@@ -42,7 +43,7 @@ def run_split(spark: SparkSession, data_dir: str, years: Iterable[int] = S.DEFAU
     """
     if write:
         check_output_path(path)
-    prj = projected(spark, data_dir)
+    prj = projected(spark, data_dir, table)
     check_split_inputs(prj, TARGET_SPLIT, years)
     out = split(prj, observed(spark, data_dir, TARGET_SPLIT, metric), TARGET_CLASS, TARGET_SPLIT, years, metric)
     if write:
@@ -58,9 +59,10 @@ def split_landclass(spark: SparkSession, data_dir: str, path: str | None = None)
     return run_split(spark, data_dir, write=True, path=path or output_path(spark, data_dir, "split_landclass"), single_file=False)
 
 
-def split_landclass_aez(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same split with shares per region and agro-ecological zone, matched to ``metric_id``."""
-    return run_split(spark, data_dir, metric=S.AEZ_ID)
+def split_landclass_aez(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """The same split of zone-keyed matrices, with shares per region and agro-ecological zone."""
+    return run_split(spark, data_dir, metric=S.AEZ_ID, write=True, path=path or output_path(spark, data_dir, "split_landclass_aez"),
+                     single_file=False, table=PROJECTED_LAND_AEZ)
 
 
 def split_landclass_listed_years(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,7 +173,7 @@ SPLIT_LANDCLASS_SQL = "WITH " + shares_cte("shares", TARGET_SPLIT) + "\n" + spli
     "projected_land", "shares", TARGET_CLASS, TARGET_SPLIT, _COLUMNS, _YEAR_COLUMNS)
 
 SPLIT_LANDCLASS_AEZ_SQL = "WITH " + shares_cte("shares", TARGET_SPLIT, S.AEZ_ID) + "\n" + split_select(
-    "projected_land", "shares", TARGET_CLASS, TARGET_SPLIT, _COLUMNS, _YEAR_COLUMNS, S.AEZ_ID)
+    "projected_land_aez", "shares", TARGET_CLASS, TARGET_SPLIT, _COLUMNS, _YEAR_COLUMNS, S.AEZ_ID)
 
 SPLIT_LANDCLASS_LISTED_YEARS_SQL = "WITH " + shares_cte("shares", TARGET_SPLIT) + "\n" + split_select(
     "projected_land", "shares", TARGET_CLASS, TARGET_SPLIT, _COLUMNS, [S.year_column(y) for y in range(2010, 2055, 5)])

@@ -16,14 +16,14 @@ def year_list(years: Sequence[int] = S.DEFAULT_YEARS) -> str:
     return ", ".join(str(y) for y in years)
 
 
-def surviving_rows_ctes(years: Sequence[int] = S.DEFAULT_YEARS) -> str:
+def surviving_rows_ctes(years: Sequence[int] = S.DEFAULT_YEARS, source: str = "land_alloc") -> str:
     """CTEs ending in ``alloc_rows``: listed-year rows, decoded, with both ids, NaN as null."""
     return f"""
 WITH kept AS (
     SELECT scenario, region, land_allocation AS label, year,
            CASE WHEN isnan(value) THEN NULL ELSE value END AS value,
            string_split(land_allocation, '_') AS t
-    FROM land_alloc
+    FROM {source}
     WHERE year IN ({year_list(years)})
 ),
 decoded AS (

@@ -6,7 +6,8 @@ import math
 
 import pandas as pd
 
-TABLES = ("land_alloc", "region_ref", "basin_ref", "observed_cover", "projected_land")
+TABLES = ("land_alloc", "region_ref", "basin_ref", "observed_cover", "projected_land", "projected_land_aez", "compared_alloc",
+          "run_pairs")
 
 
 def duckdb_result(sql: str, data_dir: str) -> pd.DataFrame:
