@@ -3,6 +3,11 @@
     python -m landalloc allocation_matrix /data/run42 /out/matrix --format csv
     python -m landalloc --list
 
+With ``--exports``, ``matrix`` and ``split`` work on files of your own instead of a data folder:
+
+    python -m landalloc split /out/split --exports "exports/*.csv" --regions regions.csv --basins basins.csv \\
+        --observed observed.csv --target RockIceDesert --classes snow sparse --years 2010 2030 2050
+
 The session comes from ``SparkSession.builder.getOrCreate()``, so ``spark-submit``
 options (master, memory, ``spark.checkpoint.dir``) apply as usual.
 """
@@ -16,44 +21,77 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from landalloc.plans import audits, matrix, observed, split, streams
+from landalloc import settings as S
+from landalloc.plans import audits, comparisons, matrix, observed, split, streams
+from landalloc.plans.from_files import InputFiles, matrix_from_files, split_from_files
+from landalloc.runtime import remove_written
 from landalloc.sources.csv_files import write_csv
 
+#: Optional arguments that a job may have besides the session and the data folder.
+OPTIONAL = {"path", "run_folder"}
+
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every public job of the plans modules, by name: the functions of (spark, data_dir)."""
     found = {}
-    for module in (matrix, observed, split, audits, streams):
+    for module in (matrix, observed, split, audits, comparisons, streams):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ == module.__name__ and not name.startswith("_"):
-                if list(inspect.signature(fn).parameters) == ["spark", "data_dir"]:
+                given = list(inspect.signature(fn).parameters)
+                if given[:2] == ["spark", "data_dir"] and OPTIONAL.issuperset(given[2:]):
                     found[name] = fn
     return dict(sorted(found.items()))
 
 
+def run_on_files(spark: SparkSession, args: argparse.Namespace) -> None:
+    """``matrix`` or ``split`` on the files that the options name."""
+    files = InputFiles(args.exports, args.regions, args.basins, args.observed, args.input_format)
+    if args.job == "matrix":
+        write_csv(matrix_from_files(spark, files, args.years, args.year_prefix), args.data, single_file=args.single_file)
+    else:
+        split_from_files(spark, files, args.data, args.target, args.classes, args.years, args.subregion, args.year_prefix)
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m landalloc", description="Run a land-allocation job.")
     parser.add_argument("job", nargs="?", help="job name (see --list)")
-    parser.add_argument("data", nargs="?", help="folder holding the input tables")
+    parser.add_argument("data", nargs="?", help="folder holding the input tables; with --exports, the output folder")
     parser.add_argument("output", nargs="?", help="output folder")
     parser.add_argument("--format", choices=["csv", "parquet"], default="csv")
     parser.add_argument("--single-file", action="store_true", help="write CSV as one file")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
+    own = parser.add_argument_group("jobs matrix and split on files of your own")
+    for name in ("exports", "regions", "basins", "observed"):
+        own.add_argument(f"--{name}", help="file, folder or pattern")
+    own.add_argument("--input-format", default="csv", choices=["csv", "parquet", "orc", "json"])
+    own.add_argument("--years", type=int, nargs="+", default=S.DEFAULT_YEARS)
+    own.add_argument("--target", help="class to split")
+    own.add_argument("--classes", nargs="+", help="finer observed classes")
+    own.add_argument("--subregion", default=S.BASIN_ID_FIELD, help="column of the observed cover that metric_id holds")
+    own.add_argument("--year-prefix", default="", help="what year columns start with")
     args = parser.parse_args(argv)
     available = jobs()
     if args.list:
         print("\n".join(available))
         return 0
-    if not (args.job and args.data and args.output):
+    if args.exports:
+        needed = [args.data, args.regions, args.basins] + ([args.observed, args.target, args.classes] if args.job == "split" else [])
+        if args.job not in ("matrix", "split") or not all(needed):
+            parser.error("matrix needs an output folder, --regions and --basins; split also --observed, --target and --classes")
+    elif not (args.job and args.data and args.output):
         parser.error("job, data and output are required")
-    if args.job not in available:
+    elif args.job not in available:
         parser.error(f"unknown job {args.job!r}; use --list")
     spark = SparkSession.builder.appName(f"landalloc {args.job}").getOrCreate()
-    result = available[args.job](spark, args.data)
-    if args.format == "csv":
-        write_csv(result, args.output, single_file=args.single_file)
-    else:
-        result.write.mode("overwrite").parquet(args.output)
+    try:
+        if args.exports:
+            run_on_files(spark, args)
+        elif args.format == "csv":
+            write_csv(available[args.job](spark, args.data), args.output, single_file=args.single_file)
+        else:
+            available[args.job](spark, args.data).write.mode("overwrite").parquet(args.output)
+    finally:
+        remove_written(spark)
     return 0
 
 

@@ -130,11 +130,9 @@ def run_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.run_spread(_rows(spark, data_dir, [S.ALLOC_SCENARIO]))
 
 
-def matrix_years(matrix: DataFrame) -> list[int]:
+def matrix_years(matrix: DataFrame, prefix: str = S.YEAR_PREFIX) -> list[int]:
     """The years of a matrix's year columns."""
-    return [int(c[len(S.YEAR_PREFIX):]) for c in matrix.columns
-            if c.startswith(S.YEAR_PREFIX) and c[len(S.YEAR_PREFIX):].isdigit()]
-
+    return [int(c[len(prefix):]) for c in matrix.columns if c.startswith(prefix) and c[len(prefix):].isdigit()]
 
 
 # Reference SQL (DuckDB, tables registered as views under their names) for the jobs above.

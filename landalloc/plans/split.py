@@ -140,14 +140,14 @@ def export_split_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def matrix_then_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Matrix from the exports, then its rock/ice/desert rows split, with no file in between.
 
-    The split result is written as one header CSV file and returned as read back.
+    The split result is written as CSV part files with headers and returned as read back.
     """
     path = output_path(spark, data_dir, "matrix_then_split_csv")
     check_output_path(path)
     matrix = run_allocation_matrix(spark, data_dir, write_result=False)
     cover = observed(spark, data_dir, TARGET_SPLIT, S.BASIN_ID_FIELD)
     out = split(matrix, cover, TARGET_CLASS, TARGET_SPLIT, matrix_years(matrix))
-    write_csv(out, path, single_file=True)
+    write_csv(out, path)
     return read_csv_back(spark, path, _schema_of(out), "split matrix CSV")
 
 

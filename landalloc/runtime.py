@@ -42,6 +42,13 @@ def work_path(spark: SparkSession, name: str, unique: bool = True) -> str:
     return f"{shared_dir(spark)}/landalloc/{name}{suffix}"
 
 
+def work_folder(spark: SparkSession, name: str) -> str:
+    """A fresh :func:`work_path` that :func:`remove_written` deletes with the other intermediates."""
+    path = work_path(spark, name)
+    _WRITTEN.append(path)
+    return path
+
+
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once as Parquet in the shared folder and read it back.
 

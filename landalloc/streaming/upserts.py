@@ -1,9 +1,9 @@
 """A keyed table kept current by a streaming aggregation.
 
 Each micro-batch of an update-mode aggregation carries the new totals of the keys it
-touched. ``foreachBatch`` writes them to ``<table>/batch_id=<n>``, replacing that
-folder if the batch is replayed after a failure, so a batch is applied exactly once.
-Reading the table keeps, per key, the row from the highest batch: the current total.
+touched. ``foreachBatch`` writes them to ``<table>/batch_id=<n>``; readers see a batch once
+it is complete, and a replay leaves it alone, so it is applied exactly once. A table belongs to one
+checkpoint. Reading it keeps, per key, the row from the highest batch: the current total.
 The log grows with batches x touched keys, never with the input rows; :func:`compact`
 folds committed batches into a snapshot so reads stay bounded by keys plus recent
 batches.
@@ -22,11 +22,26 @@ from landalloc.sources.tables import quote
 BATCH_ID = "batch_id"
 
 
+def published(spark: SparkSession, root: str, label: str) -> dict[int, str]:
+    """The finished folders ``<label>=<number>`` below ``root``, by number; those still being written are left out."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return {}
+    folders = [f.getPath() for f in fs.listStatus(path) if f.isDirectory() and f.getPath().getName().startswith(f"{label}=")]
+    return {int(f.getName().split("=", 1)[1]): f.toString() for f in folders if fs.exists(jvm.org.apache.hadoop.fs.Path(f, "_SUCCESS"))}
+
+
 def upsert_writer(table_path: str):
-    """A ``foreachBatch`` function that writes each batch's updated rows under its batch id."""
+    """A ``foreachBatch`` function that writes each batch's updated rows under its batch id.
+
+    A replayed batch has the same rows, so one that is already published stays as it is.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table_path}/{BATCH_ID}={batch_id}")
+        if batch_id not in published(batch.sparkSession, table_path, BATCH_ID):
+            batch.write.mode("overwrite").parquet(f"{table_path}/{BATCH_ID}={batch_id}")
 
     return write
 
@@ -35,40 +50,15 @@ def _base_root(table_path: str) -> str:
     return f"{table_path.rstrip('/')}.base"
 
 
-def _latest_base(spark: SparkSession, table_path: str) -> int | None:
-    """Batch id the newest compacted snapshot covers, or None when there is none."""
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(_base_root(table_path))
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(root):
-        return None
-    done = [st.getPath().getName() for st in fs.listStatus(root)
-            if st.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))]
-    ids = [int(n.split("=", 1)[1]) for n in done if n.startswith("through=")]
-    return max(ids) if ids else None
-
-
-def _log(spark: SparkSession, table_path: str, schema) -> DataFrame | None:
-    with_batch = T.StructType(list(schema.fields) + [T.StructField(BATCH_ID, T.LongType())])
-    try:
-        return spark.read.schema(with_batch).parquet(table_path)
-    except Exception as err:  # no batch folder yet
-        if "PATH_NOT_FOUND" in str(err) or "Unable to infer schema" in str(err):
-            return None
-        raise
-
-
 def _rows_since_base(spark: SparkSession, table_path: str, schema, through: int | None = None) -> DataFrame | None:
     """Log rows newer than the newest snapshot (up to ``through`` when given), plus that snapshot."""
-    base = _latest_base(spark, table_path)
-    log = _log(spark, table_path, schema)
+    base = max(published(spark, _base_root(table_path), "through"), default=None)
+    batches = {n: path for n, path in published(spark, table_path, BATCH_ID).items()
+               if (base is None or n > base) and (through is None or n <= through)}
     parts = []
-    if log is not None:
-        if base is not None:
-            log = log.where(F.col(BATCH_ID) > base)
-        if through is not None:
-            log = log.where(F.col(BATCH_ID) <= through)
-        parts.append(log)
+    if batches:
+        with_batch = T.StructType(list(schema.fields) + [T.StructField(BATCH_ID, T.LongType())])
+        parts.append(spark.read.schema(with_batch).option("basePath", table_path).parquet(*batches.values()))
     if base is not None:
         snapshot = spark.read.schema(schema).parquet(f"{_base_root(table_path)}/through={base}")
         parts.append(snapshot.withColumn(BATCH_ID, F.lit(base).cast("long")))

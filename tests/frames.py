@@ -17,16 +17,20 @@ def duckdb_result(sql: str, data_dir: str) -> pd.DataFrame:
     con = duckdb.connect()
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
-    return con.execute(sql).fetchdf()
+    found = con.execute(sql)
+    return as_given([c[0] for c in found.description], found.fetchall())
+
+
+def as_given(columns, rows) -> pd.DataFrame:
+    """Rows as a frame that keeps null and NaN apart."""
+    return pd.DataFrame([tuple(r) for r in rows], columns=columns, dtype=object)
 
 
 def _norm(v):
     if v is None:
         return (0, "")
     if isinstance(v, float):
-        if math.isnan(v):
-            return (0, "")
-        return (1, v)
+        return (1, v) if math.isfinite(v) else (4, str(v))
     try:
         if pd.isna(v):
             return (0, "")
@@ -52,8 +56,12 @@ def _sort_key(row):
     return tuple((k, round(v, 6) if isinstance(v, float) else v) for k, v in row)
 
 
-def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame, rel: float = 1e-9, abs_tol: float = 1e-9) -> None:
-    """Rows of ``actual`` equal rows of ``expected`` as multisets (column names must match)."""
+def assert_same_rows(actual, expected, rel: float = 1e-9, abs_tol: float = 1e-9) -> None:
+    """Rows of ``actual`` equal rows of ``expected`` as multisets (column names must match).
+
+    Spark frames are collected, so that null and NaN differ.
+    """
+    actual, expected = (x if isinstance(x, pd.DataFrame) else as_given(x.columns, x.collect()) for x in (actual, expected))
     assert list(actual.columns) == list(expected.columns), (list(actual.columns), list(expected.columns))
     a = sorted(rows_of(actual, actual.columns), key=_sort_key)
     e = sorted(rows_of(expected, expected.columns), key=_sort_key)

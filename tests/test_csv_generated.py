@@ -23,5 +23,5 @@ ID = st.one_of(st.none(), st.integers(min_value=-(2**62), max_value=2**62))
 def test_round_trip(spark, rows):
     df = spark.createDataFrame(rows, "name string, id bigint, v double")
     path = write_csv(df, tempfile.mkdtemp(prefix="landalloc-csv-") + "/out", single_file=True)
-    back = read_csv_back(spark, path, {f.name: f.dataType for f in df.schema.fields}).toPandas()
-    assert_same_rows(back, df.toPandas(), rel=0, abs_tol=0)
+    back = read_csv_back(spark, path, {f.name: f.dataType for f in df.schema.fields})
+    assert_same_rows(back, df, rel=0, abs_tol=0)

@@ -19,8 +19,8 @@ def test_round_trip_keeps_odd_text(spark, scratch):
     df = spark.createDataFrame(rows, "name string, id bigint, v double")
     path = write_csv(df, f"{scratch}/out", single_file=True)
     assert len(glob.glob(f"{path}/part-*.csv")) == 1
-    back = read_csv_back(spark, path, {f.name: f.dataType for f in df.schema.fields}).toPandas()
-    assert_same_rows(back, df.toPandas(), rel=0, abs_tol=0)
+    back = read_csv_back(spark, path, {f.name: f.dataType for f in df.schema.fields})
+    assert_same_rows(back, df, rel=0, abs_tol=0)
     text = open(glob.glob(f"{path}/part-*.csv")[0]).read()
     assert text.splitlines()[0] == "name,id,v"
     assert '"say ""hi"", ok"' in text and ".0," not in text.split("\n")[1]
@@ -119,12 +119,12 @@ def test_matrix_through_csv_then_split_equals_direct_split(spark, scratch):
     from landalloc.operators.allocation import allocation_matrix
 
     m = allocation_matrix(fx.allocation(spark), fx.regions(spark), fx.basins(spark), years=[2010, 2015])
-    direct = split_landclass(m, fx.observed(spark), "RockIceDesert", ["snow", "sparse"], [2010, 2015]).toPandas()
+    direct = split_landclass(m, fx.observed(spark), "RockIceDesert", ["snow", "sparse"], [2010, 2015])
     path = write_csv(m, f"{scratch}/matrix", single_file=True)
     via_file = read_projected(spark, path, fmt="csv")
     assert via_file.columns == m.columns
     split_back = split_landclass(via_file, fx.observed(spark), "RockIceDesert", ["snow", "sparse"], [2010, 2015])
-    assert_same_rows(split_back.toPandas(), direct, rel=0, abs_tol=0)
+    assert_same_rows(split_back, direct, rel=0, abs_tol=0)
 
 
 def test_model_export_csv_with_its_own_column_names(spark, scratch):

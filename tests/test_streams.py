@@ -137,3 +137,31 @@ def test_shares_stream_restart_counts_late_tiles_once(spark, scratch):
     got = jobs.current_shares(spark, f"{scratch}/table", ["snow", "sparse"]).toPandas()
     expected = observed_shares(fx.observed(spark, rows + rows[:1]), ["snow", "sparse"]).toPandas()
     assert_same_rows(got, expected)
+
+
+def test_an_unfinished_batch_is_not_read(spark, scratch):
+    import os
+
+    from landalloc.streaming.upserts import read_current, upsert_writer
+
+    rows = spark.createDataFrame([("a", 1.0), ("b", 2.0)], "k string, v double")
+    write = upsert_writer(f"{scratch}/t")
+    write(rows, 0)
+    write(rows.selectExpr("k", "v + 10 AS v"), 1)
+    os.remove(f"{scratch}/t/batch_id=1/_SUCCESS")  # as while the batch is being written
+    assert {r.k: r.v for r in read_current(spark, f"{scratch}/t", ["k"], rows.schema).collect()} == {"a": 1.0, "b": 2.0}
+    write(rows.selectExpr("k", "v + 10 AS v"), 1)
+    assert {r.k: r.v for r in read_current(spark, f"{scratch}/t", ["k"], rows.schema).collect()} == {"a": 11.0, "b": 12.0}
+
+
+def test_a_job_resumes_in_its_run_folder(spark, scratch):
+    from landalloc.plans.streams import observed_shares_stream
+
+    obs = fx.observed(spark)
+    rows = obs.collect()
+    spark.createDataFrame(rows[:2], obs.schema).write.parquet(f"{scratch}/in/observed_cover.parquet")
+    first = observed_shares_stream(spark, f"{scratch}/in", f"{scratch}/run").collect()
+    assert [tuple(r) for r in first] == [(1, 23, 0.25, 0.75)]
+    spark.createDataFrame(rows[2:], obs.schema).write.parquet(f"{scratch}/in/observed_cover_2.parquet")
+    again = observed_shares_stream(spark, f"{scratch}/in", f"{scratch}/run").collect()
+    assert sorted(tuple(r) for r in again) == fx.EXPECTED_SHARES
