@@ -54,12 +54,21 @@ def repeated(numbers: Numbers, answers: list[dict] | None) -> np.ndarray:
     return ((numbers.answered(answers) > 0) | (numbers.counts > 1))[numbers.inverse]
 
 
-def remove_repeated_passages(df: DataFrame, keys: list[str], text: str = "text") -> DataFrame:
+def widened(gone: np.ndarray, data: np.ndarray) -> np.ndarray:
+    """Which bytes belong to a character of UTF-8 that has any byte in ``gone``."""
+    character = np.cumsum((data & 0xC0) != 0x80)
+    touched = np.zeros(len(data) + 1, bool)
+    touched[character[gone]] = True
+    return touched[character]
+
+
+def remove_repeated_passages(df: DataFrame, keys: list[str], text: str = "text", whole_characters: bool = False) -> DataFrame:
     """``keys``, ``n_bytes``, ``n_removed``, ``spans`` (start and length of removed runs) and ``kept`` (bytes) of every row.
 
     A byte goes if a string of ``LENGTH`` bytes that covers it also starts anywhere else, in the
     same text or another; all copies lose it. Texts are UTF-8 and are judged as given. Null and
     empty texts have no bytes; repeated rows of at least ``LENGTH`` bytes lose all of theirs.
+    With ``whole_characters``, a character that would lose some of its bytes loses all of them.
     """
     blocks = materialize_bucketed(lay_out(df, keys, text), "text_blocks", "block")
     total = blocks.agg(F.sum(F.octet_length("data"))).first()[0] or 0
@@ -90,6 +99,8 @@ def remove_repeated_passages(df: DataFrame, keys: list[str], text: str = "text")
             values = []
             for start, end in zip(row["starts"], block.ends.tolist(), strict=True):
                 own = gone[start:end]
+                if whole_characters and own.any():
+                    own = widened(own, block.data[start:end])
                 turns = np.flatnonzero(np.diff(own, prepend=False, append=False)).reshape(-1, 2)
                 spans = [{"start": a, "length": b - a} for a, b in turns.tolist()]
                 values.append((end - start, int(own.sum()), spans, block.data[start:end][~own].tobytes()))
@@ -110,7 +121,6 @@ def without_repeated_passages(df: DataFrame, text: str = "text") -> DataFrame:
     """
     others = [c for c in df.columns if c != text]
     named = df.select(*[F.col(f"`{c}`").alias(f"k{i}") for i, c in enumerate(others)], F.col(f"`{text}`").alias("text"))
-    cut = remove_repeated_passages(named, named.columns[:-1]).where("n_removed = 0 OR n_removed < n_bytes")
-    # A byte that continues a character belongs to none once its first byte is gone.
-    values = {c: F.col(f"k{i}") for i, c in enumerate(others)} | {text: F.expr("replace(try_validate_utf8(cast(kept AS string)), '')")}
+    cut = remove_repeated_passages(named, named.columns[:-1], whole_characters=True).where("n_removed = 0 OR n_removed < n_bytes")
+    values = {c: F.col(f"k{i}") for i, c in enumerate(others)} | {text: F.col("kept").cast("string")}
     return cut.select(*[values[c].alias(c) for c in df.columns])

@@ -68,6 +68,15 @@ def test_repeated_bytes_match_brute_force(spark, texts):
     assert left.count() == sum(n for (size, removed, _), n in expected.items() if removed < size or not size)
 
 
+def test_text_after_a_passage_that_ends_within_a_character_stays(spark):
+    passage = prose(60)
+    # Each pair of letters shares its first byte or its last one, which is repeated with the passage.
+    given = ["one " + passage + "é goes on", "two " + passage + "è stays", "trois é" + passage, "quatre ©" + passage + "漢字", "cinq " + passage + "漣"]
+    left = without_repeated_passages(spark.createDataFrame(list(enumerate(given)), "doc_id int, text string"))
+    expected = {0: "one goes on", 1: "two stays", 2: "trois", 3: "quatre 字", 4: "cinq"}
+    assert {r.doc_id: " ".join(r.text.split()) for r in left.collect()} == expected
+
+
 def test_near_duplicates_match_brute_force(spark, texts):
     def shingles(text: str | None) -> set:
         words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]+", lambda m: m[0].lower(), text or ""))
