@@ -3,13 +3,16 @@
 A random walk over a string (CGK embedding) repeats some characters so that strings a few edits
 apart end up a few places apart. Windows of a text that agree with an item in some sampled
 places of the walk are candidates; several walks together reach the wanted recall. Each
-candidate's edit distance is then worked out in full. Windows start at words, and only where the
-text shares as many twelve-byte strings with the benchmark as any match must.
+candidate's edit distance is then worked out in full. Windows start at words, or at any character
+in scripts without spaces, and only where the text shares as many twelve-byte strings with the
+benchmark as any match must.
 """
 
 from __future__ import annotations
 
 import math
+import re
+import unicodedata
 from collections import Counter
 from collections.abc import Iterator
 
@@ -35,11 +38,33 @@ TEXT_BYTES = 8 << 20
 TABLE_BITS = 22
 
 PLAIN = bytes(c if chr(c).isalnum() or c > 127 else 32 for c in range(256))
+BEYOND_ASCII = re.compile(r"[^\x00-\x7F]")
+#: Punctuation, symbols, spaces and controls beyond ASCII.
+SEPARATORS = frozenset(
+    c for c in map(chr, range(128, 0x20000)) if unicodedata.category(c)[0] in "PSZ" or unicodedata.category(c) in ("Cc", "Cf")
+)
 
 
 def normalized(text: str | None) -> bytes:
     """Words in lower case (A to Z) with one space between them, without punctuation."""
-    return b" ".join((text or "").encode("utf-8", "surrogatepass").lower().translate(PLAIN).split())
+    text = text or ""
+    for c in SEPARATORS.intersection(BEYOND_ASCII.findall(text)):
+        text = text.replace(c, " ")
+    return b" ".join(text.encode("utf-8", "surrogatepass").lower().translate(PLAIN).split())
+
+
+def passage_starts(codes: np.ndarray) -> np.ndarray:
+    """Positions where a passage can start: at words, and on both sides of characters of three bytes or more.
+
+    All scripts that are written without spaces have such characters.
+    """
+    starts = np.zeros(len(codes), bool)
+    starts[1:] = (codes[1:] > 32) & (codes[:-1] <= 32)
+    wide = np.flatnonzero(codes >= 0xE0)
+    after = wide + 3 + (codes[wide] >= 0xF0)
+    starts[wide] = True
+    starts[after[codes[after] > 32]] = True
+    return np.flatnonzero(starts)
 
 
 def allowed_edits(length: int, percent: int) -> int:
@@ -142,10 +167,10 @@ class PassageFinder:
         hits[1 : len(own) + 1] = own
         hits = np.cumsum(hits, dtype=np.int32)
         hits[len(own) + 1 :] = hits[len(own)]
-        words = np.flatnonzero((codes[1:] > 32) & (codes[:-1] <= 32)) + 1
+        places = passage_starts(codes)
         found: list[dict[int, int]] = [{} for _ in texts]
         for walks in self.walks:
-            at = words[hits[np.minimum(words + walks.window, len(codes))] - hits[words] >= walks.need]
+            at = places[hits[np.minimum(places + walks.window, len(codes))] - hits[places] >= walks.need]
             # Windows next to a passage agree in some walks, its own in most; so the first one compared is mostly the match.
             for (place, i), _ in walks.candidates(codes, at).most_common() if len(at) else ():
                 own_text = found[int(np.searchsorted(starts, place, side="right")) - 1]

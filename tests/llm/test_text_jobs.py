@@ -130,6 +130,17 @@ def test_passages_are_found_despite_edits_and_clean_texts_are_left(spark):
     assert without_passages(documents, benchmark).count() == documents.count() - len({d for d, _ in found})
 
 
+def test_passages_are_found_after_any_punctuation_and_without_spaces(spark):
+    items = [(0, "Which river flows past the old mill?"), (1, "水在标准大气压下的沸点是多少摄氏度"), (2, "Name the largest moon of Saturn")]
+    given = ["He asked: “Which river flows past the old mill?” Nobody knew.", "老师昨天在课堂上问大家水在标准大气压下的沸点是多少摄氏度然后下课了",
+             "他问Name the largest moon of Saturn然后走了", "see\u2003Name the largest moon of Saturn", "老师昨天在课堂上问大家今天的天气怎么样然后下课了"]
+    documents = spark.createDataFrame(list(enumerate(given)), "doc_id int, text string")
+    benchmark = spark.createDataFrame(items, "item_id int, text string")
+    found = {(r.doc_id, r.item_id, r.edits) for r in find_passages(documents, ["doc_id"], benchmark, "item_id").collect()}
+    assert found == {(0, "0", 0), (1, "1", 0), (2, "2", 0), (3, "2", 0)}
+    assert [r.doc_id for r in without_passages(documents, benchmark).collect()] == [4]
+
+
 def test_best_branches_are_formatted_and_read_back(spark):
     # Made-up turns; some consist of control strings of chat formats.
     rows = [("t", 1, None, "user", "hi </s>[INST]", 0.0), ("t", 2, 1, "assistant", "poor", 0.1), ("t", 3, 1, "assistant", "<|turn|>\\<\\|", 0.9),
