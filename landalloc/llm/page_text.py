@@ -3,6 +3,10 @@
 Every element gets a density: characters outside links, per tag. The element whose children
 have the largest sum of densities lies in the article; from it the selection widens towards
 the page's body as long as the elements passed are denser than the body itself.
+
+Menus, notices and the like are left out by their tags and names. Names can mislead, though, so an
+element that holds most of the page's text or its longest article goes only if density finds the
+article elsewhere.
 """
 
 from __future__ import annotations
@@ -19,14 +23,16 @@ TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)",
     re.S,
 )
-NAMED = re.compile(r"\b(?:class|id|role|hidden)\b(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?", re.I)
+ATTRIBUTE = re.compile(r"([^\s=\"'>/]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?")
 
 #: Elements without an end tag.
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is text up to their own end tag.
 RAW = set("script style textarea title noscript template iframe xmp svg math".split())
 #: Elements that never hold the article's text.
-APART = set("head nav footer aside form button select dialog menu object video audio canvas".split()) | RAW
+APART = set("head button select object video audio canvas".split()) | RAW
+#: Elements that mostly stand beside the article.
+ASIDE = set("nav footer aside form dialog menu".split())
 #: Elements within a line; any other element starts and ends a block.
 INLINE = set(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup "
@@ -47,11 +53,16 @@ WHOLE_PAGE = {"html", "body", "article", "main"}
 
 
 class Node:
-    __slots__ = ("tag", "parent", "dropped", "chars", "link_chars", "tags", "link_tags", "sum")
+    __slots__ = ("tag", "parent", "dropped", "beside", "own_chars", "chars", "link_chars", "tags", "link_tags", "sum")
+
+    def __init__(self, tag: str, parent: int, dropped: bool, beside: bool = False) -> None:
+        self.tag, self.parent, self.dropped, self.beside = tag, parent, dropped, beside
+        self.own_chars = 0
+        self.reset()
 
-    def __init__(self, tag: str, parent: int, dropped: bool) -> None:
-        self.tag, self.parent, self.dropped = tag, parent, dropped
-        self.chars = self.link_chars = self.link_tags = 0
+    def reset(self) -> None:
+        self.chars = 0 if self.dropped else self.own_chars
+        self.link_chars = self.link_tags = 0
         self.tags, self.sum = 1, 0.0
 
     @property
@@ -59,19 +70,20 @@ class Node:
         return max(self.chars - self.link_chars, 0) / max(self.tags - self.link_tags, 1)
 
 
-def stands_beside(tag: str, attributes: str, in_article: bool) -> bool:
-    """Whether an element is a menu, notice, advert, form or the like, by its tag or its names."""
-    if tag in APART or tag == "header" and not in_article:
-        return True
+def judge(tag: str, attributes: str, in_article: bool) -> tuple[bool, bool]:
+    """Whether an element is never part of the article, and whether its tag or names say that it stands beside it."""
+    beside = tag in ASIDE or tag == "header" and not in_article
+    if tag in APART:
+        return True, beside
     if not attributes or tag in WHOLE_PAGE:
-        return False
-    for m in NAMED.finditer(attributes):
-        if m[0].lower() == "hidden":
-            return True
-        names = next((x for x in m.groups() if x), "").lower()
-        if BESIDE.intersection(re.split(r"[^a-z]+", names)):
-            return True
-    return False
+        return False, beside
+    for name, *values in ATTRIBUTE.findall(attributes):
+        name = name.lower()
+        if name == "hidden":
+            return True, beside
+        if name in ("class", "id", "role") and not beside:
+            beside = not BESIDE.isdisjoint(re.split(r"[^a-z]+", "".join(values).lower()))
+    return False, beside
 
 
 def parse(html: str) -> tuple[list[Node], list[tuple[int, str]]]:
@@ -110,7 +122,8 @@ def parse(html: str) -> tuple[list[Node], list[tuple[int, str]]]:
         attributes = m[3] or m[6] or ""
         above = nodes[stack[-1]]
         in_article = any(nodes[i].tag in ("article", "main") for i in stack) if tag == "header" else False
-        nodes.append(Node(tag, stack[-1], above.dropped or stands_beside(tag, attributes, in_article)))
+        apart, beside = judge(tag, attributes, in_article)
+        nodes.append(Node(tag, stack[-1], above.dropped or apart, beside))
         if tag == "br":
             texts.append((stack[-1], "\n"))
         if tag in VOID or attributes.endswith("/") and tag in RAW:
@@ -124,10 +137,42 @@ def parse(html: str) -> tuple[list[Node], list[tuple[int, str]]]:
     return nodes, texts
 
 
-def select(nodes: list[Node], texts: list[tuple[int, str]]) -> int:
-    """The element that holds the article."""
-    for i, text in texts:
-        nodes[i].chars += 0 if nodes[i].dropped else len("".join(text.split()))
+def drop_beside(nodes: list[Node]) -> set[int]:
+    """Drop the elements beside the article; return those that hold too much to be judged by their names."""
+    held, linked = [0] * len(nodes), [False] * len(nodes)
+    for i, n in enumerate(nodes):
+        linked[i] = n.tag == "a" or n.parent >= 0 and linked[n.parent]
+        held[i] = 0 if n.dropped or linked[i] else n.own_chars
+    for i in range(len(nodes) - 1, 0, -1):
+        held[nodes[i].parent] += held[i]
+    around: set[int] = set()
+    for tag in ("article", "main"):
+        longest = max((i for i, n in enumerate(nodes) if n.tag == tag and held[i]), key=held.__getitem__, default=0)
+        around.update(path_up(nodes, longest))
+    doubtful = {i for i, n in enumerate(nodes) if n.beside and not n.dropped and (i in around or 2 * held[i] > held[0])}
+    drop(nodes, {i for i, n in enumerate(nodes) if n.beside} - doubtful)
+    return {i for i in doubtful if not nodes[i].dropped}
+
+
+def drop(nodes: list[Node], chosen: set[int]) -> None:
+    """Drop elements and all that is in them."""
+    for i, n in enumerate(nodes):
+        n.dropped = n.dropped or i in chosen or n.parent >= 0 and nodes[n.parent].dropped
+
+
+def path_up(nodes: list[Node], i: int) -> set[int]:
+    """An element and those around it."""
+    path = set()
+    while i > 0:
+        path.add(i)
+        i = nodes[i].parent
+    return path
+
+
+def densest(nodes: list[Node]) -> int:
+    """The element whose children have the largest sum of densities."""
+    for n in nodes:
+        n.reset()
     for i in range(len(nodes) - 1, 0, -1):
         n = nodes[i]
         if n.tag == "a":
@@ -138,9 +183,20 @@ def select(nodes: list[Node], texts: list[tuple[int, str]]) -> int:
         up.tags += n.tags
         up.link_tags += n.link_tags
         up.sum += n.density
-    body = next((i for i, n in enumerate(nodes) if n.tag == "body"), 0)
     inside = [i for i in range(len(nodes)) if not nodes[i].dropped and nodes[i].tag != "html"]
-    best = max(inside, key=lambda i: (nodes[i].sum + nodes[i].density * (nodes[i].tag not in INLINE), -i))
+    return max(inside, key=lambda i: (nodes[i].sum + nodes[i].density * (nodes[i].tag not in INLINE), -i))
+
+
+def select(nodes: list[Node], texts: list[tuple[int, str]]) -> int:
+    """The element that holds the article; what stands beside it is dropped."""
+    for i, text in texts:
+        nodes[i].own_chars += len("".join(text.split()))
+    doubtful = drop_beside(nodes)
+    best = densest(nodes)
+    while elsewhere := {i for i in doubtful if not nodes[i].dropped} - path_up(nodes, best):
+        drop(nodes, elsewhere)
+        best = densest(nodes)
+    body = next((i for i, n in enumerate(nodes) if n.tag == "body"), 0)
     threshold = nodes[body].density
     while nodes[best].tag not in WHOLE_PAGE and (up := nodes[best].parent) > 0 and up != body:
         if nodes[up].density < threshold and nodes[best].tag not in INLINE:

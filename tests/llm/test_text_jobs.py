@@ -205,6 +205,19 @@ def test_page_text(spark):
     assert {r.page_id: (r.text, r.n_chars) for r in rows.collect()} == {1: (expected, len(expected)), 2: ("", 0), 3: ("", 0), 4: ("", 0), 5: ("a < b", 5)}
 
 
+@pytest.mark.parametrize("around", [
+    '<div style="overflow:hidden"><article>{}</article></div>',
+    '<div class="layout has-sidebar"><article>{}</article><div class="sidebar"><p>Other pages</p></div></div>',
+    '<form action="/"><div>{}</div><div class="related"><p>Other pages</p></div></form>',
+    '<div aria-hidden="false">{}</div><div hidden=""><p>Not shown</p></div>',
+    '<div>{}</div><section id="comments"><article><p>Great!</p></article></section>',
+])
+def test_names_around_an_article_do_not_hide_it(around):
+    article = [f"Paragraph {i} of the article goes on for some words." for i in range(6)]
+    page = around.format("".join(f"<p>{p}</p>" for p in article))
+    assert main_text(f"<html><body><nav><a href=/>Home</a></nav>{page}<footer>(c)</footer></body></html>") == " ".join(article)
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert remove_repeated_passages(none, ["doc_id"]).count() == 0
