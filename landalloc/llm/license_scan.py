@@ -1,17 +1,22 @@
 """Find licence phrases and licence texts in documents.
 
 Phrases are places where given words stand consecutively. Licence texts are found by an
-exact set-similarity join of text blocks with templates: words are ordered from the rarest
-in the corpus to the most frequent, and a block is compared with a template only if it
-holds a word of the template's prefix and enough further words can still follow.
+exact set-similarity join of texts with templates: words are ordered from the rarest in the
+corpus to the most frequent, and a text is compared with a template only if it holds a word
+of the template's prefix and enough further words can still follow. Where a whole text holds
+a template's words, its lines are compared alone, and so is every run of as many words as the
+template has, as licence texts are mostly wrapped over several lines.
 """
 
 from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_right
 from collections import Counter
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +24,7 @@ from pyspark.sql import functions as F
 from landalloc.llm.textrows import map_texts
 
 WORD = re.compile(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
-BLOCK_END = re.compile(rb"\n")
+LINE_END = re.compile(rb"\n")
 
 #: Words that stand together, and the label they give.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
@@ -50,7 +55,7 @@ TEMPLATES = {
     ],
     "cc-by-nc": ["Licensed under CC BY-NC 4.0"],
 }
-#: Share of a template's distinct words that a block must hold.
+#: Share of a template's distinct words that a line or run of words must hold.
 MIN_CONTAINMENT = 0.85
 
 FOUND = (
@@ -64,32 +69,64 @@ def words_of(text: str | None) -> list[bytes]:
     return WORD.findall((text or "").encode("utf-8", "surrogatepass").lower())
 
 
+class Template(NamedTuple):
+    label: str
+    words: list[bytes]
+    need: int
+    length: int
+
+
 class TemplateIndex:
     """Templates by the words of their prefixes."""
 
     def __init__(self, templates: dict[str, list[str]], frequency: dict[bytes, int], share: float) -> None:
         self.order = lambda w: (frequency.get(w, 0), w)
-        self.by_word: dict[bytes, list[tuple[int, list[bytes], int, str]]] = {}
+        self.by_word: dict[bytes, list[tuple[int, Template]]] = {}
         for label, texts in templates.items():
             for text in texts:
-                words = sorted(set(words_of(text)), key=self.order)
+                given = words_of(text)
+                words = sorted(set(given), key=self.order)
                 need = math.ceil(share * len(words))
                 for place, w in enumerate(words[: len(words) - need + 1]):
-                    self.by_word.setdefault(w, []).append((place, words, need, label))
+                    self.by_word.setdefault(w, []).append((place, Template(label, words, need, len(given))))
 
-    def matches(self, block: set[bytes]) -> dict[str, float]:
-        """Label to containment of the templates that a block's words hold sufficiently."""
-        found: dict[str, float] = {}
+    def matches(self, block: set[bytes]) -> Iterator[tuple[Template, float]]:
+        """Templates that a block's words hold sufficiently, with their containment."""
         for w in block & self.by_word.keys():
-            for place, words, need, label in self.by_word[w]:
+            for place, template in self.by_word[w]:
+                _, words, need, _ = template
                 # Too short a block, or too few words from this one on, cannot reach the threshold.
                 # A template's first word in the block is the one to count from.
                 if len(block) < need or len(words) - place < need or any(x in block for x in words[:place]):
                     continue
                 held = sum(x in block for x in words[place:])
                 if held >= need:
-                    found[label] = max(found.get(label, 0.0), held / len(words))
-        return found
+                    yield template, held / len(words)
+
+
+def runs(words: list[bytes], template: Template) -> Iterator[tuple[int, float]]:
+    """Where runs of a template's length hold it sufficiently: first word and containment of the best of those that overlap."""
+    sought = set(template.words)
+    at = [i for i, w in enumerate(words) if w in sought]
+    held: Counter[bytes] = Counter()
+    low, best, end = 0, None, -1
+    for i in at:
+        held[words[i]] += 1
+        # The run ends here; what stands too far before it goes, and so do first words that it holds again.
+        while at[low] <= i - template.length or held[words[at[low]]] > 1:
+            held[words[at[low]]] -= 1
+            if not held[words[at[low]]]:
+                del held[words[at[low]]]
+            low += 1
+        if len(held) < template.need:
+            continue
+        if best and at[low] > end:
+            yield best[1], best[0] / len(template.words)
+            best = None
+        if not best or len(held) > best[0]:
+            best, end = (len(held), at[low]), i
+    if best:
+        yield best[1], best[0] / len(template.words)
 
 
 def word_documents(df: DataFrame, text: str, words: set[bytes]) -> dict[bytes, int]:
@@ -112,7 +149,7 @@ def license_scan(df: DataFrame, keys: list[str], text: str = "text", phrases: di
     """``keys`` and the columns of ``FOUND`` for every row.
 
     ``n_base``, ``first_word``, ``last_word`` and ``base_labels`` tell of the phrases; ``blocks``
-    has the lines that hold a template, and ``labels`` those of both. ``score`` is 1 if a phrase
+    has the lines in which a template stands or starts, and ``labels`` those of both. ``score`` is 1 if a phrase
     stands in the text, else the best containment, else 0. Null and empty texts have no words
     and no labels; repeated rows are scanned alike.
     """
@@ -120,7 +157,7 @@ def license_scan(df: DataFrame, keys: list[str], text: str = "text", phrases: di
     sought = [(words_of(phrase), label) for phrase, label in phrases.items()]
 
     def scan(text: str | None, index: TemplateIndex) -> tuple:
-        lines = [WORD.findall(line) for line in BLOCK_END.split((text or "").encode("utf-8", "surrogatepass").lower())]
+        lines = [WORD.findall(line) for line in LINE_END.split((text or "").encode("utf-8", "surrogatepass").lower())]
         words = [w for line in lines for w in line]
         held = set(words)
         places: list[int] = []
@@ -131,9 +168,14 @@ def license_scan(df: DataFrame, keys: list[str], text: str = "text", phrases: di
                 at = [i for i, w in enumerate(words) if w == phrase[0] and words[i : i + n] == phrase]
                 places += at
                 base |= {label} if at else set()
-        blocks = []
-        if not held.isdisjoint(index.by_word):
-            blocks = [(i, *m) for i, line in enumerate(lines) for m in sorted(index.matches(set(line)).items())]
+        found: dict[tuple[int, str], float] = {}
+        if whole := [template for template, _ in index.matches(held)]:
+            standing = [(i, t.label, share) for i, line in enumerate(lines) for t, share in index.matches(set(line))]
+            ends = list(accumulate(map(len, lines)))
+            standing += [(bisect_right(ends, first), t.label, share) for t in whole for first, share in runs(words, t)]
+            for i, label, share in standing:
+                found[i, label] = max(found.get((i, label), 0.0), share)
+        blocks = [(*place, share) for place, share in sorted(found.items())]
         return (
             len(words), len(places), min(places, default=None), max(places, default=None), ",".join(sorted(base)),
             ",".join(sorted(base | {b[1] for b in blocks})), 1.0 if places else max((b[2] for b in blocks), default=0.0),

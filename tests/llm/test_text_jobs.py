@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import textwrap
 from collections import Counter, defaultdict
 
 import pytest
@@ -14,7 +15,7 @@ from landalloc.llm.byte_pairs import SPLIT_PATTERN, decode_ids, encode_texts, re
 from landalloc.llm.decontamination import find_passages, without_passages
 from landalloc.llm.external_shuffle import external_shuffle
 from landalloc.llm.language_id import identify_languages, learn_languages
-from landalloc.llm.license_scan import license_scan
+from landalloc.llm.license_scan import TEMPLATES, license_scan
 from landalloc.llm.page_text import main_text, page_text
 from landalloc.llm.quality_rules import quality_rules, without_poor_texts
 from landalloc.llm.repeated_passages import LENGTH, remove_repeated_passages, without_repeated_passages
@@ -174,6 +175,17 @@ def test_licences(spark):
     assert (made[2].n_words, made[2].first_word, made[2].labels, made[2].score) == (0, None, "", 0.0) and made[3].labels == ""
 
 
+def test_licences_wrapped_over_lines(spark):
+    mit, bsd, gpl = TEMPLATES["mit"][1], TEMPLATES["bsd"][0], TEMPLATES["gpl-notice"][0]
+    wrapped = [prose(90) + "\n" + textwrap.fill(t, 76, initial_indent=" * ", subsequent_indent=" * ") + "\n" + prose(90) for t in (mit, bsd, gpl)]
+    scattered = "\n".join(w + " " + prose(30) for w in bsd.split())
+    given = [*wrapped, mit, scattered, wrapped[0] + "\n" + wrapped[0]]
+    made = {r.doc_id: r for r in license_scan(spark.createDataFrame(list(enumerate(given)), "doc_id int, text string"), ["doc_id"]).collect()}
+    assert [made[i].labels for i in range(6)] == ["mit", "bsd", "gpl,gpl-notice", "mit", "", "mit"]
+    assert [len(made[i].blocks) for i in range(6)] == [1, 1, 1, 1, 0, 2]
+    assert made[0].score == made[1].score == 1.0 and given[0].split("\n")[made[0].blocks[0].block].startswith(" * Permission")
+
+
 def test_quality_counts_and_verdicts(spark):
     good = prose(120)
     menu = "\n".join(["home | about | news | shop | contact us"] * 3)
