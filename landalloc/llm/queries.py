@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from landalloc.llm.byte_pairs import decode_ids, encode_texts, read_ranks
 from landalloc.llm.decontamination import find_passages
-from landalloc.llm.external_shuffle import external_shuffle
+from landalloc.llm.external_shuffle import external_shuffle, write_shards
 from landalloc.llm.language_id import identify_languages, learn_languages
 from landalloc.llm.license_scan import license_scan
 from landalloc.llm.page_text import page_text
@@ -18,7 +18,7 @@ from landalloc.llm.repeated_passages import remove_repeated_passages
 from landalloc.llm.reply_trees import format_reply_trees, read_learned, read_turns
 from landalloc.llm.shingle_join import similar_documents
 from landalloc.llm.textrows import map_texts
-from landalloc.runtime import materialize
+from landalloc.runtime import materialize, work_folder
 
 SHARDS = 24
 
@@ -96,13 +96,14 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's place after a full shuffle into shards of equal row counts."""
+    """Every document's place after a full shuffle into shards of equal row counts, with size and checksum of its text there."""
     text = F.coalesce(F.col("text"), F.lit(""))
-    documents = table(spark, folder, "documents").select(
-        "doc_id", (F.octet_length(text) + 8).cast("bigint").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32")
-    )
-    return external_shuffle(documents, SHARDS).select(
-        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    size = (F.octet_length(text) + 8).cast("bigint")
+    shuffled = external_shuffle(table(spark, folder, "documents").withColumn("size", size), SHARDS)
+    shards = spark.read.schema(shuffled.schema).parquet(write_shards(shuffled, work_folder(spark, "shards")))
+    return shards.select(
+        "doc_id", size.alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"), F.lit("rows").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
     )
 
 

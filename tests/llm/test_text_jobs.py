@@ -6,6 +6,7 @@ import os
 import random
 import re
 import textwrap
+import zlib
 from collections import Counter, defaultdict
 
 import pytest
@@ -18,9 +19,11 @@ from landalloc.llm.language_id import identify_languages, learn_languages
 from landalloc.llm.license_scan import TEMPLATES, license_scan
 from landalloc.llm.page_text import main_text, page_text
 from landalloc.llm.quality_rules import quality_rules, without_poor_texts
+from landalloc.llm.queries import document_shards
 from landalloc.llm.repeated_passages import LENGTH, remove_repeated_passages, without_repeated_passages
 from landalloc.llm.reply_trees import escape, format_reply_trees, read_learned, read_turns, unescape
 from landalloc.llm.shingle_join import similar_documents, without_near_duplicates
+from landalloc.runtime import written_tables
 
 # "row" and "block" are also names that the jobs use.
 SCHEMA = "doc_id bigint, text string, lang string, row int, block string"
@@ -207,6 +210,17 @@ def test_shuffle_deals_every_row_once(spark):
     assert [r.key for r in dealt.orderBy("slot", "shard").limit(50).collect()] != sorted(r.key for r in dealt.limit(50).collect())
 
 
+def test_whole_documents_are_shuffled_and_written(spark, scratch, texts):
+    frame(spark, texts).write.parquet(f"{scratch}/documents.parquet")
+    before = set(written_tables())
+    dealt = document_shards(spark, scratch).collect()
+    (path,) = [p for p in written_tables() if p not in before and "/shards" in p]
+    written = spark.read.parquet(path).collect()
+    assert Counter(r.text for r in written) == Counter(texts)
+    expected = Counter((r.shard, r.slot, r.doc_id, len((r.text or "").encode()) + 8, zlib.crc32((r.text or "").encode())) for r in written)
+    assert Counter((r.shard, r.slot, r.doc_id, r.size, r.text_crc32) for r in dealt) == expected
+
+
 def test_page_text(spark):
     page = """<html><head><title>T</title><script>var a = "</p>";</script></head><body><header>Site</header><nav><a href=/>Home</a></nav>
     <div class="content"><h1>Tit&amp;le</h1><p>First <b>par</b>agraph,\n with a <a href=x>link</a> and words enough.<p>Second&nbsp;one<br>goes on.
