@@ -56,7 +56,10 @@ def read_learned(formatted: str, spans: list[dict]) -> str:
 
 
 def branch_nodes(replies: DataFrame, branches: int) -> DataFrame:
-    """``tree``, ``leaf``, ``node`` and ``above`` (distance to the leaf) along the best branches of each tree."""
+    """``tree``, ``leaf``, ``node`` and ``above`` (distance to the leaf) along the best branches of each tree.
+
+    Rows are joined on ``tree``, which must not be null; :func:`format_reply_trees` wraps it for that.
+    """
     links = replies.select("tree", "node", F.when(F.col("parent") != F.col("node"), F.col("parent")).alias("parent"), "score")
     known = links.select("tree", F.col("node").alias("parent"), F.lit(True).alias("known"))
     # A reply to a message that is missing starts a tree of its own.
@@ -92,9 +95,11 @@ def format_reply_trees(replies: DataFrame, branches: int = 1) -> DataFrame:
 
     ``replies`` has ``tree``, ``node`` (unique in its tree), ``parent`` (null for the first
     message), ``role``, ``text`` and ``score``. Branches rank by mean score, then the longer one,
-    then the smaller node. Null roles, texts and scores count as empty and 0; an empty table
-    gives no conversation; replies in a circle are an error.
+    then the smaller node. Rows with a null ``tree`` are one tree. Null roles, texts and scores
+    count as empty and 0; an empty table gives no conversation; replies in a circle are an error.
     """
+    # Joins match a struct that holds a null, but no null.
+    replies = replies.withColumn("tree", F.struct("tree"))
     path = branch_nodes(replies, branches)
     turns = path.join(replies.select("tree", "node", "role", "text"), ["tree", "node"]).groupBy("tree", "leaf").agg(
         F.array_sort(F.collect_list(F.struct((-F.col("above")).alias("at"), "role", "text"))).alias("turns")
@@ -103,4 +108,4 @@ def format_reply_trees(replies: DataFrame, branches: int = 1) -> DataFrame:
     def start() -> Callable[[list], list[tuple]]:
         return lambda rows: [format_turns(t) for t in rows]
 
-    return map_texts(turns, ["tree", "leaf"], "turns", FORMATTED, start)
+    return map_texts(turns.withColumn("tree", F.col("tree.tree")), ["tree", "leaf"], "turns", FORMATTED, start)

@@ -19,7 +19,7 @@ from landalloc.llm.language_id import identify_languages, learn_languages
 from landalloc.llm.license_scan import TEMPLATES, license_scan
 from landalloc.llm.page_text import main_text, page_text
 from landalloc.llm.quality_rules import quality_rules, without_poor_texts
-from landalloc.llm.queries import document_shards
+from landalloc.llm.queries import conversation_digest, document_shards
 from landalloc.llm.repeated_passages import LENGTH, remove_repeated_passages, without_repeated_passages
 from landalloc.llm.reply_trees import escape, format_reply_trees, read_learned, read_turns, unescape
 from landalloc.llm.shingle_join import similar_documents, without_near_duplicates
@@ -159,6 +159,13 @@ def test_best_branches_are_formatted_and_read_back(spark):
         format_reply_trees(spark.createDataFrame([("c", 1, 2, "user", "a", 0.0), ("c", 2, 1, "user", "b", 0.0)], replies.schema))
 
 
+def test_turns_without_a_conversation_id_are_one_conversation(spark):
+    # Made-up turns.
+    rows = [(None, 1, "user", "hello"), (None, 2, "assistant", "good day"), (None, 3, "user", "bye"), ("a", 1, "user", "hi")]
+    given = spark.createDataFrame(rows, "conv_id string, turn int, role string, text string")
+    assert {r.conv_id: (r.n_turns, r.loss_chars) for r in conversation_digest(given).collect()} == {None: (3, 8), "a": (1, 0)}
+
+
 def test_languages_of_held_out_texts(spark):
     sounds = {"aa": ["ba", "lo", "mi"], "bb": ["kr", "ost", "ug"], "cc": ["ñe", "ça", "üß"]}
     made = [(i, " ".join("".join(RNG.choice(s) for _ in range(3)) for _ in range(12)), name) for i, (name, s) in enumerate(list(sounds.items()) * 40)]
