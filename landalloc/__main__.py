@@ -3,10 +3,13 @@
     python -m landalloc allocation_matrix /data/run42 /out/matrix --format csv
     python -m landalloc --list
 
-With ``--exports``, ``matrix`` and ``split`` work on files of your own instead of a data folder:
+With ``--exports``, ``matrix`` and ``split`` work on files of your own instead of a data folder; with
+``--matrix``, ``split`` takes a matrix that exists already:
 
     python -m landalloc split /out/split --exports "exports/*.csv" --regions regions.csv --basins basins.csv \\
         --observed observed.csv --target RockIceDesert --classes snow sparse --years 2010 2030 2050
+    python -m landalloc split /out/split --matrix projected.csv --observed observed.csv \\
+        --target RockIceDesert --classes snow sparse
 
 The session comes from ``SparkSession.builder.getOrCreate()``, so ``spark-submit``
 options (master, memory, ``spark.checkpoint.dir``) apply as usual.
@@ -22,8 +25,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from landalloc import settings as S
+from landalloc.operators.allocation import LookupFields
 from landalloc.plans import audits, comparisons, matrix, observed, split, streams
-from landalloc.plans.from_files import InputFiles, matrix_from_files, split_from_files
+from landalloc.plans.from_files import InputFiles, matrix_from_files, split_from_files, split_matrix_file
 from landalloc.runtime import remove_written
 from landalloc.sources.csv_files import write_csv
 
@@ -45,11 +49,15 @@ def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 def run_on_files(spark: SparkSession, args: argparse.Namespace) -> None:
     """``matrix`` or ``split`` on the files that the options name."""
-    files = InputFiles(args.exports, args.regions, args.basins, args.observed, args.input_format)
+    files = InputFiles(args.exports, args.regions, args.basins, args.observed, args.matrix, args.input_format, not args.no_line_breaks)
+    fields = LookupFields(args.region_name, args.region_id, args.basin_name, args.basin_id)
+    split_options = (args.target, args.classes, args.years, args.subregion, args.year_prefix)
     if args.job == "matrix":
-        write_csv(matrix_from_files(spark, files, args.years, args.year_prefix), args.data, single_file=args.single_file)
+        matrix_from_files(spark, files, args.data, args.years, args.year_prefix, fields=fields)
+    elif args.matrix:
+        split_matrix_file(spark, files, args.data, *split_options)
     else:
-        split_from_files(spark, files, args.data, args.target, args.classes, args.years, args.subregion, args.year_prefix)
+        split_from_files(spark, files, args.data, *split_options, fields=fields)
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -61,8 +69,11 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--single-file", action="store_true", help="write CSV as one file")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     own = parser.add_argument_group("jobs matrix and split on files of your own")
-    for name in ("exports", "regions", "basins", "observed"):
+    for name in ("exports", "regions", "basins", "observed", "matrix"):
         own.add_argument(f"--{name}", help="file, folder or pattern")
+    own.add_argument("--no-line-breaks", action="store_true", help="text in CSV files has no line breaks: tasks may share a file")
+    for name, column in (("region-name", S.REGION_NAME), ("region-id", S.REGION_ID_FIELD), ("basin-name", S.BASIN_NAME), ("basin-id", S.BASIN_ID_FIELD)):
+        own.add_argument(f"--{name}", default=column, help="column of the lookup file")
     own.add_argument("--input-format", default="csv", choices=["csv", "parquet", "orc", "json"])
     own.add_argument("--years", type=int, nargs="+", default=S.DEFAULT_YEARS)
     own.add_argument("--target", help="class to split")
@@ -74,17 +85,20 @@ def main(argv: list[str] | None = None) -> int:
     if args.list:
         print("\n".join(available))
         return 0
-    if args.exports:
-        needed = [args.data, args.regions, args.basins] + ([args.observed, args.target, args.classes] if args.job == "split" else [])
-        if args.job not in ("matrix", "split") or not all(needed):
-            parser.error("matrix needs an output folder, --regions and --basins; split also --observed, --target and --classes")
+    own_files = args.exports or args.matrix
+    if own_files:
+        needed = [args.data] + ([args.regions, args.basins] if args.exports else [])
+        needed += [args.observed, args.target, args.classes] if args.job == "split" else [args.exports]
+        if args.job not in ("matrix", "split") or args.exports and args.matrix or not all(needed):
+            parser.error("matrix needs an output folder, --exports, --regions and --basins; split needs these or --matrix, "
+                         "and --observed, --target and --classes")
     elif not (args.job and args.data and args.output):
         parser.error("job, data and output are required")
     elif args.job not in available:
         parser.error(f"unknown job {args.job!r}; use --list")
     spark = SparkSession.builder.appName(f"landalloc {args.job}").getOrCreate()
     try:
-        if args.exports:
+        if own_files:
             run_on_files(spark, args)
         elif args.format == "csv":
             write_csv(available[args.job](spark, args.data), args.output, single_file=args.single_file)

@@ -1,9 +1,9 @@
 """From the long allocation export to the region-by-basin-by-class matrix.
 
-Plan: a first scan of years and labels stops the job at a label that cannot be decoded. The
-second one (year filter and column pruning reach Parquet) decodes each row, attaches the ids
-of the two lookups and sums by the matrix's own keys, so the exports are shuffled once and
-never copied. Map-side partial sums absorb skew: a region holding a third of all rows still
+Plan: a first scan of the needed columns stops the job at a label that cannot be decoded and, where
+columns depend on it, tells which years have rows. The second one (year filter and column pruning
+reach Parquet) decodes each row, attaches the ids of the two lookups and sums by the matrix's own
+keys, so the exports are read twice at most, shuffled once and never copied. Map-side partial sums absorb skew: a region holding a third of all rows still
 sends one partial row per key and task.
 """
 
@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landalloc import settings as S
@@ -106,6 +106,12 @@ def raise_for_bad_labels(labels: DataFrame, sample: int = 5) -> None:
     raise ValueError(f"cannot decode land-allocation label(s) in listed years: {shown}")
 
 
+def label_or_error(label: Column, grammar: LabelGrammar = DEFAULT_GRAMMAR) -> Column:
+    """``label`` itself, or an error that stops the job when it cannot be decoded."""
+    message = F.concat(F.lit("cannot decode land-allocation label(s) in listed years: "), F.coalesce(label, F.lit("<null>")))
+    return F.when(decode(label, grammar).decodable, label).otherwise(F.raise_error(message))
+
+
 def decode_groups(groups: DataFrame, stats: dict, grammar: LabelGrammar = DEFAULT_GRAMMAR,
                   fields: LookupFields = DEFAULT_FIELDS, fail: bool = True, extra: Sequence[str] = ()) -> DataFrame:
     """Attach decoded labels to written label groups, renaming the region column.
@@ -149,7 +155,7 @@ def rows_with_ids(rows: DataFrame, regions: DataFrame, basins: DataFrame, fields
     )
 
 
-def surviving_rows(
+def decoded_rows(
     alloc: DataFrame,
     regions: DataFrame,
     basins: DataFrame,
@@ -158,17 +164,9 @@ def surviving_rows(
     fields: LookupFields = DEFAULT_FIELDS,
     extra: Sequence[str] = (),
 ) -> DataFrame:
-    """Listed-year rows, decoded, with both ids; rows lacking an id are dropped.
-
-    Labels that cannot be decoded stop the job here, also those of rows that have no id.
-    Columns: ``extra``, region name, basin name, ``region_id``, ``metric_id``, ``base_class``,
-    ``use_suffix``, ``landclass``, ``year``, ``value`` (null for NaN) and ``rows`` (1).
-    """
+    """Listed-year rows, decoded, with both ids, without a check of their labels (see :func:`surviving_rows`)."""
     listed = filter_years(alloc, check_years(years))
     d = decode(F.col(S.ALLOC_LABEL), grammar)
-    labels = listed.select(S.ALLOC_LABEL, d.decodable.alias("decodable"))
-    if not labels.where(~F.col("decodable")).isEmpty():
-        raise_for_bad_labels(labels.distinct())
     rows = listed.select(
         *[F.col(quote(c)) for c in extra],
         F.col(S.ALLOC_REGION).alias(fields.region_name),
@@ -183,6 +181,50 @@ def surviving_rows(
     return rows_with_ids(rows, regions, basins, fields, extra)
 
 
+def check_labels(alloc: DataFrame, years: Iterable[int], grammar: LabelGrammar = DEFAULT_GRAMMAR) -> None:
+    """Stop at a label in a listed year that cannot be decoded, null included."""
+    labels = filter_years(alloc, check_years(years)).select(
+        S.ALLOC_LABEL, decode(F.col(S.ALLOC_LABEL), grammar).decodable.alias("decodable"))
+    if not labels.where(~F.col("decodable")).isEmpty():
+        raise_for_bad_labels(labels.distinct())
+
+
+def present_years(alloc: DataFrame, regions: DataFrame, basins: DataFrame, years: Iterable[int],
+                  grammar: LabelGrammar = DEFAULT_GRAMMAR, fields: LookupFields = DEFAULT_FIELDS) -> list[int]:
+    """The listed years in which some row has both ids, found by the same scan that does :func:`check_labels`."""
+    d = decode(F.col(S.ALLOC_LABEL), grammar)
+    rows = filter_years(alloc, check_years(years)).select(
+        F.col(S.ALLOC_REGION).alias(fields.region_name), d.basin.alias(fields.basin_name), d.decodable.alias("decodable"), S.ALLOC_YEAR)
+    region_ids = id_table(regions, fields.region_name, fields.region_id, fields.region_name, S.REGION_ID, fields.order_by)
+    basin_ids = id_table(basins, fields.basin_name, fields.basin_id, fields.basin_name, S.METRIC_ID, fields.order_by)
+    joined = attach_id(attach_id(rows, region_ids, fields.region_name, "left"), basin_ids, fields.basin_name, "left")
+    survives = F.col(S.REGION_ID).isNotNull() & F.col(S.METRIC_ID).isNotNull()
+    found = joined.agg(F.count_if(~F.col("decodable")).alias("bad"),
+                       F.collect_set(F.when(survives, F.col(S.ALLOC_YEAR))).alias("years")).first()
+    if found["bad"]:
+        check_labels(alloc, years, grammar)
+    return sorted(found["years"])
+
+
+def surviving_rows(
+    alloc: DataFrame,
+    regions: DataFrame,
+    basins: DataFrame,
+    years: Iterable[int] = S.DEFAULT_YEARS,
+    grammar: LabelGrammar = DEFAULT_GRAMMAR,
+    fields: LookupFields = DEFAULT_FIELDS,
+    extra: Sequence[str] = (),
+) -> DataFrame:
+    """Listed-year rows, decoded, with both ids; rows lacking an id are dropped.
+
+    Labels that cannot be decoded stop the job here, also those of rows that have no id.
+    Columns: ``extra``, region name, basin name, ``region_id``, ``metric_id``, ``base_class``,
+    ``use_suffix``, ``landclass``, ``year``, ``value`` (null for NaN) and ``rows`` (1).
+    """
+    check_labels(alloc, years, grammar)
+    return decoded_rows(alloc, regions, basins, years, grammar, fields, extra)
+
+
 def matrix_keys(fields: LookupFields = DEFAULT_FIELDS, by_scenario: bool = False) -> list[str]:
     """Row keys of the matrix, in output order."""
     keys = [fields.region_name, fields.basin_name, S.REGION_ID, S.METRIC_ID, S.LANDCLASS]
@@ -199,12 +241,14 @@ def pivot_years(rows: DataFrame, keys: Sequence[str], years: Iterable[int], valu
     """One row per key with a column per year (ascending) summing ``value``, 0.0 for gaps.
 
     Written as one conditional sum per year rather than ``pivot`` so the whole
-    reshaping is a single hash aggregate with one shuffle.
+    reshaping is a single hash aggregate with one shuffle. Without years only the keys are left.
     """
     cols = [
         conditional_area_sum(F.col(S.ALLOC_YEAR) == y, F.col(value)).alias(S.year_column(y, prefix))
         for y in sorted(years)
     ]
+    if not cols and not extra_aggs:
+        return rows.select(*[quote(k) for k in keys]).distinct()
     return rows.groupBy(*[quote(k) for k in keys]).agg(*cols, *extra_aggs)
 
 
@@ -234,35 +278,32 @@ def allocation_matrix(
 
     Scenarios, units and management levels are summed together unless ``by_scenario``
     keeps the scenario as the first key. With ``drop_absent_years`` (the default) a year
-    gets a column only when some surviving row has it: the matrix is built for every
-    listed year with per-year row counts, written once, and the empty years dropped.
-    Without it every listed year gets a column. ``write_result=False`` keeps the matrix
-    a lazy plan (see :func:`matrix_from_rows`). ``order`` sorts rows by the keys.
+    gets a column only when some surviving row has it; an export without any such row gives
+    the key columns alone. Without it every listed year gets a column.
+
+    To learn which years have rows, the matrix is either built for every listed year with
+    per-year row counts and written once (``write_result``), or the check of the labels finds
+    them and the matrix stays a lazy plan that a following step (such as the split) consumes
+    without any file in between. ``order`` sorts rows by the keys.
     """
-    ys = check_years(years)
+    listed = ys = check_years(years)
     extra = [S.ALLOC_SCENARIO] if by_scenario else []
-    rows = surviving_rows(alloc, regions, basins, ys, grammar, fields, extra=extra)
-    matrix = matrix_from_rows(rows, ys, drop_absent_years, by_scenario, fields, prefix, write_result)
     keys = matrix_keys(fields, by_scenario)
+    if drop_absent_years and not write_result:
+        ys = present_years(alloc, regions, basins, listed, grammar, fields)
+        # Where no year has rows, the listed ones give the empty matrix.
+        rows = decoded_rows(alloc, regions, basins, ys or listed, grammar, fields, extra)
+    else:
+        rows = surviving_rows(alloc, regions, basins, ys, grammar, fields, extra)
+    if drop_absent_years and write_result:
+        matrix = written_matrix(rows, keys, ys, prefix)
+    else:
+        matrix = pivot_years(rows, keys, ys, prefix=prefix)
     return matrix.orderBy(*[quote(k) for k in keys]) if order else matrix
 
 
-def matrix_from_rows(rows: DataFrame, years: Sequence[int], drop_absent_years: bool = True, by_scenario: bool = False,
-                     fields: LookupFields = DEFAULT_FIELDS, prefix: str = S.YEAR_PREFIX,
-                     write_result: bool = True) -> DataFrame:
-    """Pivot surviving rows into the matrix (see :func:`allocation_matrix`).
-
-    To drop years without rows, the matrix is either built for every listed year with
-    per-year row counts and written once (``write_result``), or the present years are
-    found first with a small job over ``rows`` and the matrix stays a lazy plan that a
-    following step (such as the split) consumes without any file in between.
-    """
-    keys = matrix_keys(fields, by_scenario)
-    if not drop_absent_years:
-        return pivot_years(rows, keys, years, prefix=prefix)
-    if not write_result:
-        present = sorted(r[0] for r in rows.select(S.ALLOC_YEAR).distinct().collect())
-        return pivot_years(rows, keys, present or years, prefix=prefix)  # without any row, an empty matrix of all years
+def written_matrix(rows: DataFrame, keys: Sequence[str], years: Sequence[int], prefix: str = S.YEAR_PREFIX) -> DataFrame:
+    """:func:`pivot_years` written once, with columns only for the years that have rows."""
     counts = [F.count(F.when(F.col(S.ALLOC_YEAR) == y, 1)).alias(f"_n{y}") for y in years]
     seen = [F.max(f"_n{y}").alias(f"_n{y}") for y in years]
     full, stats = materialize_observed(pivot_years(rows, keys, years, prefix=prefix, extra_aggs=counts), "matrix", *seen)

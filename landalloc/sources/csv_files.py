@@ -28,6 +28,8 @@ WRITE_OPTIONS = {
 
 #: Folder column of partitioned output.
 PART = "part"
+#: Working column that numbers sorted rows.
+NUMBER = "__landalloc_number"
 
 GLOB_CHARACTERS = set("*?[]{}")
 
@@ -41,6 +43,16 @@ def check_output_path(path: str | None) -> str:
     return path
 
 
+def in_order(df: DataFrame, order_by: Sequence[str]) -> DataFrame:
+    """``df`` in one partition, in order.
+
+    Many tasks compare and sort the rows; as each then has a number that grows from task to task, the
+    last one orders whole numbers, whatever the columns of ``order_by`` are.
+    """
+    numbered = df.orderBy(*[F.col(quote(c)) for c in order_by]).withColumn(NUMBER, F.monotonically_increasing_id())
+    return numbered.repartition(1).sortWithinPartitions(NUMBER).drop(NUMBER)
+
+
 def write_csv(
     df: DataFrame,
     path: str,
@@ -51,8 +63,8 @@ def write_csv(
     """Write ``df`` as CSV with a header to the folder ``path``, replacing what was there.
 
     By default every task writes its own part file. ``single_file`` gives a folder with
-    exactly one part file: the rows are computed in parallel and only the final write
-    runs as one task (after a sort when ``order_by`` is given, so the file is ordered).
+    exactly one part file: the rows are computed and, when ``order_by`` is given, sorted in
+    parallel; the one task that writes them only puts them in line by their number.
     ``partition_by`` writes one sub-folder ``part=...`` for each combination of values, e.g. one
     matrix per scenario. The folder's name is a digest of the values, which may be of any length
     and hold any characters; the columns themselves stay in the files. Rows are range-partitioned
@@ -61,7 +73,7 @@ def write_csv(
     check_output_path(path)
     out = df
     if single_file:
-        out = out.orderBy(*order_by).coalesce(1) if order_by else out.repartition(1)
+        out = in_order(out, order_by) if order_by else out.repartition(1)
     elif partition_by:
         # Range-partition on the partition columns and then every other column: each
         # task covers a contiguous slice of values, so a value's rows land in few files,

@@ -65,7 +65,8 @@ def load(spark: SparkSession, path: str, fmt: str = "parquet", options: Mapping[
     """Open ``path`` in ``fmt`` (``parquet``, ``csv``, ``orc``, ``json`` or ``table``) without typing it.
 
     CSV is read with a header and every column as text; :func:`bind` types it. Large files are
-    read by several tasks; where fields may hold line breaks, ask for ``multiLine``.
+    read by several tasks; where fields may hold line breaks, ask for ``multiLine``. Without it, a
+    record that is cut at a line break stops the job.
     """
     if fmt == "table":
         return spark.table(path)
@@ -73,7 +74,8 @@ def load(spark: SparkSession, path: str, fmt: str = "parquet", options: Mapping[
     if fmt == "csv":
         # An unquoted empty field reads as null and a quoted one ("") as an empty string:
         # the parser's null marker is a character that never appears in the data.
-        reader = reader.options(header="true", inferSchema="false", escape='"', nullValue=CSV_NULL_MARKER)
+        reader = reader.options(header="true", inferSchema="false", escape='"', nullValue=CSV_NULL_MARKER,
+                                mode="FAILFAST", columnPruning="false")
     return reader.options(**dict(options or {})).format(fmt).load(path)
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -23,14 +23,15 @@ from landalloc.operators.allocation import (
     ROW_COUNT,
     LookupFields,
     check_years,
-    decode_groups,
     decoded_labels,
+    decoded_rows,
     group_metrics,
     label_groups,
-    matrix_from_rows,
+    label_or_error,
+    matrix_keys,
+    pivot_years,
     raise_for_bad_labels,
-    rows_with_ids,
-    write_groups,
+    written_matrix,
 )
 from landalloc.operators.shares import check_classes
 from landalloc.operators.split import apply_shares, check_split_inputs, prepare_shares
@@ -63,13 +64,17 @@ def group_schema() -> T.StructType:
 
 
 def checked_upsert_writer(table_path: str):
-    """Upsert each batch of updated label groups, then stop the stream on an undecodable label."""
+    """Upsert each batch of updated label groups, then stop the stream on an undecodable label.
+
+    The write counts such labels; a batch that had been written before a stop is read for them.
+    """
     write = upsert_writer(table_path)
 
     def write_and_check(batch: DataFrame, batch_id: int) -> None:
-        write(batch, batch_id)
+        seen = Observation()
+        wrote = write(batch.observe(seen, *group_metrics()), batch_id)
         written = batch.sparkSession.read.parquet(f"{table_path}/{BATCH_ID}={batch_id}")
-        if written.agg(*group_metrics()).first()["bad"]:
+        if (seen.get if wrote else written.agg(*group_metrics()).first().asDict())["bad"]:
             raise_for_bad_labels(decoded_labels(written))
 
     return write_and_check
@@ -97,12 +102,15 @@ def start_allocation_matrix_stream(spark: SparkSession, input_path: str, table_p
 def current_allocation_matrix(spark: SparkSession, table_path: str, regions: DataFrame, basins: DataFrame,
                               years: Iterable[int] = S.DEFAULT_YEARS, drop_absent_years: bool = True,
                               fields: LookupFields = DEFAULT_FIELDS) -> DataFrame:
-    """The matrix as of the latest processed batch, built from the streamed label groups."""
+    """The matrix as of the latest processed batch, built from the streamed label groups.
+
+    A label that cannot be decoded fails the matrix as it fails the stream.
+    """
     ys = check_years(years)
-    keys = [S.ALLOC_REGION, S.ALLOC_LABEL, S.ALLOC_YEAR]
-    groups, stats = write_groups(read_current(spark, table_path, keys, group_schema()), "stream-label-groups")
-    rows = rows_with_ids(decode_groups(groups, stats, fields=fields), regions, basins, fields)
-    return matrix_from_rows(rows, ys, drop_absent_years, fields=fields)
+    groups = read_current(spark, table_path, [S.ALLOC_REGION, S.ALLOC_LABEL, S.ALLOC_YEAR], group_schema())
+    rows = decoded_rows(groups.withColumn(S.ALLOC_LABEL, label_or_error(F.col(S.ALLOC_LABEL))), regions, basins, ys, fields=fields)
+    build = written_matrix if drop_absent_years else pivot_years
+    return build(rows, matrix_keys(fields), ys)
 
 
 def compact_allocation_groups(spark: SparkSession, table_path: str, through_batch: int) -> str:

@@ -36,12 +36,15 @@ def published(spark: SparkSession, root: str, label: str) -> dict[int, str]:
 def upsert_writer(table_path: str):
     """A ``foreachBatch`` function that writes each batch's updated rows under its batch id.
 
-    A replayed batch has the same rows, so one that is already published stays as it is.
+    A replayed batch has the same rows, so one that is already published stays as it is. The
+    function tells whether it wrote.
     """
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        if batch_id not in published(batch.sparkSession, table_path, BATCH_ID):
-            batch.write.mode("overwrite").parquet(f"{table_path}/{BATCH_ID}={batch_id}")
+    def write(batch: DataFrame, batch_id: int) -> bool:
+        if batch_id in published(batch.sparkSession, table_path, BATCH_ID):
+            return False
+        batch.write.mode("overwrite").parquet(f"{table_path}/{BATCH_ID}={batch_id}")
+        return True
 
     return write
 

@@ -9,7 +9,7 @@ import pandas as pd
 import fixtures as fx
 from frames import assert_same_rows
 from landalloc.operators.split import split_landclass
-from landalloc.sources.csv_files import read_csv_back, write_csv
+from landalloc.sources.csv_files import in_order, read_csv_back, write_csv
 from landalloc.sources.tables import read_projected, read_region_lookup
 
 
@@ -93,12 +93,30 @@ def test_large_csv_exports_are_read_by_several_tasks(spark, scratch):
 def test_exports_without_any_known_region_give_an_empty_matrix(spark):
     from landalloc.operators.allocation import allocation_matrix
     from landalloc.operators.split import split_landclass
+    from landalloc.plans.matrix import matrix_years
 
     rows = fx.allocation(spark, [("km2", "ref", "Nowhere", "RockIceDesert_NelsonR", 2010, 1.0)])
-    m = allocation_matrix(rows, fx.regions(spark), fx.basins(spark), years=[2010, 2015], write_result=False)
+    lazy, written = [allocation_matrix(rows, fx.regions(spark), fx.basins(spark), years=[2010, 2015], write_result=w) for w in (False, True)]
     cover = spark.createDataFrame([], "region_id bigint, basin_id bigint, snow double, sparse double")
-    assert m.count() == 0
-    assert split_landclass(m, cover, "RockIceDesert", ["snow", "sparse"], [2010, 2015]).count() == 0
+    assert lazy.schema == written.schema and lazy.columns == fx.MATRIX_COLUMNS[:5]  # a year has a column only if it has a row
+    assert lazy.count() == written.count() == 0
+    split = split_landclass(lazy, cover, "RockIceDesert", ["snow", "sparse"], matrix_years(lazy))
+    assert split.columns == lazy.columns and split.count() == 0
+
+
+def test_single_file_is_sorted_by_many_tasks(spark, scratch):
+    rows = spark.range(5000, numPartitions=6).selectExpr("concat('n', hash(id)) AS name", "id % 7 AS part")
+    path = write_csv(rows, f"{scratch}/sorted", single_file=True, order_by=["part", "name"])
+    with open(glob.glob(f"{path}/part-*.csv")[0]) as file:
+        lines = [line.rstrip("\n").split(",") for line in file][1:]
+    assert len(lines) == 5000 and lines == sorted(lines, key=lambda x: (x[1], x[0]))
+    old = spark.conf.get("spark.sql.adaptive.enabled")
+    try:
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        plan = in_order(rows, ["part", "name"])._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", old)
+    assert "rangepartitioning" in plan and plan.index("SinglePartition" if "SinglePartition" in plan else "RoundRobin") < plan.index("rangepartitioning")
 
 
 def test_command_line_runs_a_job(spark, data_root, scratch):

@@ -86,3 +86,22 @@ def test_shares_are_combined_before_the_shuffle(spark, data_root):
     text = plan_text(observed.observed_shares_basin(spark, os.path.join(data_root, "sf0.001")))
     assert "partial_sum" in text
     assert len(re.findall(r"Arguments: hashpartitioning\(region_id#\d+L, basin_id#\d+L", text)) == 1
+
+
+def test_matrix_then_split_reads_the_exports_twice(spark):
+    import fixtures as fx
+    from landalloc.operators.split import split_landclass
+    from landalloc.plans.matrix import matrix_years
+
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    alloc = fx.allocation(spark)
+    counted = alloc.mapInArrow(count, alloc.schema)
+    m = allocation_matrix(counted, fx.regions(spark), fx.basins(spark), [2010, 2015], write_result=False)
+    split_landclass(m, fx.observed(spark), "RockIceDesert", ["snow", "sparse"], matrix_years(m)).collect()
+    assert read.value == 2 * len(fx.ALLOCATION_ROWS)
