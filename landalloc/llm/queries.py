@@ -18,9 +18,11 @@ from landalloc.llm.repeated_passages import remove_repeated_passages
 from landalloc.llm.reply_trees import format_reply_trees, read_learned, read_turns
 from landalloc.llm.shingle_join import similar_documents
 from landalloc.llm.textrows import map_texts
+from landalloc.llm.token_files import read_token_files, write_token_files
 from landalloc.runtime import materialize, work_folder
 
 SHARDS = 24
+END_OF_DOCUMENT = 2
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -125,3 +127,11 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold benchmark items, with the items and how far the passages differ."""
     found = find_passages(table(spark, folder, "documents"), ["doc_id"], table(spark, folder, "benchmark"), "item_id")
     return found.select("doc_id", F.col("item_id").cast("bigint").alias("item_id"), "edits")
+
+
+def token_files(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Write the corpus's token ids to compact files; each document's place, size and checksum as read back from them."""
+    with open(os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        tokenizer = file.read()
+    files = write_token_files(table(spark, folder, "documents"), "doc_id", tokenizer, END_OF_DOCUMENT, work_folder(spark, "token-files"))
+    return read_token_files(spark, files, "doc_id").select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
