@@ -62,6 +62,26 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def materialize_next(df: DataFrame, name: str, previous: str | None = None) -> tuple[DataFrame, str]:
+    """:func:`materialize` for jobs that go on from step to step; also returns the folder written.
+
+    ``previous`` is the folder of the step before, as returned by this function. It is deleted once
+    the new one is complete.
+    """
+    path = work_path(df.sparkSession, name)
+    df.write.parquet(path)
+    if previous is not None:
+        _WRITTEN.remove(previous)  # an error for any folder that was not written here
+        _delete(df.sparkSession, previous)
+    _WRITTEN.append(path)
+    return df.sparkSession.read.parquet(path), path
+
+
+def _delete(spark: SparkSession, path: str) -> bool:
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def materialize_observed(df: DataFrame, name: str, *metrics) -> tuple[DataFrame, dict]:
     """:func:`materialize` that also returns aggregate ``metrics`` gathered by the same write.
 
@@ -86,15 +106,11 @@ def remove_written(spark: SparkSession) -> int:
     Call it after the results that read them have been collected or written: frames
     returned earlier read these folders lazily. Nothing else is touched.
     """
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    removed = 0
     while _TABLES:
         spark.sql(f"DROP TABLE IF EXISTS {_TABLES.pop()}")
+    removed = 0
     while _WRITTEN:
-        path = jvm.org.apache.hadoop.fs.Path(_WRITTEN.pop())
-        if path.getFileSystem(conf).delete(path, True):
-            removed += 1
+        removed += _delete(spark, _WRITTEN.pop())
     return removed
 
 
