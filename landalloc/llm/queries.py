@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,10 +21,13 @@ from landalloc.llm.reply_trees import format_reply_trees, read_learned, read_tur
 from landalloc.llm.shingle_join import similar_documents
 from landalloc.llm.textrows import map_texts
 from landalloc.llm.token_files import read_token_files, write_token_files
+from landalloc.llm.vector_codes import vector_codes
 from landalloc.runtime import materialize, work_folder
 
 SHARDS = 24
 END_OF_DOCUMENT = 2
+#: Parts of an embedding that are coded on their own.
+PARTS = 8
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -135,3 +140,13 @@ def token_files(spark: SparkSession, folder: str, tokenizers: str | None = None)
         tokenizer = file.read()
     files = write_token_files(table(spark, folder, "documents"), "doc_id", tokenizer, END_OF_DOCUMENT, work_folder(spark, "token-files"))
     return read_token_files(spark, files, "doc_id").select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """An eight-byte code for every embedding, with its error, that of all embeddings with its label, and a digest of the codebooks."""
+    codes, books = vector_codes(table(spark, folder, "embeddings"), "vec_id", "embedding", ["label"], PARTS)
+    numbers = [str(n) for part in np.array_split(books, PARTS, axis=1) for n in part.ravel().tolist()]
+    totals = codes.groupBy(F.col("label").alias("same")).agg(F.sum("error").alias("label_error"))
+    return codes.join(totals, F.col("label").eqNullSafe(F.col("same"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error",
+        F.lit(hashlib.sha256(",".join(numbers).encode()).hexdigest()).alias("codebooks_sha256"))
