@@ -8,6 +8,7 @@ import os
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from landalloc.llm.byte_pairs import decode_ids, encode_texts, read_ranks
 from landalloc.llm.decontamination import find_passages
@@ -22,6 +23,7 @@ from landalloc.llm.shingle_join import similar_documents
 from landalloc.llm.textrows import map_texts
 from landalloc.llm.token_files import read_token_files, write_token_files
 from landalloc.llm.vector_codes import vector_codes
+from landalloc.llm.word_tokens import id_type, tokenize_words
 from landalloc.runtime import materialize, work_folder
 
 SHARDS = 24
@@ -138,7 +140,9 @@ def token_files(spark: SparkSession, folder: str, tokenizers: str | None = None)
     """Write the corpus's token ids to compact files; each document's place, size and checksum as read back from them."""
     with open(os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
         tokenizer = file.read()
-    files = write_token_files(table(spark, folder, "documents"), "doc_id", tokenizer, END_OF_DOCUMENT, work_folder(spark, "token-files"))
+    tokens = materialize(tokenize_words(table(spark, folder, "documents"), "doc_id", "text", tokenizer, END_OF_DOCUMENT), "tokens")
+    kind = id_type(Tokenizer.from_str(tokenizer).get_vocab_size())
+    files = write_token_files(tokens, "doc_id", kind, work_folder(spark, "token-files"))
     return read_token_files(spark, files, "doc_id").select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 

@@ -1,20 +1,17 @@
 """Token ids of a corpus in compact files: Huffman-coded by the counts of all ids, readable from any block.
 
-Documents lie in the order of their key, so the files are one long sequence of ids in which each
-document has a start. A first pass over the texts counts the ids; the code that follows from the
-counts has a row for each id that occurs and no others. A second pass puts the documents in order
-and codes them as they are tokenized; the ids themselves are never stored. The folder holds
-
-* ``code``: ``id`` and ``length``, from which the canonical code follows,
-* ``segments``: runs of whole documents of about a million ids, each with its coded bits, the bit
-  at which every block of 1,024 ids begins, and its documents' keys and sizes,
+Documents lie in the order of their key, so the files are one long sequence of ids in which each document
+has a start. The folder holds
+
+* ``code``: ``id`` and ``length`` for each id that occurs, from which the canonical code follows,
+* ``segments``: runs of whole documents of about a million ids, each with its coded bits, the bit at which
+  every block of 1,024 ids begins, and its documents' keys and sizes,
 * ``parts``: the ids before each part of the corpus; a segment counts from its part's start.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,98 +20,73 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, StructField, StructType, _parse_datatype_string
-from tokenizers import Tokenizer
 
 from landalloc.llm.huffman import MAX_LENGTH, Code, code_lengths
-from landalloc.llm.textrows import ROWS_AT_ONCE
+from landalloc.llm.word_tokens import binary_rows
 
 #: A segment is closed with the document that reaches this number of ids.
 SEGMENT = 1 << 20
-#: Words whose ids a task remembers, and their greatest length.
-REMEMBERED, REMEMBERED_CHARS = 1 << 19, 48
-
-
-class WordTokens(dict):
-    """Ids of words by a tokenizer that never joins text across a space or line break, remembered by word."""
-
-    def __init__(self, tokenizer: str):
-        super().__init__()
-        self.tokenizer = Tokenizer.from_str(tokenizer)
 
-    def __missing__(self, word: str) -> list[int]:
-        ids = self.tokenizer.encode(word, add_special_tokens=False).ids
-        if len(word) <= REMEMBERED_CHARS:
-            if len(self) >= REMEMBERED:
-                self.clear()
-            self[word] = ids
-        return ids
 
-    def encode(self, text: str | None, end: int) -> np.ndarray:
-        """The ids of a whole text (null: none) and ``end``."""
-        words = (text or "").replace("\n", " ").split(" ")
-        return np.fromiter(chain(chain.from_iterable(map(self.__getitem__, words)), (end,)), np.uint32)
-
-
-def token_counts(texts: DataFrame, tokenizer: str, end: int) -> np.ndarray:
-    """How often each id occurs in a table with one column of texts. A row per id reaches the driver, however many texts there are."""
-    size = Tokenizer.from_str(tokenizer).get_vocab_size()
-    shared = texts.sparkSession.sparkContext.broadcast(tokenizer)
+def id_counts(ids: DataFrame, kind: str) -> np.ndarray:
+    """How often each id occurs in a table with one column of ids. A row for each id reaches the driver, however many documents there are."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, total = WordTokens(shared.value), np.zeros(max(size, end + 1), np.int64)
+        total = np.zeros(0, np.int64)
         for batch in batches:
-            for low in range(0, batch.num_rows, ROWS_AT_ONCE):
-                ids = np.concatenate([words.encode(t, end) for t in batch.column(0).slice(low, ROWS_AT_ONCE).to_pylist()])
-                total += np.bincount(ids, minlength=len(total))
+            for row in batch.column(0):
+                here = np.bincount(np.frombuffer(row.as_buffer(), kind))
+                if len(here) > len(total):
+                    total = np.pad(total, (0, len(here) - len(total)))
+                total[: len(here)] += here
         used = np.flatnonzero(total)
         yield pa.record_batch([pa.array(used), pa.array(total[used])], ["id", "n"])
 
-    found = texts.mapInArrow(count, "id bigint, n bigint").groupBy("id").agg(F.sum("n").alias("n")).toArrow()
-    total = np.zeros(max(size, end + 1), np.int64)
+    found = ids.mapInArrow(count, "id bigint, n bigint").groupBy("id").agg(F.sum("n").alias("n")).toArrow()
+    total = np.zeros(int(found["id"].to_numpy().max(initial=-1)) + 1, np.int64)
     total[found["id"].to_numpy()] = found["n"].to_numpy()
     return total
 
 
-def write_token_files(df: DataFrame, key: str, tokenizer: str, end: int, folder: str, text: str = "text", limit: int = MAX_LENGTH) -> str:
-    """Write the ids of every whole text, each followed by ``end``, in ascending order of ``key``; return ``folder``.
+def write_token_files(tokens: DataFrame, key: str, kind: str, folder: str, ids: str = "ids", limit: int = MAX_LENGTH) -> str:
+    """Write the ids of all documents in ascending order of ``key``; return ``folder``.
 
-    ``tokenizer`` is the JSON of a tokenizer that never joins text across a space. Null and empty
-    texts have the end id alone. Null keys come first; rows that share a key follow each other by
-    text. An empty table gives files without segments. Other columns are not read.
+    ``ids`` is a binary column of whole numbers of type ``kind``. It is read twice, for the counts of all ids and
+    to code them, so the table had better be a written one. Null keys come first, and rows that share a key follow
+    each other by their ids' bytes. Null and empty ids are documents without any. An empty table gives files
+    without segments. Other columns are not read.
     """
-    spark = df.sparkSession
-    rows = df.select(F.col(f"`{key}`").alias("key"), F.col(f"`{text}`").alias("text"))
-    lengths = code_lengths(token_counts(rows.select("text"), tokenizer, end), limit)
+    spark = tokens.sparkSession
+    rows = tokens.select(F.col(f"`{key}`").alias("key"), F.coalesce(F.col(f"`{ids}`"), F.lit(b"")).alias("ids"))
+    lengths = code_lengths(id_counts(rows.select("ids"), kind), limit)
     used = np.flatnonzero(lengths)
     codes = pa.table({"id": pa.array(used, pa.int64()), "length": pa.array(lengths[used], pa.int32())})
     spark.createDataFrame(codes).coalesce(1).write.parquet(f"{folder}/code")
-    shared = spark.sparkContext.broadcast((tokenizer, lengths))
+    shared = spark.sparkContext.broadcast(lengths)
     schema = StructType([StructField("keys", ArrayType(rows.schema["key"].dataType))] + _parse_datatype_string(
         "part int, first bigint, sizes array<bigint>, begins array<bigint>, bits binary").fields)
 
     def code_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, code, arrow = WordTokens(shared.value[0]), Code(shared.value[1]), to_arrow_schema(schema)
-        part, first, keys, ids = TaskContext.get().partitionId(), 0, [], []
+        code, arrow = Code(shared.value), to_arrow_schema(schema)
+        part, first, n, keys, documents = TaskContext.get().partitionId(), 0, 0, [], []
 
         def segment() -> pa.RecordBatch:
-            bits, begins = code.encode(np.concatenate(ids))
-            row = [keys, part, first, [len(x) for x in ids], begins, bits]
+            bits, begins = code.encode(np.concatenate(documents))
+            row = [keys, part, first, [len(x) for x in documents], begins, bits]
             return pa.record_batch([pa.array([v], f.type) for v, f in zip(row, arrow, strict=True)], schema=arrow)
 
-        n = 0
         for batch in batches:
-            for low in range(0, batch.num_rows, ROWS_AT_ONCE):
-                for k, t in zip(*(c.to_pylist() for c in batch.slice(low, ROWS_AT_ONCE).columns), strict=True):
-                    keys.append(k)
-                    ids.append(words.encode(t, end))
-                    n += len(ids[-1])
-                    if n >= SEGMENT:
-                        yield segment()
-                        first, n, keys, ids = first + n, 0, [], []
+            for k, row in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+                keys.append(k)
+                documents.append(np.frombuffer(row, kind))
+                n += len(documents[-1])
+                if n >= SEGMENT:
+                    yield segment()
+                    first, n, keys, documents = first + n, 0, [], []
         if keys:
             yield segment()
 
-    ordered = rows.repartitionByRange("key").sortWithinPartitions("key", "text")
+    ordered = rows.repartitionByRange("key").sortWithinPartitions("key", "ids")
     ordered.mapInArrow(code_segments, schema).write.option("compression", "none").parquet(f"{folder}/segments")
     sizes = spark.read.parquet(f"{folder}/segments").select("part", F.aggregate("sizes", F.lit(0).cast("bigint"), lambda a, b: a + b).alias("n"))
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # over one row for each task that wrote
@@ -141,9 +113,7 @@ def read_token_files(spark: SparkSession, folder: str, key: str) -> DataFrame:
                 sizes = sizes.values.to_numpy()
                 ends = np.cumsum(sizes)
                 ids = code.decode(bits.as_py(), begins.values.to_numpy(), int(ends[-1])).astype("<u4")
-                cuts = pa.py_buffer(np.concatenate([[0], 4 * ends]).astype(np.int32))
-                made = pa.Array.from_buffers(pa.binary(), len(sizes), [None, cuts, pa.py_buffer(ids)])
-                yield pa.record_batch([keys.values, pa.array(first.as_py() + ends - sizes), pa.array(sizes), made], schema=arrow)
+                yield pa.record_batch([keys.values, pa.array(first.as_py() + ends - sizes), pa.array(sizes), binary_rows(ids, sizes)], schema=arrow)
 
     placed = segments.join(spark.read.parquet(f"{folder}/parts"), "part")
     return placed.select("keys", (F.col("before") + F.col("first")).alias("first"), "sizes", "begins", "bits").mapInArrow(decode, schema)

@@ -8,12 +8,14 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from landalloc.llm import token_files
+from landalloc.llm import token_files, word_tokens
 from landalloc.llm.huffman import BLOCK, Code, code_lengths
-from landalloc.llm.token_files import WordTokens, read_token_files, write_token_files
+from landalloc.llm.token_files import read_token_files, write_token_files
+from landalloc.llm.word_tokens import WordTokens, id_type, tokenize_words
 
 
 def total(counts, lengths) -> int:
@@ -70,17 +72,18 @@ def tokenizer() -> str:
 
 # Made up for the test: odd spaces, marks that combine, a control string, one very long word.
 TEXTS = [None, "", " ", "It's  one\n\ntwo three", "é ́x ẛ̣", "a\x1cb\x85c d\r\nE", "say <|endoftext|>now", "漢字 🙂🙂 ΑΣ ΑΣ.",
-         "x" * 9000, "Words, words; 123 45.6! " * 900, "same", "same"]
+         "x" * 9000, "Words, words; 123 45.6! they'll can't o'd rock'n'roll 'S '" * 900, "same", "same"]
 
 
 def test_files_hold_what_the_tokenizer_gives(spark, tokenizer, scratch, monkeypatch):
     monkeypatch.setattr(token_files, "SEGMENT", 2000)
     keys = [5, None, 3, 9, 1, 0, -4, 12, 8, 2, 7, 7]
     rows = spark.createDataFrame([(k, t, 1, "x") for k, t in zip(keys, TEXTS, strict=True)], "doc_id int, text string, part int, bits string")
-    write_token_files(rows.repartition(3), "doc_id", tokenizer, 2, f"{scratch}/files")
+    write_token_files(tokenize_words(rows.repartition(3), "doc_id", "text", tokenizer, 2), "doc_id", id_type(49408), f"{scratch}/files")
     library = Tokenizer.from_str(tokenizer)
     start = 0
     got = sorted(read_token_files(spark, f"{scratch}/files", "doc_id").collect(), key=lambda r: r.start)
+    assert len({r.start for r in got}) == len(TEXTS)
     for (k, t), r in zip(sorted(zip(keys, TEXTS, strict=True), key=lambda x: (x[0] is not None, x[0] or 0)), got, strict=True):
         ids = library.encode(t or "", add_special_tokens=False).ids + [2]
         assert (r.doc_id, r.start, r.n_tokens, list(np.frombuffer(r.ids, "<u4"))) == (k, start, len(ids), ids)
@@ -88,13 +91,20 @@ def test_files_hold_what_the_tokenizer_gives(spark, tokenizer, scratch, monkeypa
 
 
 def test_empty_table_gives_empty_files(spark, tokenizer, scratch):
-    none = spark.createDataFrame([], "doc_id string, text string")
-    assert read_token_files(spark, write_token_files(none, "doc_id", tokenizer, 2, f"{scratch}/files"), "doc_id").count() == 0
+    none = tokenize_words(spark.createDataFrame([], "doc_id string, text string"), "doc_id", "text", tokenizer, 2)
+    assert read_token_files(spark, write_token_files(none, "doc_id", "<u2", f"{scratch}/files"), "doc_id").count() == 0
 
 
-def test_remembered_words_are_bounded(tokenizer, monkeypatch):
-    monkeypatch.setattr(token_files, "REMEMBERED", 3)
-    words = WordTokens(tokenizer)
-    text = "one two three four five one " + "y" * 60
-    assert list(words.encode(text, 2)) == [*Tokenizer.from_str(tokenizer).encode(text, add_special_tokens=False).ids, 2]
-    assert len(words) <= 3
+def test_documents_without_ids_have_a_place(spark, scratch):
+    rows = spark.createDataFrame([(2, b"\7\0\0\0"), (1, None), (3, b"")], "k int, ids binary")
+    got = read_token_files(spark, write_token_files(rows, "k", "<u4", f"{scratch}/files"), "k").collect()
+    assert sorted((r.k, r.start, r.n_tokens, bytes(r.ids)) for r in got) == [(1, 0, 0, b""), (2, 0, 1, b"\7\0\0\0"), (3, 1, 0, b"")]
+
+
+def test_what_is_remembered_is_bounded(tokenizer, monkeypatch):
+    monkeypatch.setattr(word_tokens, "REMEMBERED", 3)
+    words, library = WordTokens(tokenizer), Tokenizer.from_str(tokenizer)
+    for text in ("one two three four five one " + "y" * 60, "Six, seven", "eight"):
+        ids, sizes = words.encode(pa.array([text, None]), 2)
+        assert list(ids) == [*library.encode(text, add_special_tokens=False).ids, 2, 2] and list(sizes) == [len(ids) - 1, 1]
+    assert len(words.words) == 2  # the last word and the empty one
