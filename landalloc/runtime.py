@@ -49,7 +49,7 @@ def work_folder(spark: SparkSession, name: str) -> str:
     return path
 
 
-def materialize(df: DataFrame, name: str) -> DataFrame:
+def materialize(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """Write ``df`` once as Parquet in the shared folder and read it back.
 
     Used where a result is needed by more than one job (for example to learn which
@@ -57,7 +57,7 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     frame has no lineage to recompute if an executor is lost.
     """
     path = work_path(df.sparkSession, name)
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite").option("compression", compression).parquet(path)
     _WRITTEN.append(path)
     return df.sparkSession.read.parquet(path)
 
