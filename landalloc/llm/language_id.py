@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landalloc.llm.textrows import map_texts
+from landalloc.runtime import materialize
 
 #: Texts per language, about, from which the n-grams are learned.
 SAMPLE_TEXTS = 3000
@@ -26,13 +27,14 @@ SLOTS = 1 << 20
 CHARS_AT_ONCE = 1 << 20
 UNKNOWN = "und"
 
-LETTER = np.array([chr(c).isalpha() for c in range(1 << 16)] + [True])
+#: Whether each code point is a letter.
+LETTER = np.fromiter((chr(c).isalpha() for c in range(0x110000)), bool, 0x110000)
 
 
 def ngrams(text: str) -> Iterator[np.ndarray]:
     """Three neighbouring characters around each letter, as one number; anything but letters counts as a space."""
     codes = np.frombuffer(text.lower().encode("utf-32-le", "surrogatepass"), np.uint32)
-    codes = np.concatenate(([0], np.where(LETTER[np.minimum(codes, 1 << 16)], codes, 0), [0])).astype(np.int64)
+    codes = np.concatenate(([0], np.where(LETTER[codes], codes, 0), [0])).astype(np.int64)
     for low in range(0, len(codes) - 2, CHARS_AT_ONCE):
         part = codes[low : low + CHARS_AT_ONCE + 2]
         grams = part[:-2] << 42 | part[1:-1] << 21 | part[2:]
@@ -106,10 +108,11 @@ def learn_languages(labelled: DataFrame, key: str, text: str, language: str, sam
 
     pairs = map_texts(chosen, ["language"], "text", "gram array<bigint>, n array<bigint>", start)
     totals = pairs.select("language", F.explode(F.arrays_zip("gram", "n")).alias("x")).groupBy("language", "x.gram").agg(F.sum("x.n").alias("n"))
-    found = totals.toPandas()
-    found["share"] = found["n"] / found.groupby("language")["n"].transform("sum")
-    typical = found["share"] >= np.maximum(MIN_SHARE, found.groupby("gram")["share"].transform("max") / 4)
-    found = found[typical]
+    totals = materialize(totals, "ngrams")
+    of_language = totals.groupBy("language").agg(F.sum("n").alias("total"))
+    shares = totals.join(of_language, "language").select("language", "gram", (F.col("n") / F.col("total")).alias("share"))
+    found = shares.where(F.col("share") >= MIN_SHARE).toPandas()  # no more than 1 / MIN_SHARE for each language
+    found = found[found["share"] >= found.groupby("gram")["share"].transform("max") / 4]
     order = sorted(counts, key=lambda name: (-counts[name], name))
     return LanguageFilters.build({name: found.loc[found["language"] == name, "gram"].to_numpy(np.int64) for name in order})
 

@@ -15,6 +15,7 @@ import re
 from bisect import bisect_right
 from collections import Counter
 from collections.abc import Callable, Iterator
+from importlib.resources import files
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -29,32 +30,18 @@ LINE_END = re.compile(rb"\n")
 #: Words that stand together, and the label they give.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
-#: Notices by which works are put under a licence, and the label each gives.
-TEMPLATES = {
-    "apache-2.0": [
-        "Licensed under the Apache License, Version 2.0",
-        "Unless required by applicable law or agreed to in writing, software distributed under the License is distributed "
-        'on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.',
-    ],
-    "mit": [
-        "Released under the MIT License",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
-        'documentation files (the "Software"), to deal in the Software without restriction, including without limitation '
-        "the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and "
-        "to permit persons to whom the Software is furnished to do so, subject to the following conditions:",
-    ],
-    "bsd": [
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
-        "following conditions are met:",
-    ],
-    "gpl-notice": [
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
-        "License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any "
-        "later version.",
-        "This work is licensed under the GNU General Public License, version 3",
-    ],
-    "cc-by-nc": ["Licensed under CC BY-NC 4.0"],
-}
+
+def read_templates(text: str) -> dict[str, list[str]]:
+    """Texts by label, from a file in which each begins with a line ``== label``."""
+    found: dict[str, list[str]] = {}
+    for part in re.split(r"^== ", text, flags=re.M)[1:]:
+        label, _, body = part.partition("\n")
+        found.setdefault(label.strip(), []).append(body.strip())
+    return found
+
+
+#: Licence texts, and notices by which works are put under a licence, by the label each gives.
+TEMPLATES = read_templates(files(__package__).joinpath("license_texts.txt").read_text(encoding="utf-8"))
 #: Share of a template's distinct words that a line or run of words must hold.
 MIN_CONTAINMENT = 0.85
 
@@ -76,6 +63,35 @@ class Template(NamedTuple):
     length: int
 
 
+class Place(NamedTuple):
+    """Where a template stands: the share of its words found, their number, the first word, the one after the last, and the line."""
+
+    share: float
+    n: int
+    first: int
+    end: int
+    line: int
+    template: Template
+
+
+def best_places(places: list[Place]) -> list[Place]:
+    """Without templates that stand where another one, which differs from them in a few words only, fits better.
+
+    So the text of a licence does not count as one of its variants. Of two that fit alike, the longer one is right.
+    """
+    kept: list[Place] = []
+    active: list[Place] = []
+    for place in sorted(places, key=lambda p: (p.first, p.end)):
+        active = [p for p in active if p.end > place.first]
+        alike = [p for p in active if len(set(p.template.words) & set(place.template.words)) >= min(p.template.need, place.template.need)]
+        if any(p[:2] > place[:2] for p in alike):
+            continue
+        worse = {id(p) for p in alike if p[:2] < place[:2]}
+        active = [p for p in active if id(p) not in worse] + [place]
+        kept = [p for p in kept if id(p) not in worse] + [place]
+    return kept
+
+
 class TemplateIndex:
     """Templates by the words of their prefixes."""
 
@@ -170,11 +186,11 @@ def license_scan(df: DataFrame, keys: list[str], text: str = "text", phrases: di
                 base |= {label} if at else set()
         found: dict[tuple[int, str], float] = {}
         if whole := [template for template, _ in index.matches(held)]:
-            standing = [(i, t.label, share) for i, line in enumerate(lines) for t, share in index.matches(set(line))]
-            ends = list(accumulate(map(len, lines)))
-            standing += [(bisect_right(ends, first), t.label, share) for t in whole for first, share in runs(words, t)]
-            for i, label, share in standing:
-                found[i, label] = max(found.get((i, label), 0.0), share)
+            ends = [0, *accumulate(map(len, lines))]
+            standing = [Place(share, len(t.words), ends[i], ends[i + 1], i, t) for i, line in enumerate(lines) for t, share in index.matches(set(line))]
+            standing += [Place(share, len(t.words), first, first + t.length, bisect_right(ends, first) - 1, t) for t in whole for first, share in runs(words, t)]
+            for place in best_places(standing):
+                found[place.line, place.template.label] = max(found.get((place.line, place.template.label), 0.0), place.share)
         blocks = [(*place, share) for place, share in sorted(found.items())]
         return (
             len(words), len(places), min(places, default=None), max(places, default=None), ",".join(sorted(base)),

@@ -12,6 +12,8 @@ article elsewhere.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
+from collections import defaultdict
 from collections.abc import Callable
 from html import unescape
 
@@ -19,10 +21,9 @@ from pyspark.sql import DataFrame
 
 from landalloc.llm.textrows import map_texts
 
+#: Comments, tags and declarations. A quote opens a string, which may hold ">", only after "=".
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)",
-    re.S,
-)
+    r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+')?+)*+)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)", re.S)
 ATTRIBUTE = re.compile(r"([^\s=\"'>/]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?")
 
 #: Elements without an end tag.
@@ -42,13 +43,19 @@ INLINE = set(
 SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
             "option": {"option"}}
 CONTAINERS = {"ul", "ol", "dl", "table", "select"}
-#: Words in the class, id or role of elements that stand beside the article.
+#: Words of which the class, id or role of an element consists that stands beside the article.
 BESIDE = set(
     "ad ads adv advert adverts advertisement advertising sponsor sponsored promo promotion banner comment comments disqus respond "
     "reply replies cookie cookies consent gdpr notice notices alert sidebar sidebars widget widgets nav navbar navigation menu menus breadcrumb "
     "breadcrumbs footer masthead related recommended share sharing social newsletter subscribe subscription signup login "
     "popup modal overlay pagination pager toolbar complementary contentinfo search".split()
 )
+#: Words that may stand in such a name too, but not alone.
+PLACES = set(
+    "site page main top bottom left right primary secondary global local mobile desktop sticky fixed box bar list links link block section "
+    "area container wrapper wrap inner outer content item items buttons button icons panel row column col form text header head body "
+    "article articles post posts stories story news user users reader readers policy banner".split()
+)
 WHOLE_PAGE = {"html", "body", "article", "main"}
 
 
@@ -82,57 +89,92 @@ def judge(tag: str, attributes: str, in_article: bool) -> tuple[bool, bool]:
         if name == "hidden":
             return True, beside
         if name in ("class", "id", "role") and not beside:
-            beside = not BESIDE.isdisjoint(re.split(r"[^a-z]+", "".join(values).lower()))
+            beside = any(map(stands_beside, "".join(values).split()))
     return False, beside
 
 
+def stands_beside(name: str) -> bool:
+    """Whether a whole name, such as "site-footer" or "relatedPosts", says so; "share-price" and "has-sidebar" do not."""
+    words = {w.lower() for w in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", name)}
+    return not BESIDE.isdisjoint(words) and words <= BESIDE | PLACES
+
+
+class OpenElements:
+    """The elements that are open, from the page inwards, with the places of each tag among them."""
+
+    def __init__(self) -> None:
+        self.stack, self.tags, self.blocks = [0], [""], [0]
+        self.places: defaultdict[str, list[int]] = defaultdict(list)
+
+    def push(self, node: int, tag: str) -> None:
+        self.places[tag].append(len(self.stack))
+        if tag not in INLINE:
+            self.blocks.append(len(self.stack))
+        self.stack.append(node)
+        self.tags.append(tag)
+
+    def close(self, place: int) -> None:
+        """Close the element at ``place`` and all in it."""
+        while len(self.stack) > place:
+            self.stack.pop()
+            self.places[self.tags.pop()].pop()
+        while self.blocks[-1] >= place:
+            self.blocks.pop()
+
+    def end(self, tag: str) -> None:
+        """An end tag closes the last element of its kind; one within a line does not reach beyond its block."""
+        if self.places[tag] and (tag not in INLINE or self.places[tag][-1] > self.blocks[-1]):
+            self.close(self.places[tag][-1])
+
+    def make_room(self, tag: str) -> None:
+        """Close what ends where a block begins: a paragraph, or the element before it in a list or table."""
+        siblings = SIBLINGS.get(tag)
+        if not siblings:
+            if self.tags[self.blocks[-1]] == "p":
+                self.close(self.blocks[-1])
+            return
+        around = max((self.places[c][-1] for c in CONTAINERS if self.places[c]), default=0)
+        if tag != "tr" and (last := max((self.places[c][-1] for c in siblings if self.places[c]), default=0)) > around:
+            self.close(last)
+            return
+        inside = [places[i] for c in (siblings if tag == "tr" else set()) | {"p"}
+                  if (i := bisect_right(places := self.places[c], around)) < len(places)]
+        if inside:
+            self.close(min(inside))
+
+
 def parse(html: str) -> tuple[list[Node], list[tuple[int, str]]]:
     """Elements in page order, and the texts between tags with their element; a break is a text of None."""
-    nodes, texts, stack, at = [Node("", -1, False)], [], [0], 0
+    nodes, texts, opened, at = [Node("", -1, False)], [], OpenElements(), 0
 
     def add(text: str) -> None:
         if text:
-            texts.append((stack[-1], unescape(text)))
+            texts.append((opened.stack[-1], unescape(text)))
 
     start = 0
     while m := TOKEN.search(html, at):
         add(html[start : m.start()])
         start = at = m.end()
-        tag = (m[2] or m[5] or "").lower()
+        tag = (m[2] or "").lower()
         if not tag:
             continue
-        if m[1] or m[4]:
-            for i in range(len(stack) - 1, 0, -1):
-                if nodes[stack[i]].tag == tag:
-                    del stack[i:]
-                    break
-                if tag in INLINE and nodes[stack[i]].tag not in INLINE:
-                    break
+        if m[1]:
+            opened.end(tag)
             continue
         if tag not in INLINE:
-            ends = SIBLINGS.get(tag, ())
-            for i in range(len(stack) - 1, 0, -1):
-                open_tag = nodes[stack[i]].tag
-                if open_tag == "p" or open_tag in ends:
-                    del stack[i:]
-                    if open_tag == "p" and not ends or tag != "tr" and open_tag != "p":
-                        break
-                elif open_tag in CONTAINERS or not ends and open_tag not in INLINE:
-                    break
-        attributes = m[3] or m[6] or ""
-        above = nodes[stack[-1]]
-        in_article = any(nodes[i].tag in ("article", "main") for i in stack) if tag == "header" else False
-        apart, beside = judge(tag, attributes, in_article)
-        nodes.append(Node(tag, stack[-1], above.dropped or apart, beside))
+            opened.make_room(tag)
+        attributes, parent = m[3], opened.stack[-1]
+        apart, beside = judge(tag, attributes, bool(opened.places["article"] or opened.places["main"]))
+        nodes.append(Node(tag, parent, nodes[parent].dropped or apart, beside))
         if tag == "br":
-            texts.append((stack[-1], "\n"))
+            texts.append((parent, "\n"))
         if tag in VOID or attributes.endswith("/") and tag in RAW:
             continue
         if tag in RAW:
             end = re.compile(rf"</{re.escape(tag)}\b[^>]*>?", re.I).search(html, at)
             start = at = end.end() if end else len(html)
             continue
-        stack.append(len(nodes) - 1)
+        opened.push(len(nodes) - 1, tag)
     add(html[start:])
     return nodes, texts
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable
+from itertools import groupby
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,9 +20,16 @@ WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SYMBOL = re.compile(r"[#*$%&|<>]")
 SEPARATOR = re.compile(r"^(?:[|»›•·/>-]|::|->)$")
 SHOUT = re.compile(r"[!?]{2,}$")
+PROSE_SEPARATORS = {"-", "/"}
+#: Marks that end a clause, which no link's label does.
+CLAUSE_END = re.compile(r"[.,;:!?…。，！？]$")
+#: Phrases of notices in English, German, French and Spanish.
 NOTICE = re.compile(
     r"\b(?:all rights reserved|accept (?:all )?cookies|cookie policy|privacy policy|terms of (?:use|service)"
-    r"|enable javascript|sign up for our newsletter|skip to (?:main )?content|share this)\b", re.I)
+    r"|enable javascript|sign up for our newsletter|skip to (?:main )?content|share this"
+    r"|alle rechte vorbehalten|(?:alle )?cookies akzeptieren|datenschutzerklärung|nutzungsbedingungen|zum inhalt springen|newsletter abonnieren"
+    r"|tous droits réservés|accepter (?:tous )?les cookies|politique de confidentialité|mentions légales|aller au contenu|conditions d'utilisation"
+    r"|todos los derechos reservados|aceptar (?:todas )?las cookies|política de privacidad|aviso legal|saltar al contenido|términos de uso)\b", re.I)
 
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
@@ -33,14 +41,28 @@ MEASURES = (
 )
 
 
+def is_menu(words: list[str]) -> bool:
+    """Whether a line is a list of links: three labels at least, and most words in labels of up to three.
+
+    Dashes and slashes also stand in prose, so between them labels must be shorter still and without marks. A
+    line that begins with a separator is a row of a table, an item of a list or speech.
+    """
+    if not words or SEPARATOR.match(words[0]):
+        return False
+    labels = [list(part) for is_separator, part in groupby(words, key=lambda w: bool(SEPARATOR.match(w))) if not is_separator]
+    n = sum(map(len, labels))
+    if not PROSE_SEPARATORS.isdisjoint(words) and (n > 2 * len(labels) or any(CLAUSE_END.search(label[-1]) for label in labels)):
+        return False
+    return len(labels) >= 3 and 2 * sum(len(label) for label in labels if len(label) <= 3) > n
+
+
 def line_fails(words: list[str]) -> bool:
     """Whether a line's words look like decoration, shouting, a menu, a notice or one word over and over."""
     n = len(words)
-    symbols = sum(len(SYMBOL.findall(w)) for w in words)
+    symbols = sum(len(SYMBOL.findall(w)) for w in words if w != "|")
     shouts = sum(bool(SHOUT.search(w)) for w in words)
-    links = sum(bool(SEPARATOR.match(w)) for w in words)
     echoes = sum(a == b for a, b in zip(words, words[1:], strict=False))
-    if 10 * max(symbols, 2 * shouts, 2 * echoes) > 4 * n and n > 2 or links >= 2 and 8 * links > n:
+    if 10 * max(symbols, 2 * shouts, 2 * echoes) > 4 * n and n > 2 or is_menu(words):
         return True
     return n <= 15 and bool(NOTICE.search(" ".join(words)))
 

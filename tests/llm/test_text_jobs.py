@@ -6,8 +6,10 @@ import os
 import random
 import re
 import textwrap
+import time
 import zlib
 from collections import Counter, defaultdict
+from html.parser import HTMLParser
 
 import pytest
 import tiktoken
@@ -18,7 +20,7 @@ from landalloc.llm.external_shuffle import external_shuffle
 from landalloc.llm.language_id import identify_languages, learn_languages
 from landalloc.llm.license_scan import TEMPLATES, license_scan
 from landalloc.llm.page_text import main_text, page_text
-from landalloc.llm.quality_rules import quality_rules, without_poor_texts
+from landalloc.llm.quality_rules import line_fails, quality_rules, without_poor_texts
 from landalloc.llm.queries import conversation_digest, document_shards
 from landalloc.llm.repeated_passages import LENGTH, remove_repeated_passages, without_repeated_passages
 from landalloc.llm.reply_trees import escape, format_reply_trees, read_learned, read_turns, unescape
@@ -170,10 +172,11 @@ def test_languages_of_held_out_texts(spark):
     sounds = {"aa": ["ba", "lo", "mi"], "bb": ["kr", "ost", "ug"], "cc": ["ñe", "ça", "üß"]}
     made = [(i, " ".join("".join(RNG.choice(s) for _ in range(3)) for _ in range(12)), name) for i, (name, s) in enumerate(list(sounds.items()) * 40)]
     filters = learn_languages(spark.createDataFrame(made[:60], "doc_id int, text string, lang string"), "doc_id", "text", "lang")
-    asked = [(i, t) for i, t, _ in made[60:]] + [(500, None), (501, "12 %"), (502, "漢字")]
+    asked = [(i, t) for i, t, _ in made[60:]] + [(500, None), (501, "12 %"), (502, "漢字"), (503, "🙂 🎉"), (504, "𝟙𝟚 𐒡"), (505, "𐐀")]
     rows = {r.doc_id: r for r in identify_languages(spark.createDataFrame(asked, "doc_id int, text string"), ["doc_id"], filters).collect()}
     assert sum(rows[i].lang_pred == name for i, _, name in made[60:]) >= 58
-    assert rows[500].lang_pred == rows[501].lang_pred == "und" and rows[502].lang_pred in sounds
+    assert rows[500].lang_pred == rows[501].lang_pred == rows[503].lang_pred == rows[504].lang_pred == "und"
+    assert rows[502].lang_pred in sounds and rows[505].lang_pred in sounds  # letters, if unknown ones
     assert all(0 <= r.score <= 1 for r in rows.values())
 
 
@@ -185,6 +188,14 @@ def test_licences(spark):
     assert (made[2].n_words, made[2].first_word, made[2].labels, made[2].score) == (0, None, "", 0.0) and made[3].labels == ""
 
 
+def test_licences_are_told_from_their_variants(spark):
+    variants = ["cc-by", "cc-by-sa", "cc-by-nd", "cc-by-nc", "cc-by-nc-sa", "gpl-notice", "lgpl-notice", "agpl-notice", "bsd", "bsd-2-clause", "bsd-3-clause", "mit"]
+    given = [(label, TEMPLATES[label][0]) for label in variants]
+    given += [("cc-by-sa", "see below\n" + textwrap.fill(TEMPLATES["cc-by-sa"][1], 30)), ("lgpl-notice", textwrap.fill(TEMPLATES["lgpl-notice"][0], 40))]
+    rows = license_scan(spark.createDataFrame([(i, t) for i, (_, t) in enumerate(given)], "doc_id int, text string"), ["doc_id"]).collect()
+    assert {r.doc_id: {b.label for b in r.blocks} for r in rows} == {i: {label} for i, (label, _) in enumerate(given)}
+
+
 def test_licences_wrapped_over_lines(spark):
     mit, bsd, gpl = TEMPLATES["mit"][1], TEMPLATES["bsd"][0], TEMPLATES["gpl-notice"][0]
     wrapped = [prose(90) + "\n" + textwrap.fill(t, 76, initial_indent=" * ", subsequent_indent=" * ") + "\n" + prose(90) for t in (mit, bsd, gpl)]
@@ -206,6 +217,22 @@ def test_quality_counts_and_verdicts(spark):
     assert without_poor_texts(frame(spark, rows)).columns == frame(spark, rows).columns
 
 
+@pytest.mark.parametrize(("line", "fails"), [
+    ("He came - late as ever - to the party.", False), ("- Yes - he said - no", False), ("| a | b | c |", False), ("and/or - maybe", False),
+    ("home | about | news | shop | contact us", True), ("Startseite » Über uns » Kontakt", True), ("home - news - about us - jobs", True),
+    ("Tous droits réservés", True), ("$$$ ### $$$ !", True), ("A plain line of text.", False),
+])
+def test_menus_and_notices_fail_but_prose_and_tables_do_not(line, fails):
+    assert line_fails(line.split()) is fails
+
+
+def test_shuffle_is_the_same_when_run_again_and_takes_any_column(spark):
+    rows = spark.range(300).selectExpr("id", "map('a', id) AS pairs", "8 AS size")
+    first, again = (sorted((r.shard, r.slot, r.id, r.pairs["a"]) for r in external_shuffle(rows, 5, bucket_bytes=9000).collect()) for _ in range(2))
+    assert first == again and all(i == v for _, _, i, v in first)
+    assert sorted(i for _, _, i, _ in first) == list(range(300))
+
+
 def test_shuffle_deals_every_row_once(spark):
     rows = spark.range(1000).selectExpr("IF(id < 400, 7, id) AS key", "IF(id = 5, NULL, id) AS size", "0 AS shard")
     dealt = external_shuffle(rows, 7, bucket_bytes=20_000)
@@ -251,6 +278,58 @@ def test_names_around_an_article_do_not_hide_it(around):
     assert main_text(f"<html><body><nav><a href=/>Home</a></nav>{page}<footer>(c)</footer></body></html>") == " ".join(article)
 
 
+@pytest.mark.parametrize("inner", [
+    '<p class="a"">One</p>{}<p class="b"">Two</p>', '<p title=\'x">One</p>{}<p>Two</p>', '<div class="share-price"><p>One</p></div>{}<p>Two</p>',
+    '<p data-a="1 > 0">One</p>{}<p>Two</p>', '<div class="has-sidebar"><p>One</p></div>{}<div class="note"><p>Two</p></div>',
+])
+def test_no_text_of_an_article_is_lost(inner):
+    article = [f"Paragraph {i} of the article goes on for some words." for i in range(6)]
+    page = inner.format("".join(f"<p>{p}</p>" for p in article))
+    found = main_text(f'<body><nav><a href="/">Home</a></nav><article>{page}</article><div class="site-footer"><p>(c)</p></div></body>')
+    assert found == " ".join(["One", *article, "Two"])
+
+
+class PlainText(HTMLParser):
+    """All text within the article element, a space for each tag of a block."""
+
+    def __init__(self) -> None:
+        super().__init__()
+        self.depth, self.parts = 0, []
+
+    def handle_starttag(self, tag, attrs):
+        self.depth += tag == "article"
+        self.parts += [" "] * (tag not in ("b", "a", "i"))
+
+    def handle_endtag(self, tag):
+        self.depth -= tag == "article"
+        self.parts += [" "] * (tag not in ("b", "a", "i"))
+
+    def handle_data(self, data):
+        self.parts += [data] * (self.depth > 0)
+
+
+def test_articles_equal_those_of_a_plain_parser():
+    for _ in range(40):
+        def block() -> str:
+            words = prose(RNG.randint(8, 40)).split()
+            words[3], words[5] = f"<b>{words[3]}</b>s", "&eacute;&#x4e; &lt;x&gt; <a href='/q?a=1&b=2'>y</a>"
+            return RNG.choice(["<p>{}</p>", "<p>{}", "<div><h2>T</h2>{}</div>", "<ul><li>{}<li>z</ul>", "<table><tr><td>{}<td>w</table>"]).format(" ".join(words))
+
+        article = "<article>" + "".join(block() for _ in range(RNG.randint(3, 9))) + "</article>"
+        plain = PlainText()
+        plain.feed(article)
+        assert main_text(f"<html><body><ul class=menu><li><a href=/>Home</a></ul>{article}<footer>(c)</footer></body></html>") == " ".join("".join(plain.parts).split())
+
+
+def test_nested_pages_take_linear_time():
+    def seconds(n: int) -> float:
+        start = time.process_time()
+        main_text("<body><article>" + "<font>" * n + "<p>some words" * n + "<section>" * n + "<li>x</b></div>" * n)
+        return time.process_time() - start
+
+    assert seconds(16_000) < 12 * max(seconds(4000), 0.02)
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert remove_repeated_passages(none, ["doc_id"]).count() == 0
