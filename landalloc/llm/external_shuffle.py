@@ -31,17 +31,17 @@ def external_shuffle(df: DataFrame, shards: int, row_bytes: str = "size", seed:
     total = rows.agg(F.sum(F.coalesce(F.col(f"`{row_bytes}`"), F.lit(0)) + ROW_BYTES)).first()[0] or 0
     buckets = int(total // bucket_bytes) + 1
     # Row numbers scatter repeated rows and repeated keys as well as any others. Once written, the buckets no longer depend on them.
-    scattered = rows.select(
-        F.pmod(F.xxhash64(F.monotonically_increasing_id(), F.lit(seed)), F.lit(buckets)).alias("bucket"),
-        F.struct(*[F.col(f"`{c}`") for c in payload]).alias("row"),
-    )
-    written = materialize(scattered, "scattered")
+    number = F.monotonically_increasing_id()
+    scattered = rows.select(number.alias("number"), F.struct(*[F.col(f"`{c}`") for c in payload]).alias("row")).select(
+        F.pmod(F.xxhash64("number", F.lit(seed)), F.lit(buckets)).alias("bucket"), F.struct("number", "row").alias("row"))
+    written = materialize(scattered, "scattered", "zstd")
     earlier = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     counts = written.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"))  # a row for every 16 MB of input
     offsets = counts.select("bucket", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
-    # The rows meet in any order, so they are sorted by content first; a rerun then gives the same order.
-    shuffled = written.groupBy("bucket").agg(F.shuffle(F.array_sort(F.collect_list("row")), F.lit(seed)).alias("rows"))
-    placed = shuffled.join(offsets, "bucket").select("before", F.posexplode("rows").alias("i", "row"))
+    # The rows meet in any order, so they are put in that of their numbers first; a rerun then gives the same shuffle.
+    in_line = F.array_sort(F.collect_list("row"), lambda a, b: F.signum(a["number"] - b["number"]).cast("int"))
+    shuffled = written.groupBy("bucket").agg(F.shuffle(in_line, F.lit(seed)).alias("rows"))
+    placed = shuffled.join(offsets, "bucket").select("before", F.posexplode("rows").alias("i", "row")).select("before", "i", "row.row")
     position = F.col("before") + F.col("i")
     return placed.select(
         "row.*", F.pmod(position, F.lit(shards)).cast("int").alias("shard"), F.floor(position / shards).alias("slot")
@@ -49,7 +49,10 @@ def external_shuffle(df: DataFrame, shards: int, row_bytes: str = "size", seed:
 
 
 def write_shards(shuffled: DataFrame, path: str | None = None) -> str:
-    """Write each shard as a folder ``shard=N`` with its rows in slot order; return the path."""
+    """Write each shard as a folder ``shard=N`` with its rows in slot order within each file; return the path.
+
+    The task that shuffles a bucket also writes its rows, so they move once.
+    """
     path = path or work_path(shuffled.sparkSession, "shards")
-    shuffled.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+    shuffled.sortWithinPartitions("shard", "slot").write.partitionBy("shard").option("compression", "zstd").parquet(path)
     return path
