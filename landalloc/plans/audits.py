@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from landalloc import settings as S
-from landalloc.operators import reports
+from landalloc.operators import reports, suggestions as closest
 from landalloc.operators.lookups import latest_by_name, lookup_conflicts as conflicts
 from landalloc.plans.inputs import (
     BASIN_REF,
@@ -63,6 +63,11 @@ def observed_cover_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.observed_cover_quality(observed, QUALITY_COLUMNS)
 
 
+def suggest_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every region or basin name in the exports without an id, the closest lookup name that has one."""
+    return closest.suggest_names(*allocation_inputs(spark, data_dir))
+
+
 # Reference SQL (DuckDB, tables registered as views under their names) for the jobs above.
 DECODE_LABELS_SQL = """
 WITH labels AS (
@@ -158,3 +163,14 @@ def _quality_sql(columns) -> str:
 
 
 OBSERVED_COVER_QUALITY_SQL = _quality_sql(QUALITY_COLUMNS)
+
+SUGGEST_NAMES_SQL = surviving_rows_ctes() + """,
+names AS (
+    SELECT 'region' AS lookup, region AS name, count(*) AS row_count FROM parts WHERE region NOT IN (SELECT gcam_region_name FROM region_ids) GROUP BY region
+    UNION ALL
+    SELECT 'basin', basin, count(*) FROM parts WHERE basin NOT IN (SELECT glu_name FROM basin_ids) GROUP BY basin
+),
+known AS (SELECT 'region' AS lookup, gcam_region_name AS suggestion FROM region_ids UNION ALL SELECT 'basin', glu_name FROM basin_ids),
+compared AS (SELECT n.*, suggestion, levenshtein(lower(trim(name)), lower(trim(suggestion)))::INT AS edits FROM names n JOIN known USING (lookup))
+SELECT lookup, name, row_count, suggestion, edits FROM compared
+QUALIFY row_number() OVER (PARTITION BY lookup, name ORDER BY edits, suggestion) = 1"""

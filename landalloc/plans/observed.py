@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from landalloc import settings as S
 from landalloc.operators import reports
+from landalloc.operators.cells import ID_COLUMNS, nearest_ids, with_nearest_ids
 from landalloc.operators.shares import observed_shares
-from landalloc.plans.inputs import TARGET_SPLIT, observed
+from landalloc.plans.inputs import OBSERVED_COVER, TARGET_SPLIT, observed, output_path, table_path
 from landalloc.plans.sql_fragments import shares_cte
+from landalloc.runtime import materialize
 
 
 def observed_shares_basin(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,6 +44,17 @@ def observed_dominant_class(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.dominant_class(totals, S.OBSERVED_CLASSES)
 
 
+def fill_cell_ids(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """For each observed cell without a region, basin or zone, the id of the nearest cell that has one.
+
+    The whole observed cover with these ids filled in is written as Parquet to ``path``, or a folder of the job.
+    """
+    cover = spark.read.parquet(table_path(data_dir, OBSERVED_COVER))
+    nearest = materialize(nearest_ids(cover), "nearest-ids")
+    with_nearest_ids(cover, nearest).write.mode("overwrite").parquet(path or output_path(spark, data_dir, "observed_cover_filled"))
+    return nearest
+
+
 # Reference SQL (DuckDB, tables registered as views under their names) for the jobs above.
 OBSERVED_SHARES_BASIN_SQL = "WITH " + shares_cte("shares", TARGET_SPLIT) + "\nSELECT * FROM shares"
 
@@ -74,3 +87,19 @@ SELECT region_id, basin_id,
        CASE WHEN c.area > 0 THEN CASE WHEN total_area = 0 THEN NULL ELSE c.area / total_area END END AS dominant_share,
        total_area
 FROM ranked WHERE rn = 1"""
+
+_FILLED = " UNION ALL ".join(f"SELECT cell_id, latitude, longitude, '{c}' AS id_name, {c} AS id FROM cells" for c in ID_COLUMNS)
+
+FILL_CELL_IDS_SQL = f"""
+WITH cells AS (
+    SELECT DISTINCT ON (cell_id) * FROM observed_cover WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180
+),
+ids AS ({_FILLED}),
+pairs AS (
+    SELECT a.cell_id, a.id_name, b.id AS filled_id, b.cell_id AS from_cell,
+           2 * 6371 * asin(least(1, sqrt(pow(sin(radians(a.latitude - b.latitude) / 2), 2)
+               + cos(radians(a.latitude)) * cos(radians(b.latitude)) * pow(sin(radians(a.longitude - b.longitude) / 2), 2)))) AS distance_km
+    FROM ids a JOIN ids b ON a.id_name = b.id_name AND a.id IS NULL AND b.id IS NOT NULL
+),
+near AS (SELECT * FROM pairs QUALIFY distance_km < min(distance_km) OVER (PARTITION BY cell_id, id_name) + 1e-5)
+SELECT * FROM near QUALIFY from_cell = min(from_cell) OVER (PARTITION BY cell_id, id_name)"""

@@ -53,6 +53,9 @@ def all_reference_sql() -> dict[str, str]:
         "run_matrix_difference": comparisons.RUN_MATRIX_DIFFERENCE_SQL,
         "basin_matrix_to_zones": comparisons.BASIN_MATRIX_TO_ZONES_SQL,
         "base_year_reconciliation": comparisons.BASE_YEAR_RECONCILIATION_SQL,
+        "projected_cover_grid": comparisons.PROJECTED_COVER_GRID_SQL,
+        "fill_cell_ids": observed.FILL_CELL_IDS_SQL,
+        "suggest_names": audits.SUGGEST_NAMES_SQL,
         "allocation_matrix_stream": matrix.ALLOCATION_MATRIX_SQL,
         "observed_shares_stream": observed.OBSERVED_SHARES_BASIN_SQL,
         "split_landclass_stream": split.SPLIT_LANDCLASS_SQL,

@@ -17,7 +17,8 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from landalloc import settings as S
-from landalloc.functions.measures import add_all, area_sum, share
+from landalloc.functions.labels import decode
+from landalloc.functions.measures import add_all, area_sum, nan_to_null, share
 from landalloc.operators.allocation import (
     DEFAULT_FIELDS,
     ROW_COUNT,
@@ -25,7 +26,6 @@ from landalloc.operators.allocation import (
     check_years,
     decoded_labels,
     decoded_rows,
-    group_metrics,
     label_groups,
     label_or_error,
     matrix_keys,
@@ -38,6 +38,10 @@ from landalloc.operators.split import apply_shares, check_split_inputs, prepare_
 from landalloc.sources.tables import allocation_schema, quote
 from landalloc.streaming.upserts import BATCH_ID, compact, read_current, upsert_writer
 
+#: Partition column that numbers deliveries.
+DELIVERY = "delivery"
+
+
 def _start(writer, available_now: bool, processing_time: str | None) -> StreamingQuery:
     if available_now:
         return writer.trigger(availableNow=True).start()
@@ -66,16 +70,18 @@ def group_schema() -> T.StructType:
 def checked_upsert_writer(table_path: str):
     """Upsert each batch of updated label groups, then stop the stream on an undecodable label.
 
-    The write counts such labels; a batch that had been written before a stop is read for them.
+    The write counts such labels; a batch that had been written before a stop is read for them. Groups
+    without a year have no label to check.
     """
     write = upsert_writer(table_path)
+    bad = F.count_if(F.col(S.ALLOC_YEAR).isNotNull() & ~decode(F.col(S.ALLOC_LABEL)).decodable).alias("bad")
 
     def write_and_check(batch: DataFrame, batch_id: int) -> None:
         seen = Observation()
-        wrote = write(batch.observe(seen, *group_metrics()), batch_id)
+        wrote = write(batch.observe(seen, bad), batch_id)
         written = batch.sparkSession.read.parquet(f"{table_path}/{BATCH_ID}={batch_id}")
-        if (seen.get if wrote else written.agg(*group_metrics()).first().asDict())["bad"]:
-            raise_for_bad_labels(decoded_labels(written))
+        if (seen.get if wrote else written.agg(bad).first().asDict())["bad"]:
+            raise_for_bad_labels(decoded_labels(written.where(F.col(S.ALLOC_YEAR).isNotNull())))
 
     return write_and_check
 
@@ -118,6 +124,49 @@ def compact_allocation_groups(spark: SparkSession, table_path: str, through_batc
     return compact(spark, table_path, [S.ALLOC_REGION, S.ALLOC_LABEL, S.ALLOC_YEAR], group_schema(), through_batch)
 
 
+def delivered_group_schema() -> T.StructType:
+    """Columns of the streamed table of label groups by delivery."""
+    return T.StructType([T.StructField(DELIVERY, T.IntegerType()), T.StructField(S.ALLOC_SCENARIO, T.StringType()), *group_schema().fields])
+
+
+def start_corrected_matrix_stream(spark: SparkSession, input_path: str, table_path: str, checkpoint_path: str,
+                                  years: Iterable[int] = S.DEFAULT_YEARS, available_now: bool = True,
+                                  processing_time: str | None = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Keep the label groups of exports current of which later deliveries replace earlier ones.
+
+    ``input_path`` is a folder with a folder ``delivery=N`` for each delivery, which holds its files. What the highest one says about a run's region
+    replaces all that others say (:func:`current_corrected_matrix`), so files may arrive in any order. State and
+    table have a sum for each delivery, run, region, label and listed year, and a row without label and year for
+    each run's region that a delivery mentions in other years only. Labels are checked in all deliveries.
+    """
+    listed = F.col(S.ALLOC_YEAR).isin(check_years(years))
+    reader = spark.readStream.schema(T.StructType([*allocation_schema().fields, T.StructField(DELIVERY, T.IntegerType())]))
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    rows = reader.parquet(input_path).select(DELIVERY, S.ALLOC_SCENARIO, S.ALLOC_REGION, *[
+        F.when(listed, F.col(c)).alias(c) for c in (S.ALLOC_LABEL, S.ALLOC_YEAR, S.ALLOC_VALUE)])
+    groups = rows.groupBy(DELIVERY, S.ALLOC_SCENARIO, S.ALLOC_REGION, S.ALLOC_LABEL, S.ALLOC_YEAR).agg(
+        F.sum(nan_to_null(F.col(S.ALLOC_VALUE))).alias(S.ALLOC_VALUE), F.count(F.lit(1)).alias(ROW_COUNT))
+    writer = (groups.writeStream.outputMode("update").option("checkpointLocation", checkpoint_path)
+              .foreachBatch(checked_upsert_writer(table_path)))
+    return _start(writer, available_now, processing_time)
+
+
+def current_corrected_matrix(spark: SparkSession, table_path: str, regions: DataFrame, basins: DataFrame,
+                             years: Iterable[int] = S.DEFAULT_YEARS, drop_absent_years: bool = True,
+                             fields: LookupFields = DEFAULT_FIELDS) -> DataFrame:
+    """The matrix of all rows that no later delivery has replaced, as of the latest processed batch."""
+    ys = check_years(years)
+    groups = read_current(spark, table_path, [DELIVERY, S.ALLOC_SCENARIO, S.ALLOC_REGION, S.ALLOC_LABEL, S.ALLOC_YEAR], delivered_group_schema())
+    latest = groups.groupBy(F.col(S.ALLOC_SCENARIO).alias("_run"), F.col(S.ALLOC_REGION).alias("_region")).agg(F.max(DELIVERY).alias("_latest"))
+    valid = groups.join(latest, F.col(S.ALLOC_SCENARIO).eqNullSafe(F.col("_run")) & F.col(S.ALLOC_REGION).eqNullSafe(F.col("_region"))
+                        & (F.col(DELIVERY) == F.col("_latest")))
+    checked = valid.where(F.col(S.ALLOC_YEAR).isNotNull()).withColumn(S.ALLOC_LABEL, label_or_error(F.col(S.ALLOC_LABEL)))
+    rows = decoded_rows(checked, regions, basins, ys, fields=fields)
+    build = written_matrix if drop_absent_years else pivot_years
+    return build(rows, matrix_keys(fields), ys)
+
+
 def shares_stream(spark: SparkSession, input_path: str, schema: T.StructType, classes: Sequence[str],
                   metric: str = S.BASIN_ID_FIELD, max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming class shares per (region, metric) over observed-cover files appended to ``input_path``."""
