@@ -196,17 +196,32 @@ def find_passages(df: DataFrame, keys: list[str], benchmark: DataFrame, item: st
     are found once for each of their rows; clean documents have no row.
     """
     schema = output_type(df, keys, "item_id string, edits int")
-    named = benchmark.select(F.col(f"`{item}`").cast("string").alias("item_id"), F.col(f"`{item_text}`").cast("string").alias("text"))
-    size = named.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = size // ITEM_BYTES + 1
     source = df.select(*[F.col(f"`{k}`") for k in keys], F.col(f"`{text}`").cast("string"))
     found = df.sparkSession.createDataFrame([], schema)
+    for rows in item_parts(benchmark, item, item_text):
+        found = found.unionByName(_search(source, len(keys), rows, max_edit_percent, schema))
+    return found
+
+
+def item_parts(benchmark: DataFrame, item: str, text: str) -> Iterator[list[tuple[str, bytes]]]:
+    """Ids and normalized texts of a benchmark's items, in parts of about ``ITEM_BYTES``."""
+    named = benchmark.select(F.col(f"`{item}`").cast("string").alias("item_id"), F.col(f"`{text}`").cast("string").alias("text"))
+    size = named.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = size // ITEM_BYTES + 1
     for part in range(parts):
-        chosen = named.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).collect()  # ITEM_BYTES, about
+        chosen = named.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).collect()
         rows = [(r["item_id"], t) for r in chosen if len(t := normalized(r["text"])) >= GRAM]
         if rows:
-            found = found.unionByName(_search(source, len(keys), rows, max_edit_percent, schema))
-    return found
+            yield rows
+
+
+def search(batch: pa.RecordBatch, column: int, finder: PassageFinder) -> Iterator[tuple[pa.RecordBatch, list[dict[int, int]]]]:
+    """Parts of a batch, with what :meth:`PassageFinder.find` finds in each row's text."""
+    texts = batch.column(column)
+    step = max(1, TEXT_BYTES * len(texts) // max(texts.nbytes, 1))
+    for low in range(0, batch.num_rows, step):
+        part = batch.slice(low, step)
+        yield part, finder.find([normalized(t) for t in part.column(column).to_pylist()])
 
 
 def _search(source: DataFrame, width: int, rows: list[tuple[str, bytes]], percent: int, schema) -> DataFrame:
@@ -216,11 +231,7 @@ def _search(source: DataFrame, width: int, rows: list[tuple[str, bytes]], percen
         arrow = to_arrow_schema(schema)
         finder = PassageFinder([t for _, t in shared.value], percent)
         for batch in batches:
-            texts = batch.column(width)
-            step = max(1, TEXT_BYTES * len(texts) // max(texts.nbytes, 1))
-            for low in range(0, batch.num_rows, step):
-                part = batch.slice(low, step)
-                found = finder.find([normalized(t) for t in part.column(width).to_pylist()])
+            for part, found in search(batch, width, finder):
                 hits = [(i, shared.value[k][0], edits) for i, own in enumerate(found) for k, edits in sorted(own.items())]
                 picked = part.take(pa.array([h[0] for h in hits], pa.int64()))
                 made = [pa.array([h[1] for h in hits], pa.string()), pa.array([h[2] for h in hits], pa.int32())]
@@ -229,11 +240,25 @@ def _search(source: DataFrame, width: int, rows: list[tuple[str, bytes]], percen
     return source.mapInArrow(run, schema)
 
 
-def without_passages(df: DataFrame, benchmark: DataFrame, item: str = "item_id", text: str = "text") -> DataFrame:
-    """The rows of ``df`` in which no benchmark item stands; columns and their order stay, and so do null texts."""
-    place = "_found_in"
-    while place in df.columns:
-        place += "_"
-    numbered = df.withColumn(place, F.xxhash64(F.col(f"`{text}`"), F.lit(5)))
-    found = find_passages(numbered, [place], benchmark, item, text).select(place).distinct()
-    return numbered.join(found, place, "left_anti").select(*[F.col(f"`{c}`") for c in df.columns])
+def without_passages(df: DataFrame, benchmark: DataFrame, item: str = "item_id", text: str = "text",
+                     max_edit_percent: int = MAX_EDIT_PERCENT) -> DataFrame:
+    """The rows of ``df`` in which no benchmark item stands; columns and their order stay, and so do null texts.
+
+    Rows go in the pass that searches them (one for each part of a large benchmark), so none is moved.
+    """
+    at = df.columns.index(text)
+    for rows in item_parts(benchmark, item, text):
+        df = _keep_clean(df, at, rows, max_edit_percent)
+    return df
+
+
+def _keep_clean(df: DataFrame, at: int, rows: list[tuple[str, bytes]], percent: int) -> DataFrame:
+    shared = df.sparkSession.sparkContext.broadcast(rows)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        finder = PassageFinder([t for _, t in shared.value], percent)
+        for batch in batches:
+            for part, found in search(batch, at, finder):
+                yield part.filter(pa.array([not own for own in found], pa.bool_()))
+
+    return df.mapInArrow(run, df.schema)

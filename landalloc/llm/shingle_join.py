@@ -205,18 +205,20 @@ def similar_documents(df: DataFrame, keys: list[str], text: str = "text", width:
     return join_similar(materialize_bucketed(lay_out(df, keys, text), "text_blocks", "block"), keys, width, percent)
 
 
-def without_near_duplicates(df: DataFrame, text: str = "text", width: int = 5, percent: int = 80) -> DataFrame:
-    """The rows of ``df``, with only one document left of each component of similar ones.
+def without_near_duplicates(df: DataFrame, text: str = "text", width: int = 5, percent: int = 80, first: str | None = None) -> DataFrame:
+    """The rows of ``df``, with only one document left of each component of similar ones: the one with the smallest ``first``.
 
     Near duplicates are linked as in :func:`similar_documents`. Columns and their order stay;
-    documents without words all stay.
+    documents without words all stay. Without a column ``first``, any of them may be left.
     """
     keys = [c for c in df.columns if c != text]
     held = [f"k{i}" for i in range(len(keys))]
     named = df.select(*[F.col(f"`{k}`").alias(h) for k, h in zip(keys, held, strict=True)], F.col(f"`{text}`").alias("text"))
     nothing = F.col("text").isNull().alias("no_text")
     blocks = materialize_bucketed(lay_out(named.withColumn("no_text", nothing), [*held, "no_text"], "text"), "text_blocks", "block")
-    kept = join_similar(blocks, [], width, percent).groupBy("component").agg(F.min("row").alias("row"))
+    order = [held[keys.index(first)]] if first else []
+    similar = join_similar(blocks, order, width, percent)
+    kept = similar.groupBy("component").agg(F.min(F.struct(*order, "row")).alias("least")).select("least.row")
     inside = blocks.select("block", F.explode(F.sequence(F.col("block"), F.col("block") + F.size("starts") - 1)).alias("row"))
     flags = inside.join(kept, "row").groupBy("block").agg(F.collect_list("row").alias("rows"))
     ends = F.concat(F.slice("starts", 2, F.size("starts")), F.array(F.octet_length("data").cast("bigint")))

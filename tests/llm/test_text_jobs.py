@@ -111,6 +111,30 @@ def test_one_near_duplicate_stays(spark, texts):
     assert len(kept) == 4 and sum(t in (base, base + " more") for t in kept) == 1 and None in kept and "" in kept
 
 
+def test_the_smallest_id_stays_whatever_the_order_of_rows(spark):
+    base, other = prose(120), prose(90)
+    rows = [(9, base), (4, base + " more"), (6, other), (2, base), (None, prose(30)), (8, other + " x"), (5, None)]
+    for given in (rows, rows[::-1]):
+        left = without_near_duplicates(spark.createDataFrame(given, "doc_id int, text string"), first="doc_id")
+        assert sorted((r.doc_id is None, r.doc_id or 0) for r in left.collect()) == [(False, 2), (False, 5), (False, 6), (True, 0)]
+
+
+def test_pipeline_on_a_small_corpus(spark, scratch):
+    import corpus_pipeline
+
+    question = "Which of these rivers flows past the old mill before it reaches the sea?"
+    base, passage = prose(150), prose(70)
+    given = {1: base, 2: base + " more", 3: "too short", 4: prose(60) + " " + question + " " + prose(60), 5: prose(90), 6: None,
+             7: prose(100) + passage, 8: prose(110) + passage}
+    spark.createDataFrame(list(given.items()), "doc_id bigint, text string").write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame([(1, question)], "item_id int, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    made = {r.doc_id: r for r in corpus_pipeline.run(spark, scratch).collect()}
+    assert set(made) == {1, 5, 7, 8} and all(len(r.ids) == r.n_tokens > 0 for r in made.values())
+    ranks = read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    text = {r.doc_id: bytes(r.decoded).decode() for r in decode_ids(spark.createDataFrame([(k, r.ids) for k, r in made.items()], "doc_id int, ids array<int>"), ranks).collect()}
+    assert text[1] == base and text[5] == given[5] and passage.split()[20] + " " + passage.split()[21] not in text[7]
+
+
 def test_tokens_are_those_of_the_library_and_decode_exactly(spark, texts):
     ranks = read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
     library = tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
