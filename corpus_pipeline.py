@@ -21,8 +21,8 @@ def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates."""
-    return without_near_duplicates(docs)
+    """The document with the smallest id of each group of near duplicates."""
+    return without_near_duplicates(docs, first="doc_id")
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,7 +38,7 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document that is left."""
     ranks = read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    return encode_texts(docs, ranks, ["doc_id", "lang", "source"]).withColumn("n_tokens", F.size("ids").cast("bigint"))
+    return encode_texts(docs, ranks, [c for c in docs.columns if c in ("doc_id", "lang", "source")]).withColumn("n_tokens", F.size("ids").cast("bigint"))
 
 
 STAGES = [
