@@ -1,13 +1,11 @@
 """Remove every byte that lies in a long string which also starts somewhere else in the corpus.
 
-This is what a suffix array of all texts is built for: neighbours in it that share their first
-``LENGTH`` bytes start a repeated string. The array is never held whole. Its suffixes fall
-into buckets, and one bucket is sorted at a time. Two things keep that small:
-
-* A difference cover picks one position in eight so that, of two equal strings wherever they
-  stand, some pair of picked positions lines up. These samples are ranked first, in buckets of
-  their own, and only suffixes with a repeated sample in the right place are sorted at all.
-* Suffixes are compared by fingerprints of their first ``LENGTH`` bytes, so long ties cost no more than others.
+In a suffix array of all texts, neighbours that share their first ``LENGTH`` bytes start a repeated
+string. Only those matter here, so no array is built: strings of ``LENGTH`` bytes are told apart by
+fingerprints, which fall into buckets that are counted one at a time. A difference cover keeps that small. It
+picks one position in eight so that, of two equal strings wherever they stand, some pair of picked
+positions lines up. These samples are counted first, and only strings with a repeated sample in the right
+place are counted at all.
 """
 
 from __future__ import annotations
