@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from landalloc import settings as S
 from landalloc.operators import comparisons, ensembles
-from landalloc.operators.allocation import decoded_rows, matrix_keys, pivot_years, present_years, surviving_rows
+from landalloc.operators.allocation import decoded_rows, matrix_keys, pivot_years, present_years, sum_area, surviving_rows
 from landalloc.operators.balancing import balance_base_year, unbalanced_runs
 from landalloc.operators.cells import place_on_cells
 from landalloc.plans.inputs import (
@@ -36,11 +36,13 @@ def run_matrix_difference(spark: SparkSession, data_dir: str, path: str | None =
     """
     alloc, regions, basins = allocation_inputs(spark, data_dir, COMPARED_ALLOC)
     rows = surviving_rows(alloc, regions, basins, extra=[S.ALLOC_SCENARIO])
+    # Summed once: both the runs that have rows and their differences come from the sums.
+    areas = materialize(sum_area(rows, [S.ALLOC_SCENARIO, *matrix_keys(), S.ALLOC_YEAR], name=S.ALLOC_VALUE), "run-areas")
     asked = spark.read.parquet(table_path(data_dir, RUN_PAIRS)).select("pair_id", "run", "base_run")
-    pairs = materialize(comparisons.pairs_with_rows(asked, rows), "run-pairs")
+    pairs = materialize(comparisons.pairs_with_rows(asked, areas), "run-pairs")
     complete = F.col("run_has_rows") & F.col("base_run_has_rows")
     write_csv(pairs.where(~complete), path or output_path(spark, data_dir, "run_pairs_without_rows"))
-    return comparisons.run_differences(rows, pairs.where(complete))
+    return comparisons.run_differences(areas, pairs.where(complete))
 
 
 def basin_matrix_to_zones(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:

@@ -129,3 +129,30 @@ def test_corrections_replace_a_runs_region_in_any_order(spark, scratch, first):
             start_corrected_matrix_stream(spark, f"{scratch}/in", max_files_per_trigger=1, **args).awaitTermination()
     got = current_corrected_matrix(spark, f"{scratch}/table", fx.regions(spark), fx.basins(spark), [2010, 2015])
     assert_same_rows(got, allocation_matrix(fx.allocation(spark, valid), fx.regions(spark), fx.basins(spark), [2010, 2015]))
+
+
+def test_comparisons_and_rows_that_cannot_be_made_are_reported(spark, scratch):
+    from landalloc.plans import comparisons
+    from landalloc.sources.csv_files import read_csv_back
+
+    tables = {
+        "compared_alloc": fx.allocation(spark), "region_ref": fx.regions(spark), "basin_ref": fx.basins(spark),
+        "run_pairs": spark.createDataFrame([(1, "ref", "alt"), (2, "ref", "none"), (3, "gone", "lost")], "pair_id bigint, run string, base_run string"),
+        "projected_land": spark.createDataFrame(
+            [("a", "R", "B", r, b, "x", *[1.0] * 19) for r, b in ((1, 7), (1, 8), (None, 7))],
+            "scenario string, gcam_region_name string, glu_name string, region_id bigint, metric_id bigint, landclass string, "
+            + ", ".join(f"{S.year_column(y)} double" for y in S.DEFAULT_YEARS)),
+        "observed_cover": spark.createDataFrame(
+            [(i, 0.0, 0.0, 1, 7, zone, area, *[0.0] * 9) for i, (zone, area) in enumerate([(3, 1.0), (4, 3.0), (None, 9.0)])],
+            "cell_id bigint, latitude double, longitude double, region_id bigint, basin_id bigint, aez_id bigint, " + ", ".join(f"{c} double" for c in S.OBSERVED_CLASSES)),
+    }
+    for name, df in tables.items():
+        df.write.parquet(f"{scratch}/{name}.parquet")
+    found = {(r.pair_id, r.landclass, r.year): (r.run_area, r.base_area, r.difference) for r in comparisons.run_matrix_difference(spark, scratch, f"{scratch}/pairs").collect()}
+    assert {k[0] for k in found} == {1} and found[1, "Corn_IRR", 2010] == (4.0, 1.0, 3.0) and found[1, "Corn_RFD", 2015] == (3.0, 0.0, 3.0)
+    missing = read_csv_back(spark, f"{scratch}/pairs", {"pair_id": "int", "run_has_rows": "boolean", "base_run_has_rows": "boolean"})
+    assert sorted(tuple(r) for r in missing.collect()) == [(2, True, False), (3, False, False)]
+    zones = {(r.region_id, r.metric_id): r.y2010 for r in comparisons.basin_matrix_to_zones(spark, scratch, f"{scratch}/left").collect()}
+    assert zones == {(1, 3): 0.25, (1, 4): 0.75}
+    left = read_csv_back(spark, f"{scratch}/left", {"region_id": "int", "metric_id": "int"}).collect()
+    assert {tuple(r) for r in left} == {(1, 8), (None, 7)} and len(left) == 2
