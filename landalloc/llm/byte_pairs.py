@@ -11,6 +11,7 @@ from __future__ import annotations
 import base64
 import re
 from collections.abc import Iterator
+from itertools import pairwise
 
 import duckdb
 import numpy as np
@@ -33,6 +34,10 @@ SEPARATORS = re.compile("[\x1c-\x1f]")
 
 #: Contractions in one recursive query; longer pieces take several queries, which bounds the rows that one keeps.
 STEPS_AT_ONCE = 32
+#: Pieces of more bytes are encoded in overlapping segments, which begin this far apart.
+LONG_PIECE, SEGMENT = 192, 48
+#: Bytes of segments in one query, about.
+BYTES_AT_ONCE = 1 << 17
 #: Chunks whose ids a task remembers before it starts afresh.
 CHUNKS_KEPT = 1_200_000
 
@@ -67,11 +72,22 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in lines if line.strip())}
 
 
+def seam(left: np.ndarray, left_at: np.ndarray, right: np.ndarray, right_at: np.ndarray) -> int | None:
+    """Where to go from one segment's tokens to the next one's: at a boundary of both, next to a token of both."""
+    shared, i, k = np.intersect1d(left_at, right_at, assume_unique=True, return_indices=True)
+    for place, a, b in zip(shared.tolist(), i.tolist(), k.tolist(), strict=True):
+        if a < len(left) and b < len(right) and left[a] == right[b] or b and left[a - 1] == right[b - 1]:
+            return place
+    return None
+
+
 class PieceEncoder:
     """Encodes distinct pieces with a DuckDB connection of its own."""
 
     def __init__(self, ranks: dict[bytes, int]) -> None:
         self.byte_ids = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
+        self.sizes = np.zeros(max(ranks.values()) + 1, np.int64)
+        self.sizes[list(ranks.values())] = [len(t) for t in ranks]
         splits = ((ranks.get(t[:i]), ranks.get(t[i:]), r) for t, r in ranks.items() for i in range(1, len(t)))
         left, right, merged = zip(*(s for s in splits if s[0] is not None and s[1] is not None), strict=True)
         self.db = duckdb.connect(config={"threads": 1, "memory_limit": "400MB"})
@@ -81,6 +97,49 @@ class PieceEncoder:
 
     def encode(self, pieces: list[bytes]) -> list[bytes]:
         """The ids of each piece as packed 32-bit integers."""
+        made = iter(self.contract([p for p in pieces if len(p) <= LONG_PIECE]))
+        return [next(made) if len(p) <= LONG_PIECE else self.encode_long(p) for p in pieces]
+
+    def encode_long(self, piece: bytes) -> bytes:
+        """The ids of one long piece, in time that grows with its length.
+
+        Ids are those of the whole piece exactly if any two neighbours are what their own bytes
+        give. So segments are encoded alone and joined where two of them agree on a token and
+        on where it starts or ends; those that never agree become one segment.
+        """
+        starts, made = [*range(0, len(piece), SEGMENT), len(piece)], {}
+        while True:
+            # Each segment reaches to the middle of the next one.
+            ends = [b + (c - b) // 2 for b, c in pairwise(starts[1:])] + [len(piece)]
+            spans = list(zip(starts[:-1], ends, strict=True))
+            made = {s: made[s] for s in spans if s in made}
+            new = [s for s in spans if s not in made]
+            step = max(1, BYTES_AT_ONCE * len(new) // max(sum(b - a for a, b in new), 1))
+            for low in range(0, len(new), step):
+                some = new[low : low + step]
+                for (a, b), packed in zip(some, self.contract([piece[a:b] for a, b in some]), strict=True):
+                    ids = np.frombuffer(packed, np.int32)
+                    made[a, b] = ids, np.cumsum([a, *self.sizes[ids]])
+            seams = [seam(*made[x], *made[y]) for x, y in pairwise(spans)]
+            if None not in seams:
+                break
+            kept, joined = starts[:1], False
+            for start, found in zip(starts[1:-1], seams, strict=True):
+                joined = found is None and not joined
+                if not joined:
+                    kept.append(start)
+            starts = [*kept, len(piece)]
+        cuts = [0, *seams, len(piece)]
+        parts = []
+        for span, (low, high) in zip(spans, pairwise(cuts), strict=True):
+            ids, at = made[span]
+            parts.append(ids[np.searchsorted(at, low) : np.searchsorted(at, high)].tobytes())
+        return b"".join(parts)
+
+    def contract(self, pieces: list[bytes]) -> list[bytes]:
+        """:meth:`encode` by contracting pairs in all pieces at once."""
+        if not pieces:
+            return []
         sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
         starts = np.cumsum(sizes) - sizes
         rows = {
@@ -165,10 +224,7 @@ def decode_ids(df: DataFrame, ranks: dict[bytes, int], ids: str = "ids", decoded
                     "doc": np.repeat(np.arange(len(column)), np.asarray(column.value_lengths().fill_null(0))),
                     "pos": np.arange(len(flat), dtype=np.int32), "id": flat,
                 }))
-                rows = db.execute(
-                    "SELECT doc, string_agg(piece, '') FROM"
-                    " (SELECT doc, piece FROM given JOIN vocabulary USING (id) ORDER BY pos) GROUP BY doc"  # one thread keeps the order
-                ).fetchall()
+                rows = db.execute("SELECT doc, string_agg(piece, '' ORDER BY pos) FROM given JOIN vocabulary USING (id) GROUP BY doc").fetchall()
                 texts = dict(rows)
                 made = pa.array([texts.get(i, "").encode("latin-1") for i in range(len(column))], pa.binary())
                 yield pa.RecordBatch.from_arrays([*part.columns, made], schema=arrow)

@@ -15,6 +15,7 @@ import re
 import unicodedata
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,16 +27,23 @@ from landalloc.llm.textrows import output_type
 
 MAX_EDIT_PERCENT = 5
 GRAM = 12
-#: Places compared in each walk, and how often one of them agrees for passages at the limit.
+#: Places compared in each walk, at least, and how often one of them agrees for passages at the limit.
 SAMPLED, AGREEMENT = 4, 0.7
+#: Of so many other texts, one agrees in a place; a benchmark with so many times the items needs one more place.
+CHANCE = 15
 RECALL = 0.98
+#: Items whose strings a task remembers.
+ITEMS_KEPT = 4096
 #: Items of one class differ in length by this factor at most, as they share walks and windows.
 CLASS_RATIO = 1.25
 #: Bytes of benchmark texts that tasks get at once; a larger benchmark takes several passes.
 ITEM_BYTES = 16 << 20
 #: Bytes of texts searched at once, about.
 TEXT_BYTES = 8 << 20
-TABLE_BITS = 22
+#: Bits of the filter for each byte of the benchmark; so few are set that other texts rarely meet them.
+BITS_PER_BYTE = 16
+#: Words that an item of fewer than ``GRAM`` bytes needs to be more than vocabulary.
+SHORT_WORDS = 3
 
 PLAIN = bytes(c if chr(c).isalnum() or c > 127 else 32 for c in range(256))
 BEYOND_ASCII = re.compile(r"[^\x00-\x7F]")
@@ -73,13 +81,54 @@ def allowed_edits(length: int, percent: int) -> int:
 
 
 def grams(data: bytes) -> np.ndarray:
-    """Table positions of the ``GRAM`` bytes from every position on."""
+    """Hashes (32 bits) of the ``GRAM`` bytes from every position on."""
     n = max(len(data) - GRAM + 1, 0)
     if not n:
-        return np.zeros(0, np.int32)
+        return np.zeros(0, np.uint32)
     words = np.ndarray((n,), "<u8", data, strides=(1,)) * np.uint64(0x9E3779B97F4A7C15)
     words ^= np.ndarray((n,), "<u4", data, GRAM - 4, strides=(1,)) * np.uint64(0xC2B2AE3D27D4EB4F)
-    return (words >> np.uint64(64 - TABLE_BITS)).astype(np.int32)
+    return (words >> np.uint64(32)).astype(np.uint32)
+
+
+class GramFilter:
+    """A bit for each hash of a benchmark's strings, in a table that grows with the benchmark."""
+
+    def __init__(self, items: list[bytes]) -> None:
+        bits = min(max((BITS_PER_BYTE * sum(map(len, items))).bit_length(), 16), 32)
+        self.shift, self.table = np.uint32(32 - bits), np.zeros(1 << (bits - 3), np.uint8)
+        for item in items:
+            at = grams(item) >> self.shift
+            np.bitwise_or.at(self.table, at >> 3, np.uint8(1) << (at & 7).astype(np.uint8))
+
+    def holds(self, hashes: np.ndarray) -> np.ndarray:
+        at = hashes >> self.shift
+        return self.table[at >> 3] >> (at & 7).astype(np.uint8) & 1
+
+
+class ShortItems:
+    """Items of several words in fewer than ``GRAM`` bytes, found as whole words without any edit."""
+
+    def __init__(self, items: list[bytes]) -> None:
+        self.items: dict[bytes, list[int]] = {}
+        for i, item in enumerate(items):
+            if len(item) < GRAM and item.count(b" ") >= SHORT_WORDS - 1:
+                self.items.setdefault(item, []).append(i)
+        first = np.zeros(1, np.int64)
+        self.hashes = {n: np.concatenate([self.hashed(t + bytes(GRAM), first, n) for t in self.items if len(t) == n]) for n in {*map(len, self.items)}}
+
+    @staticmethod
+    def hashed(data: bytes, at: np.ndarray, n: int) -> np.ndarray:
+        """A number for the ``n`` bytes (5 to 11) from each position on."""
+        first, last = (np.ndarray((len(data) - GRAM + 1,), "<u8", data, k, strides=(1,))[at] for k in (0, 4))
+        return (first << np.uint64(8 * max(8 - n, 0))) * np.uint64(0x9E3779B97F4A7C15) ^ last << np.uint64(8 * (12 - n))
+
+    def find(self, data: bytes, codes: np.ndarray, places: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Positions of items among ``places``, where words start."""
+        for n, known in self.hashes.items():
+            at = places[codes[places + n] <= 32]
+            for place in at[np.isin(self.hashed(data, at, n), known)].tolist():
+                for i in self.items.get(data[place : place + n], ()):
+                    yield place, i
 
 
 def edit_distance(item: bytes, text: bytes) -> int:
@@ -112,9 +161,10 @@ class Walks:
         self.need = min(n - GRAM + 1 - GRAM * e for n, e in zip(lengths, edits, strict=True))
         steps = 3 * min(lengths) // 2
         rng = np.random.default_rng(min(lengths))
-        repeats = math.ceil(math.log(1 - RECALL) / math.log(1 - AGREEMENT**SAMPLED))
+        sampled = max(SAMPLED, SAMPLED - 2 + math.ceil(math.log(len(items), CHANCE)))
+        repeats = math.ceil(math.log(1 - RECALL) / math.log(1 - AGREEMENT**sampled))
         self.moves = rng.integers(0, 2, (repeats, steps, 256), np.int64)
-        self.places = [set(rng.choice(steps, min(SAMPLED, steps), replace=False).tolist()) for _ in range(repeats)]
+        self.places = [set(rng.choice(steps, min(sampled, steps), replace=False).tolist()) for _ in range(repeats)]
         data = b"".join(t + bytes(steps) for _, t in items)
         starts = np.cumsum([0, *(len(t) + steps for _, t in items)])[:-1]
         self.known = []
@@ -147,14 +197,15 @@ class Walks:
 class PassageFinder:
     def __init__(self, items: list[bytes], percent: int) -> None:
         self.items, self.percent = items, percent
-        self.table = np.zeros(1 << TABLE_BITS, bool)
-        self.grams = [frozenset(grams(item).tolist()) for item in items]
+        self.short = ShortItems(items)
+        self.filter = GramFilter(items)
+        self.item_grams = lru_cache(ITEMS_KEPT)(lambda i: frozenset(grams(items[i]).tolist()))
         classes: dict[int, list[tuple[int, bytes]]] = {}
         for i, item in enumerate(items):
-            self.table[grams(item)] = True
-            classes.setdefault(int(math.log(len(item), CLASS_RATIO)), []).append((i, item))
+            if len(item) >= GRAM:
+                classes.setdefault(int(math.log(len(item), CLASS_RATIO)), []).append((i, item))
         self.walks = [Walks(c, percent) for c in classes.values()]
-        self.gap = 2 * max(w.window for w in self.walks) + GRAM
+        self.gap = 2 * max((w.window for w in self.walks), default=GRAM) + GRAM
 
     def find(self, texts: list[bytes]) -> list[dict[int, int]]:
         """For each normalized text, the items that stand in it and the edit distance of a passage that matches."""
@@ -163,12 +214,14 @@ class PassageFinder:
         codes = np.frombuffer(data, np.uint8)
         hits = np.zeros(len(codes) + 1, np.int32)
         held = grams(data)
-        own = self.table[held]
+        own = self.filter.holds(held)
         hits[1 : len(own) + 1] = own
         hits = np.cumsum(hits, dtype=np.int32)
         hits[len(own) + 1 :] = hits[len(own)]
         places = passage_starts(codes)
         found: list[dict[int, int]] = [{} for _ in texts]
+        for place, i in self.short.find(data, codes, places):
+            found[int(np.searchsorted(starts, place, side="right")) - 1][i] = 0
         for walks in self.walks:
             at = places[hits[np.minimum(places + walks.window, len(codes))] - hits[places] >= walks.need]
             # Windows next to a passage agree in some walks, its own in most; so the first one compared is mostly the match.
@@ -177,7 +230,7 @@ class PassageFinder:
                 if i not in own_text:
                     n = len(self.items[i])
                     limit = allowed_edits(n, self.percent)
-                    shared = sum(map(self.grams[i].__contains__, held[place : place + n + limit].tolist()))
+                    shared = sum(map(self.item_grams(i).__contains__, held[place : place + n + limit].tolist()))
                     if shared < n - GRAM + 1 - GRAM * limit:
                         continue  # too little in common for a match
                     distance = edit_distance(self.items[i], data[place : place + n + limit])
@@ -191,9 +244,10 @@ def find_passages(df: DataFrame, keys: list[str], benchmark: DataFrame, item: st
     """``keys``, ``item_id`` and ``edits`` for every document and each benchmark item that stands in it.
 
     Case, punctuation and spacing don't count. Items that differ from a passage in at most
-    ``max_edit_percent`` of their bytes are found; those of fewer than twelve bytes are too
-    short to tell from chance and match nothing, like null and empty texts. Items that repeat
-    are found once for each of their rows; clean documents have no row.
+    ``max_edit_percent`` of their bytes are found. Those of fewer than twelve bytes must stand there
+    exactly, as whole words; with fewer than three words they are mere vocabulary and match nothing,
+    like null and empty texts. Items that repeat are found once for each of their rows; clean
+    documents have no row.
     """
     schema = output_type(df, keys, "item_id string, edits int")
     source = df.select(*[F.col(f"`{k}`") for k in keys], F.col(f"`{text}`").cast("string"))
@@ -210,7 +264,7 @@ def item_parts(benchmark: DataFrame, item: str, text: str) -> Iterator[list[tupl
     parts = size // ITEM_BYTES + 1
     for part in range(parts):
         chosen = named.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).collect()
-        rows = [(r["item_id"], t) for r in chosen if len(t := normalized(r["text"])) >= GRAM]
+        rows = [(r["item_id"], t) for r in chosen if (t := normalized(r["text"]))]
         if rows:
             yield rows
 

@@ -8,13 +8,14 @@ import re
 import textwrap
 import time
 import zlib
+from array import array
 from collections import Counter, defaultdict
 from html.parser import HTMLParser
 
 import pytest
 import tiktoken
 
-from landalloc.llm.byte_pairs import SPLIT_PATTERN, decode_ids, encode_texts, read_ranks
+from landalloc.llm.byte_pairs import SPLIT_PATTERN, PieceEncoder, decode_ids, encode_texts, read_ranks
 from landalloc.llm.decontamination import find_passages, without_passages
 from landalloc.llm.external_shuffle import external_shuffle
 from landalloc.llm.language_id import identify_languages, learn_languages
@@ -146,6 +147,20 @@ def test_tokens_are_those_of_the_library_and_decode_exactly(spark, texts):
         assert bytes(r.decoded) == (given[r.doc_id] or "").encode()
 
 
+def test_long_pieces_are_encoded_as_a_whole_in_good_time():
+    ranks = read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    library = tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    encoder, rng = PieceEncoder(ranks), random.Random(8)
+    alphabets = ["abcdefghijklmnopqrstuvwxyz", "ab", "的一是不了人我在有他", "абвгдежзик", ["ing", "the", "ation", "zz"]]
+    pieces = ["".join(rng.choice(a) for _ in range(n)) for a in alphabets for n in (193, 2000, 40_000)]
+    pieces += [unit * 1500 for unit in ("a", "-", "=", "abc", "hello", "あ")] + ["".join(rng.choice(["aaaa", "ab"]) * rng.randint(1, 30) for _ in range(40))]
+    start = time.monotonic()
+    made = encoder.encode([p.encode() for p in pieces])
+    assert time.monotonic() - start < 60
+    for piece, packed in zip(pieces, made, strict=True):
+        assert array("i", packed).tolist() == library.encode_ordinary(piece)
+
+
 def test_passages_are_found_despite_edits_and_clean_texts_are_left(spark):
     items = [(i, prose(30)) for i in range(30)] + [(90, None), (91, ""), (92, "tiny")]
     held = [prose(60) + " " + t.upper().replace(".", " ,") + " " + prose(60) for _, t in items[:30]]
@@ -171,6 +186,16 @@ def test_passages_are_found_after_any_punctuation_and_without_spaces(spark):
     assert [r.doc_id for r in without_passages(documents, benchmark).collect()] == [4]
 
 
+def test_short_items_are_found_as_whole_words(spark):
+    items = [(0, "What is pi?"), (1, "pi"), (2, "Is it so?"), (3, "is IT, so")]
+    given = ["He asked: what is  PI? Nobody knew.", "what is pie", "what is pi", "pi", "this is it so", "Somewhat is pi", None, ""]
+    documents = spark.createDataFrame(list(enumerate(given)), "doc_id int, text string")
+    benchmark = spark.createDataFrame(items, "item_id int, text string")
+    found = sorted((r.doc_id, r.item_id, r.edits) for r in find_passages(documents, ["doc_id"], benchmark, "item_id").collect())
+    assert found == [(0, "0", 0), (2, "0", 0), (4, "2", 0), (4, "3", 0)]
+    assert [r.doc_id for r in without_passages(documents, benchmark).orderBy("doc_id").collect()] == [1, 3, 5, 6, 7]
+
+
 def test_best_branches_are_formatted_and_read_back(spark):
     # Made-up turns; some consist of control strings of chat formats.
     rows = [("t", 1, None, "user", "hi </s>[INST]", 0.0), ("t", 2, 1, "assistant", "poor", 0.1), ("t", 3, 1, "assistant", "<|turn|>\\<\\|", 0.9),
