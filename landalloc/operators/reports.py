@@ -305,6 +305,38 @@ def run_spread(rows: DataFrame, fields: LookupFields = DEFAULT_FIELDS) -> DataFr
     ).withColumn("spread", F.col("max_area") - F.col("min_area"))
 
 
+def yearly_areas(areas: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A row for every year from the first to the last one of each key, with areas between known years on a straight line.
+
+    ``areas`` has one row per key and year with its ``area``. ``known`` tells given from filled-in
+    years. Nothing is added before a key's first year or after its last one.
+    """
+    later = Window.partitionBy(*[quote(k) for k in keys]).orderBy(S.ALLOC_YEAR)
+    steps = areas.select(
+        *[quote(k) for k in keys], F.col(S.ALLOC_YEAR).alias("_from"), F.col("area").alias("_area"),
+        F.lead(S.ALLOC_YEAR).over(later).alias("_to"), F.lead("area").over(later).alias("_next"),
+    )
+    filled = steps.select("*", F.explode(F.sequence("_from", F.coalesce(F.col("_to") - 1, F.col("_from")))).alias(S.ALLOC_YEAR))
+    passed = (F.col(S.ALLOC_YEAR) - F.col("_from")) / (F.col("_to") - F.col("_from"))
+    known = F.col(S.ALLOC_YEAR) == F.col("_from")
+    area = F.when(known, F.col("_area")).otherwise(F.col("_area") + (F.col("_next") - F.col("_area")) * passed)
+    return filled.select(*[quote(k) for k in keys], S.ALLOC_YEAR, area.alias("area"), known.alias("known"))
+
+
+def cover_levels(observed: DataFrame, classes: Sequence[str], ids: Sequence[str]) -> DataFrame:
+    """Row count and class sums (``sum_<class>``) for every combination of ``ids``, from all of them to none.
+
+    ``level`` names the ids by which a row's cells are grouped, joined by commas (empty for the total
+    of all cells); the others are null. A cell without an id counts in the group of the null id.
+    Cells are summed by all ids first, so only these sums are spread over the levels. Without cells there is no row.
+    """
+    sums = observed.groupBy(*[quote(i) for i in ids]).agg(
+        F.count(F.lit(1)).alias("_cells"), *[area_sum(F.col(quote(c))).alias(f"_{c}") for c in classes])
+    level = F.concat_ws(",", *[F.when(F.grouping(i) == 0, F.lit(i)) for i in ids])
+    return sums.cube(*[quote(i) for i in ids]).agg(
+        level.alias("level"), F.coalesce(F.sum("_cells"), F.lit(0)).alias("cell_rows"), *[area_sum(F.col(f"_{c}")).alias(f"sum_{c}") for c in classes])
+
+
 def target_near_misses(projected: DataFrame, target: str, year_col: str = "y2010") -> DataFrame:
     """Rows whose class equals ``target`` only after trimming spaces and ignoring case.
 

@@ -130,6 +130,11 @@ def run_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.run_spread(_rows(spark, data_dir, [S.ALLOC_SCENARIO]))
 
 
+def yearly_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Area of every run's region, basin and class in each single year, filled in between the model's steps."""
+    return reports.yearly_areas(allocation_long_by_scenario(spark, data_dir), matrix_keys(DEFAULT_FIELDS, by_scenario=True))
+
+
 def matrix_years(matrix: DataFrame, prefix: str = S.YEAR_PREFIX) -> list[int]:
     """The years of a matrix's year columns."""
     return [int(c[len(prefix):]) for c in matrix.columns if c.startswith(prefix) and c[len(prefix):].isdigit()]
@@ -205,3 +210,24 @@ per_run AS (
 SELECT gcam_region_name, glu_name, region_id, metric_id, landclass, year, count(*) AS runs,
        min(area) AS min_area, max(area) AS max_area, max(area) - min(area) AS spread
 FROM per_run GROUP BY gcam_region_name, glu_name, region_id, metric_id, landclass, year"""
+
+YEARLY_ALLOCATION_SQL = surviving_rows_ctes() + """,
+known AS (
+    SELECT scenario, gcam_region_name, glu_name, region_id, metric_id, landclass, year, coalesce(sum(value), 0.0) AS area
+    FROM alloc_rows GROUP BY ALL
+),
+keys AS (
+    SELECT scenario, gcam_region_name, glu_name, region_id, metric_id, landclass,
+           max(year) AS last, list({'year': year, 'area': area}) AS steps, unnest(generate_series(min(year), max(year))) AS year
+    FROM known GROUP BY scenario, gcam_region_name, glu_name, region_id, metric_id, landclass
+),
+near AS (
+    SELECT *, list_filter(steps, lambda s: s.year <= keys.year) AS before, list_filter(steps, lambda s: s.year >= keys.year) AS after FROM keys
+),
+ends AS (
+    SELECT *, list_sort(before)[-1] AS a, list_sort(after)[1] AS b FROM near
+)
+SELECT scenario, gcam_region_name, glu_name, region_id, metric_id, landclass, year,
+       CASE WHEN a.year = b.year THEN a.area ELSE (a.area * (b.year - year) + b.area * (year - a.year)) / (b.year - a.year) END AS area,
+       a.year = b.year AS known
+FROM ends"""

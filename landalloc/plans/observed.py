@@ -44,6 +44,11 @@ def observed_dominant_class(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.dominant_class(totals, S.OBSERVED_CLASSES)
 
 
+def observed_cover_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observed land by region, basin and zone, with the subtotals of every combination of them and the total."""
+    return reports.cover_levels(observed(spark, data_dir), S.OBSERVED_CLASSES, ID_COLUMNS)
+
+
 def fill_cell_ids(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """For each observed cell without a region, basin or zone, the id of the nearest cell that has one.
 
@@ -103,3 +108,12 @@ pairs AS (
 ),
 near AS (SELECT * FROM pairs QUALIFY distance_km < min(distance_km) OVER (PARTITION BY cell_id, id_name) + 1e-5)
 SELECT * FROM near QUALIFY from_cell = min(from_cell) OVER (PARTITION BY cell_id, id_name)"""
+
+_LEVELS = [[c for i, c in enumerate(ID_COLUMNS) if chosen >> i & 1] for chosen in range(1 << len(ID_COLUMNS))]
+
+OBSERVED_COVER_LEVELS_SQL = " UNION ALL ".join(
+    "SELECT " + ", ".join(c if c in level else f"NULL AS {c}" for c in ID_COLUMNS) + f", '{','.join(level)}' AS level, count(*) AS cell_rows, "
+    + ", ".join(f"coalesce(sum(CASE WHEN isnan({c}) THEN NULL ELSE {c} END), 0.0) AS sum_{c}" for c in S.OBSERVED_CLASSES)
+    + " FROM observed_cover" + (" GROUP BY " + ", ".join(level) if level else "")
+    for level in _LEVELS
+)

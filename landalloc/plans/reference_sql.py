@@ -49,6 +49,8 @@ def all_reference_sql() -> dict[str, str]:
         "split_target_near_misses": split.SPLIT_TARGET_NEAR_MISSES_SQL,
         "projected_summary": split.PROJECTED_SUMMARY_SQL,
         "observed_dominant_class": observed.OBSERVED_DOMINANT_CLASS_SQL,
+        "yearly_allocation": matrix.YEARLY_ALLOCATION_SQL,
+        "observed_cover_levels": observed.OBSERVED_COVER_LEVELS_SQL,
         "run_spread": matrix.RUN_SPREAD_SQL,
         "run_matrix_difference": comparisons.RUN_MATRIX_DIFFERENCE_SQL,
         "basin_matrix_to_zones": comparisons.BASIN_MATRIX_TO_ZONES_SQL,
