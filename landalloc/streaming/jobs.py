@@ -36,7 +36,7 @@ from landalloc.operators.allocation import (
 from landalloc.operators.shares import check_classes
 from landalloc.operators.split import apply_shares, check_split_inputs, prepare_shares
 from landalloc.sources.tables import allocation_schema, quote
-from landalloc.streaming.upserts import BATCH_ID, compact, read_current, upsert_writer
+from landalloc.streaming.upserts import BATCH_ID, compact, read_added, read_current, upsert_writer
 
 #: Partition column that numbers deliveries.
 DELIVERY = "delivery"
@@ -124,32 +124,46 @@ def compact_allocation_groups(spark: SparkSession, table_path: str, through_batc
     return compact(spark, table_path, [S.ALLOC_REGION, S.ALLOC_LABEL, S.ALLOC_YEAR], group_schema(), through_batch)
 
 
-def delivered_group_schema() -> T.StructType:
-    """Columns of the streamed table of label groups by delivery."""
-    return T.StructType([T.StructField(DELIVERY, T.IntegerType()), T.StructField(S.ALLOC_SCENARIO, T.StringType()), *group_schema().fields])
+def _year_fields(years: Sequence[int]) -> list[tuple[str, str, int]]:
+    """Columns of the table of deliveries for each year: its sum, its number of rows, and the year."""
+    return [(S.year_column(y), f"{ROW_COUNT}_{y}", y) for y in years]
+
+
+def delivered_schema(years: Iterable[int] = S.DEFAULT_YEARS) -> T.StructType:
+    """Columns of the streamed table of deliveries."""
+    return T.StructType([
+        T.StructField(DELIVERY, T.IntegerType()), *[T.StructField(c, T.StringType()) for c in (S.ALLOC_SCENARIO, S.ALLOC_REGION, S.ALLOC_LABEL)],
+        *[f for area, count, _ in _year_fields(check_years(years)) for f in (T.StructField(area, T.DoubleType()), T.StructField(count, T.LongType()))],
+    ])
 
 
 def start_corrected_matrix_stream(spark: SparkSession, input_path: str, table_path: str, checkpoint_path: str,
                                   years: Iterable[int] = S.DEFAULT_YEARS, available_now: bool = True,
                                   processing_time: str | None = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Keep the label groups of exports current of which later deliveries replace earlier ones.
+    """Keep sums current of exports of which later deliveries replace earlier ones.
 
     ``input_path`` is a folder with a folder ``delivery=N`` for each delivery, which holds its files. What the highest one says about a run's region
-    replaces all that others say (:func:`current_corrected_matrix`), so files may arrive in any order. State and
-    table have a sum for each delivery, run, region, label and listed year, and a row without label and year for
-    each run's region that a delivery mentions in other years only. Labels are checked in all deliveries.
+    replaces all that others say (:func:`current_corrected_matrix`), so files may arrive in any order. Each batch adds
+    its own sums to the table: a row for each delivery, run, region and label with a sum for each listed year, and a row without
+    label for each run's region that it mentions in other years. The stream keeps no state but its progress, so
+    a batch costs what its own files cost, however many runs came before. A label in a listed year that
+    cannot be decoded stops the stream, whatever its delivery.
     """
-    listed = F.col(S.ALLOC_YEAR).isin(check_years(years))
+    ys = check_years(years)
+    listed = F.col(S.ALLOC_YEAR).isin(ys)
     reader = spark.readStream.schema(T.StructType([*allocation_schema().fields, T.StructField(DELIVERY, T.IntegerType())]))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    rows = reader.parquet(input_path).select(DELIVERY, S.ALLOC_SCENARIO, S.ALLOC_REGION, *[
-        F.when(listed, F.col(c)).alias(c) for c in (S.ALLOC_LABEL, S.ALLOC_YEAR, S.ALLOC_VALUE)])
-    groups = rows.groupBy(DELIVERY, S.ALLOC_SCENARIO, S.ALLOC_REGION, S.ALLOC_LABEL, S.ALLOC_YEAR).agg(
-        F.sum(nan_to_null(F.col(S.ALLOC_VALUE))).alias(S.ALLOC_VALUE), F.count(F.lit(1)).alias(ROW_COUNT))
-    writer = (groups.writeStream.outputMode("update").option("checkpointLocation", checkpoint_path)
-              .foreachBatch(checked_upsert_writer(table_path)))
-    return _start(writer, available_now, processing_time)
+    rows = reader.parquet(input_path).select(
+        DELIVERY, S.ALLOC_SCENARIO, S.ALLOC_REGION, F.when(listed, label_or_error(F.col(S.ALLOC_LABEL))).alias(S.ALLOC_LABEL),
+        S.ALLOC_YEAR, S.ALLOC_VALUE)
+    counts = [F.count_if(F.col(S.ALLOC_YEAR) == y).alias(count) for _, count, y in _year_fields(ys)]
+    write = upsert_writer(table_path)
+
+    def add_sums(batch: DataFrame, batch_id: int) -> None:
+        write(pivot_years(batch, [DELIVERY, S.ALLOC_SCENARIO, S.ALLOC_REGION, S.ALLOC_LABEL], ys, extra_aggs=counts), batch_id)
+
+    return _start(rows.writeStream.option("checkpointLocation", checkpoint_path).foreachBatch(add_sums), available_now, processing_time)
 
 
 def current_corrected_matrix(spark: SparkSession, table_path: str, regions: DataFrame, basins: DataFrame,
@@ -157,12 +171,14 @@ def current_corrected_matrix(spark: SparkSession, table_path: str, regions: Data
                              fields: LookupFields = DEFAULT_FIELDS) -> DataFrame:
     """The matrix of all rows that no later delivery has replaced, as of the latest processed batch."""
     ys = check_years(years)
-    groups = read_current(spark, table_path, [DELIVERY, S.ALLOC_SCENARIO, S.ALLOC_REGION, S.ALLOC_LABEL, S.ALLOC_YEAR], delivered_group_schema())
-    latest = groups.groupBy(F.col(S.ALLOC_SCENARIO).alias("_run"), F.col(S.ALLOC_REGION).alias("_region")).agg(F.max(DELIVERY).alias("_latest"))
-    valid = groups.join(latest, F.col(S.ALLOC_SCENARIO).eqNullSafe(F.col("_run")) & F.col(S.ALLOC_REGION).eqNullSafe(F.col("_region"))
-                        & (F.col(DELIVERY) == F.col("_latest")))
-    checked = valid.where(F.col(S.ALLOC_YEAR).isNotNull()).withColumn(S.ALLOC_LABEL, label_or_error(F.col(S.ALLOC_LABEL)))
-    rows = decoded_rows(checked, regions, basins, ys, fields=fields)
+    sums = read_added(spark, table_path, delivered_schema(ys))
+    latest = sums.groupBy(F.col(S.ALLOC_SCENARIO).alias("_run"), F.col(S.ALLOC_REGION).alias("_region")).agg(F.max(DELIVERY).alias("_latest"))
+    valid = sums.join(latest, F.col(S.ALLOC_SCENARIO).eqNullSafe(F.col("_run")) & F.col(S.ALLOC_REGION).eqNullSafe(F.col("_region"))
+                      & (F.col(DELIVERY) == F.col("_latest")))
+    by_year = F.array(*[F.struct(F.lit(y).alias(S.ALLOC_YEAR), F.col(area).alias(S.ALLOC_VALUE), F.col(count).alias(ROW_COUNT))
+                        for area, count, y in _year_fields(ys)])
+    groups = valid.select(S.ALLOC_REGION, S.ALLOC_LABEL, F.inline(by_year)).where(F.col(ROW_COUNT) > 0)
+    rows = decoded_rows(groups, regions, basins, ys, fields=fields)
     build = written_matrix if drop_absent_years else pivot_years
     return build(rows, matrix_keys(fields), ys)
 

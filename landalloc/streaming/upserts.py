@@ -92,6 +92,12 @@ def read_current(spark: SparkSession, table_path: str, keys: Sequence[str], sche
     return _latest_per_key(rows, keys, schema)
 
 
+def read_added(spark: SparkSession, table_path: str, schema) -> DataFrame:
+    """All rows of a table whose batches add to each other instead of replacing earlier rows (empty when nothing was written yet)."""
+    batches = published(spark, table_path, BATCH_ID).values()
+    return spark.read.schema(schema).parquet(*batches) if batches else spark.createDataFrame([], schema)
+
+
 def compact(spark: SparkSession, table_path: str, keys: Sequence[str], schema, through_batch: int) -> str:
     """Fold every batch up to ``through_batch`` into a snapshot written beside the table.
 

@@ -131,6 +131,18 @@ def test_corrections_replace_a_runs_region_in_any_order(spark, scratch, first):
     assert_same_rows(got, allocation_matrix(fx.allocation(spark, valid), fx.regions(spark), fx.basins(spark), [2010, 2015]))
 
 
+def test_corrected_stream_keeps_no_sums_between_batches(spark, scratch):
+    fx.allocation(spark).write.parquet(f"{scratch}/in/delivery=1")
+    query = start_corrected_matrix_stream(spark, f"{scratch}/in", f"{scratch}/table", f"{scratch}/ckpt", [2010, 2015])
+    query.awaitTermination()
+    assert query.lastProgress["numInputRows"] and not query.lastProgress["stateOperators"]
+    runs = {(r[1], r[2], r[3]) for r in fx.ALLOCATION_ROWS if r[4] in (2010, 2015)} | {(r[1], r[2], None) for r in fx.ALLOCATION_ROWS if r[4] not in (2010, 2015)}
+    assert spark.read.parquet(f"{scratch}/table").count() == len(runs)  # one row for all years of a label
+    fx.allocation(spark, [("km2", "ref", "Canada", "Forest", 2010, 1.0)]).write.parquet(f"{scratch}/in/delivery=0")
+    with pytest.raises(Exception, match="cannot decode land-allocation label"):
+        start_corrected_matrix_stream(spark, f"{scratch}/in", f"{scratch}/table", f"{scratch}/ckpt", [2010, 2015]).awaitTermination()
+
+
 def test_comparisons_and_rows_that_cannot_be_made_are_reported(spark, scratch):
     from landalloc.plans import comparisons
     from landalloc.sources.csv_files import read_csv_back
