@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -82,30 +82,30 @@ def unmapped_allocation(alloc: DataFrame, regions: DataFrame, basins: DataFrame,
 def scenario_summary(alloc: DataFrame) -> DataFrame:
     """Per run: rows, exact repeats, missing values and year range.
 
-    Repeats are counted by grouping on all six columns (nulls and NaN compare equal),
-    then the per-row-value groups are folded into one row per run.
+    Repeats are rows that agree in all six columns (nulls and NaN compare equal). Rows are told apart by
+    128-bit digests, which take a fraction of the memory of the long texts in them.
     """
     cols = [S.ALLOC_UNITS, S.ALLOC_SCENARIO, S.ALLOC_REGION, S.ALLOC_LABEL, S.ALLOC_YEAR, S.ALLOC_VALUE]
-    distinct_rows = alloc.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    run = F.xxhash64(F.isnull(S.ALLOC_SCENARIO), S.ALLOC_SCENARIO)
+    distinct = alloc.select(run.alias("_run"), *row_digest(cols)).distinct().groupBy("_run").agg(F.count(F.lit(1)).alias("_distinct"))
     missing = F.col(S.ALLOC_VALUE).isNull() | F.isnan(F.col(S.ALLOC_VALUE))
-    return (
-        distinct_rows.groupBy(S.ALLOC_SCENARIO)
-        .agg(
-            F.sum("_copies").alias("row_count"),
-            F.count(F.lit(1)).alias("_distinct"),
-            F.coalesce(F.sum(F.when(missing, F.col("_copies"))), F.lit(0)).alias("missing_values"),
-            F.min(S.ALLOC_YEAR).alias("first_year"),
-            F.max(S.ALLOC_YEAR).alias("last_year"),
-        )
-        .select(
-            S.ALLOC_SCENARIO,
-            F.col("row_count").cast("bigint").alias("row_count"),
-            (F.col("row_count") - F.col("_distinct")).cast("bigint").alias("repeated_rows"),
-            F.col("missing_values").cast("bigint").alias("missing_values"),
-            "first_year",
-            "last_year",
-        )
+    runs = alloc.groupBy(S.ALLOC_SCENARIO).agg(
+        F.count(F.lit(1)).alias("row_count"),
+        F.count_if(missing).alias("missing_values"),
+        F.min(S.ALLOC_YEAR).alias("first_year"),
+        F.max(S.ALLOC_YEAR).alias("last_year"),
     )
+    return runs.withColumn("_run", run).join(distinct, "_run").select(
+        S.ALLOC_SCENARIO, "row_count", (F.col("row_count") - F.col("_distinct")).alias("repeated_rows"), "missing_values", "first_year", "last_year")
+
+
+def row_digest(columns: Sequence[str]) -> list[Column]:
+    """Two 64-bit hashes, ``_digest1`` and ``_digest2``, that together stand for the values of ``columns``.
+
+    A null differs from every value. Among a billion rows, the chance that any two different ones agree in both is below 1e-20.
+    """
+    values = [part for c in columns for part in (F.isnull(quote(c)), F.col(quote(c)))]
+    return [F.xxhash64(*values).alias("_digest1"), F.xxhash64(*reversed(values)).alias("_digest2")]
 
 
 def observed_cover_quality(observed: DataFrame, columns: Sequence[str]) -> DataFrame:
