@@ -90,6 +90,15 @@ def test_large_csv_exports_are_read_by_several_tasks(spark, scratch):
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
 
 
+def test_part_files_stay_small(spark, scratch, monkeypatch):
+    monkeypatch.setattr("landalloc.sources.csv_files.ROWS_PER_FILE", 300)
+    df = spark.range(1000).selectExpr("id", "concat('a\\n', id) AS name").coalesce(1)
+    path = write_csv(df, f"{scratch}/parts")
+    assert len(glob.glob(f"{path}/part-*.csv")) == 4
+    assert_same_rows(read_csv_back(spark, path, {f.name: f.dataType for f in df.schema.fields}), df, rel=0, abs_tol=0)
+    assert len(glob.glob(f"{write_csv(df, path, single_file=True)}/part-*.csv")) == 1
+
+
 def test_exports_without_any_known_region_give_an_empty_matrix(spark):
     from landalloc.operators.allocation import allocation_matrix
     from landalloc.operators.split import split_landclass
