@@ -99,6 +99,23 @@ def test_part_files_stay_small(spark, scratch, monkeypatch):
     assert len(glob.glob(f"{write_csv(df, path, single_file=True)}/part-*.csv")) == 1
 
 
+def test_large_files_without_line_breaks_in_fields_are_shared_by_tasks(spark, scratch, monkeypatch):
+    monkeypatch.setattr("landalloc.sources.tables.LARGE_FILE", 1000)
+    # Made-up names with quotes and commas; the second table has one line break.
+    plain = spark.range(1000).selectExpr("id", """concat('say "hi", ', id, '"') AS name""", "'' AS empty", "string(null) AS none")
+    broken = plain.selectExpr("id", "if(id = 700, 'a\\n7,b', name) AS name", "empty", "none")
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "5000")
+    try:
+        for name, df, shared in (("plain", plain, True), ("broken", broken, False)):
+            path = write_csv(df, f"{scratch}/{name}", single_file=True)
+            back = read_csv_back(spark, path, {f.name: f.dataType for f in df.schema.fields})
+            assert (back.rdd.getNumPartitions() > 1) == shared
+            assert_same_rows(back, df, rel=0, abs_tol=0)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+
 def test_exports_without_any_known_region_give_an_empty_matrix(spark):
     from landalloc.operators.allocation import allocation_matrix
     from landalloc.operators.split import split_landclass
