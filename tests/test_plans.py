@@ -7,6 +7,7 @@ import re
 
 from landalloc.plans import matrix, observed, split
 from landalloc.operators.allocation import allocation_matrix, label_groups
+from landalloc.operators.deliveries import delivery_difference
 from landalloc.plans.inputs import allocation_inputs
 
 
@@ -105,3 +106,10 @@ def test_matrix_then_split_reads_the_exports_twice(spark):
     m = allocation_matrix(counted, fx.regions(spark), fx.basins(spark), [2010, 2015], write_result=False)
     split_landclass(m, fx.observed(spark), "RockIceDesert", ["snow", "sparse"], matrix_years(m)).collect()
     assert read.value == 2 * len(fx.ALLOCATION_ROWS)
+
+
+def test_compared_deliveries_move_no_texts_with_their_rows(spark):
+    rows = spark.createDataFrame([("a long name", 2010, 1.0)], "name string, year int, value double")
+    moved = re.findall(r"hashpartitioning\((.*)\)", plan_text(delivery_difference(rows, rows)))
+    assert any("value#" in keys for keys in moved)
+    assert not any("value#" in keys and "name#" in keys for keys in moved)

@@ -104,6 +104,19 @@ def test_delivery_difference(spark):
     assert delivery_difference(new, new).count() == 0
 
 
+def test_delivery_difference_tells_texts_apart(spark):
+    schema = "`a.b` string, year int, c string"
+    old = spark.createDataFrame([("ab", 1, "c"), (None, 1, ""), (None, None, None), ("x", 1, "y"), ("x", 1, "y")], schema)
+    new = spark.createDataFrame([("a", 1, "bc"), ("", 1, None), (None, None, None), ("y", 1, "x"), ("x", 1, "y")], schema)
+    found = delivery_difference(old, new)
+    assert found.columns == ["a.b", "year", "c", "old_count", "new_count", "change"]
+    assert {tuple(r) for r in found.collect()} == {
+        ("ab", 1, "c", 1, 0, "removed"), (None, 1, "", 1, 0, "removed"), ("a", 1, "bc", 0, 1, "added"), ("", 1, None, 0, 1, "added"),
+        ("y", 1, "x", 0, 1, "added"), ("x", 1, "y", 2, 1, "recounted")}
+    numbers = [spark.createDataFrame([(n,) for n in rows], "n int") for rows in ([1, 1, None], [1, None, 2])]
+    assert {tuple(r) for r in delivery_difference(*numbers).collect()} == {(1, 2, 1, "recounted"), (2, 0, 1, "added")}
+
+
 def test_closest_names(spark, monkeypatch):
     monkeypatch.setattr("landalloc.operators.suggestions.NAMES_AT_ONCE", 2)  # several blocks
     known = spark.createDataFrame([(n,) for n in ("Norvale", "Kestria", "Éire", "norvale", "Ab")], "name string")
